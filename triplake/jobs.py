@@ -161,15 +161,16 @@ def page_rows(spark: SparkSession, data_dir: str, month: str = MONTH, limit: int
 
 # -- month refresh and merges -------------------------------------------------------
 
-def _silver_and_gold(spark: SparkSession, data_dir: str, root: str) -> tuple[str, str, str]:
-    trips = _trips(spark, data_dir)
-    silver_path, zone_path, pay_path = (f"{root}/silver", f"{root}/gold_zone_hourly",
-                                        f"{root}/gold_payment_daily")
-    merge.write_silver(trips, silver_path)
+def _silver_with_gold(spark: SparkSession, data_dir: str, root: str, table: str) -> tuple[str, str]:
+    """Silver and one gold table built earlier from the same input."""
+    silver_path, gold_path = f"{root}/silver", f"{root}/{table}"
+    merge.write_silver(_trips(spark, data_dir), silver_path)
     built = spark.read.parquet(silver_path)
-    gold.zone_hourly_metrics(built, _zones(spark, data_dir)).write.parquet(zone_path)
-    gold.payment_type_metrics(built).write.parquet(pay_path)
-    return silver_path, zone_path, pay_path
+    if table == "gold_zone_hourly":
+        gold.zone_hourly_metrics(built, _zones(spark, data_dir)).write.parquet(gold_path)
+    else:
+        gold.payment_type_metrics(built).write.parquet(gold_path)
+    return silver_path, gold_path
 
 
 def silver_month_upsert(spark: SparkSession, data_dir: str,
@@ -187,7 +188,7 @@ def gold_zone_hourly_merge(spark: SparkSession, data_dir: str,
                            months: Sequence[str] = REFRESH_MONTHS) -> DataFrame:
     """Zone-hour gold after merging the refreshed months' groups."""
     root = new_run_dir(spark, "gold_zone_hourly_merge")
-    silver_path, zone_path, _ = _silver_and_gold(spark, data_dir, root)
+    silver_path, zone_path = _silver_with_gold(spark, data_dir, root, "gold_zone_hourly")
     merge.refresh_months(spark, _trips(spark, data_dir), _zones(spark, data_dir), months,
                          silver_path, zone_gold_path=zone_path)
     table = spark.read.parquet(zone_path)
@@ -199,7 +200,7 @@ def gold_payment_type_merge(spark: SparkSession, data_dir: str,
                             months: Sequence[str] = REFRESH_MONTHS) -> DataFrame:
     """Payment-day gold after merging the refreshed months' days."""
     root = new_run_dir(spark, "gold_payment_type_merge")
-    silver_path, _, pay_path = _silver_and_gold(spark, data_dir, root)
+    silver_path, pay_path = _silver_with_gold(spark, data_dir, root, "gold_payment_daily")
     merge.refresh_months(spark, _trips(spark, data_dir), _zones(spark, data_dir), months,
                          silver_path, payment_gold_path=pay_path)
     return spark.read.parquet(pay_path)
@@ -329,18 +330,17 @@ def landing_source_diff(spark: SparkSession, data_dir: str,
 
 
 def compare_multisets(source: DataFrame, landed: DataFrame) -> DataFrame:
-    """Per month: source rows, landed rows, and the multiset differences both ways."""
+    """Per month: source rows, landed rows, and the multiset differences both ways.
+
+    Both sides are tagged and unioned, then grouped once on every column
+    (grouping treats nulls as equal), so each distinct row costs one
+    shuffle record per task instead of an aggregation per side plus a join.
+    """
     keys = ["month", *schemas.TRIP_COLUMNS]
-    s = source.groupBy(*keys).agg(F.count(F.lit(1)).alias("_s"))
-    t = landed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_t"))
-    cond = None
-    for k in keys:
-        c = s[k].eqNullSafe(t[k])
-        cond = c if cond is None else cond & c
-    both = s.join(t, cond, "full_outer").select(
-        F.coalesce(s["month"], t["month"]).alias("month"),
-        F.coalesce("_s", F.lit(0)).alias("_s"), F.coalesce("_t", F.lit(0)).alias("_t"))
-    return both.groupBy("month").agg(
+    tagged = (source.select(*keys, F.lit(1).alias("_s"), F.lit(0).alias("_t"))
+              .unionByName(landed.select(*keys, F.lit(0).alias("_s"), F.lit(1).alias("_t"))))
+    per_row = tagged.groupBy(*keys).agg(F.sum("_s").alias("_s"), F.sum("_t").alias("_t"))
+    return per_row.groupBy("month").agg(
         F.sum("_s").cast("long").alias("source_rows"),
         F.sum("_t").cast("long").alias("landed_rows"),
         F.sum(F.greatest(F.col("_s") - F.col("_t"), F.lit(0))).cast("long").alias("missing_rows"),

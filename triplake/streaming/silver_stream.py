@@ -72,8 +72,16 @@ class StreamingSilver:
     def _process(self, batch: DataFrame, epoch_id: int) -> None:
         env = E.with_envelope_fields(E.from_offset(batch, self.start))
         latest = cut_lineage(E.latest_values(env.filter(E.of_run(env, self.run_id)), None))
-        records = E.records_of(latest, E.BATCH_KEY).withColumn("obj", J.parse_object("record"))
-
+        records = (E.records_of(latest, E.BATCH_KEY)
+                   .withColumn("obj", J.parse_object("record"))
+                   .persist())
+        try:
+            self._write_outputs(latest, records)
+        finally:
+            records.unpersist()
+
+    def _write_outputs(self, latest: DataFrame, records: DataFrame) -> None:
+        """Quality counts, silver rows and the gold merge for one micro-batch."""
         counts = records.groupBy(*E.BATCH_KEY).agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(quality.complete_record(F.col("obj"))).alias("complete_rows"),
