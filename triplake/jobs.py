@@ -289,7 +289,7 @@ def publish_month_to_queue(spark: SparkSession, data_dir: str,
                            ) -> DataFrame:
     """Envelopes of the months, published to a topic folder and read back from it."""
     root = new_run_dir(spark, "publish_month_to_queue")
-    topic = TopicFolder(spark, f"{root}/topic").create()
+    topic = TopicFolder(spark, f"{root}/topic")
     ingest_plan.publish(spark, _trips(spark, data_dir), topic, list(months), run_id,
                         log_path=f"{root}/publish_log")
     return _envelope_rows(topic.read())

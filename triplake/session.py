@@ -85,10 +85,15 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 
 
 def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder and return it.
+    """Materialise ``df`` as Parquet in the shared working folder and read it back.
 
-    Used before a job overwrites a table it has just read, and where a
-    plan would otherwise be recomputed from its sources.
+    Used before a job overwrites a table it has just read, and where a plan
+    would otherwise be recomputed (or, with non-deterministic columns such
+    as the time of sending, recomputed differently). The data is written
+    once, in one job, to a folder unique to this call; a lost executor or a
+    restarted driver finds it again, unlike a cached or local checkpoint.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_run_dir(spark, "lineage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
