@@ -161,8 +161,12 @@ def record_texts(value) -> Column:
     """The JSON text of each element of an envelope's ``records`` array.
 
     Elements keep their values as sent: text numbers stay text, 5.0 stays a
-    decimal, nulls stay null and NaN stays a bare number.
+    decimal, nulls stay null and NaN stays a bare number. The variant parse
+    that tells a quoted "NaN" (text) from a bare NaN (number) only runs for
+    messages whose records show such a value, so the common path parses the
+    message once.
     """
     raw = F.from_json(_col(value), "struct<records:array<string>>")["records"]
+    suspicious = F.exists(raw, lambda t: t.rlike('"(NaN|Infinity|-Infinity)"'))
     variants = F.try_variant_get(field(parse_object(value), "records"), "$", "array<variant>")
-    return F.zip_with(raw, variants, _unquote_non_finite)
+    return F.when(suspicious, F.zip_with(raw, variants, _unquote_non_finite)).otherwise(raw)
