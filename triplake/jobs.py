@@ -459,3 +459,17 @@ def stream_zone_hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _streamed_silver(spark, data_dir, "stream_quality_counts").quality_counts()
+
+
+# -- further gold views ------------------------------------------------------------
+
+def dropoff_zone_hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zone-hour metrics on the arrival side: per dropoff hour and dropoff zone name."""
+    return gold.dropoff_zone_hourly_metrics(silver.clean_trips(_trips(spark, data_dir)),
+                                            _zones(spark, data_dir))
+
+
+def airport_trip_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily trips from and to airport zones, flat-rate trips and their revenue."""
+    return gold.airport_trip_profile(silver.clean_trips(_trips(spark, data_dir)),
+                                     _zones(spark, data_dir))

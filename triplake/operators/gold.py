@@ -115,3 +115,57 @@ def pickup_dropoff_zone_pairs(silver: DataFrame, zones: DataFrame) -> DataFrame:
         F.sum("trip_distance").alias("total_miles"),
         F.sum("gross_revenue").alias("gross_revenue"),
     )
+
+
+def dropoff_zone_hourly_metrics(silver: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips, passengers, miles, revenue and tips per dropoff hour and dropoff zone name.
+
+    The arrival-side twin of the zone-hour table: trips are joined to the
+    lookup row(s) of their dropoff id (inner), so unmatched ids drop out and
+    ids listed twice count once under each row.
+    """
+    z = small_side(zones.select(
+        F.col("location_id"), F.col("borough").alias("dropoff_borough"),
+        F.col("zone").alias("dropoff_zone")))
+    joined = silver.join(z, silver["DOLocationID"] == z["location_id"], "inner")
+    return joined.groupBy(pickup_hour("dropoff_ts").alias("dropoff_hour"), "dropoff_borough",
+                          "dropoff_zone").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("passenger_count").alias("passengers"),
+        F.sum("trip_distance").alias("total_miles"),
+        F.avg("trip_distance").alias("avg_miles"),
+        F.sum("gross_revenue").alias("gross_revenue"),
+        F.sum("tip_amount").alias("tips"),
+    )
+
+
+AIRPORT_SERVICE_ZONE = "Airports"
+
+
+def airport_trip_profile(silver: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per pickup day: trips from and to airport zones, flat-rate airport trips and
+    their revenue.
+
+    Airport zones are the lookup rows whose service zone is 'Airports'. A
+    trip touching an airport at both ends counts once in ``airport_trips``
+    and in both ``pickups`` and ``dropoffs``. Days without airport trips
+    have no row.
+    """
+    ids = small_side(zones.filter(F.col("service_zone") == AIRPORT_SERVICE_ZONE)
+                     .select(F.col("location_id").cast("long").alias("_id")).distinct())
+    pu = ids.select(F.col("_id").alias("_pu_id"), F.lit(True).alias("_from_airport"))
+    do = ids.select(F.col("_id").alias("_do_id"), F.lit(True).alias("_to_airport"))
+    flagged = (silver.select("pickup_ts", "PULocationID", "DOLocationID", "RatecodeID",
+                             "gross_revenue")
+               .join(pu, F.col("PULocationID") == F.col("_pu_id"), "left")
+               .join(do, F.col("DOLocationID") == F.col("_do_id"), "left")
+               .withColumn("_from_airport", F.coalesce("_from_airport", F.lit(False)))
+               .withColumn("_to_airport", F.coalesce("_to_airport", F.lit(False)))
+               .filter(F.col("_from_airport") | F.col("_to_airport")))
+    return flagged.groupBy(service_day().alias("service_day")).agg(
+        F.count(F.lit(1)).alias("airport_trips"),
+        F.count_if("_from_airport").alias("pickups"),
+        F.count_if("_to_airport").alias("dropoffs"),
+        F.count_if(F.col("RatecodeID") == 2).alias("flat_rate_trips"),
+        F.sum("gross_revenue").alias("gross_revenue"),
+    )

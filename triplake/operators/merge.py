@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.operators import gold
@@ -36,9 +36,12 @@ def write_silver(trips: DataFrame, path: str, months: Sequence[str] | None = Non
     if months is None:
         silver.write.mode("overwrite").partitionBy("source_month").parquet(path)
         return
-    (silver.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    written = Observation("silver_months")
+    (silver.observe(written, F.collect_set("source_month").alias("months"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("source_month").parquet(path))
-    present = {r[0] for r in silver.select("source_month").distinct().collect()}
+    # The set holds at most the listed months.
+    present = set(written.get["months"] or [])
     empty_schema = silver.drop("source_month").schema
     for month in sorted(set(months) - present):
         (spark.createDataFrame([], empty_schema).write.mode("overwrite")

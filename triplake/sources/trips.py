@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from triplake import schemas
 from triplake.functions.ranking import with_position
 
-FILE_NAME_PATTERN = r"^([a-z]+)_tripdata_(\d{4}-\d{2})\.parquet$"
+# A monthly source file (or a folder of part files) named <dataset>_tripdata_<yyyy-MM>.parquet.
+FILE_NAME_PATTERN = r"/([a-z]+)_tripdata_(\d{4}-\d{2})\.parquet(?:/[^/]*)?$"
 
 
 def scan_parquet_glob(spark: SparkSession, pattern: str) -> DataFrame:
@@ -22,7 +23,7 @@ def scan_parquet_glob(spark: SparkSession, pattern: str) -> DataFrame:
     return (
         spark.read.schema(schemas.TRIP_SCHEMA).parquet(pattern)
         .withColumn("source_month",
-                    F.regexp_extract(F.col("_metadata.file_name"), FILE_NAME_PATTERN, 2))
+                    F.regexp_extract(F.col("_metadata.file_path"), FILE_NAME_PATTERN, 2))
     )
 
 
@@ -39,8 +40,8 @@ def scan_monthly_files(spark: SparkSession, root: str, dataset: str,
     paths = monthly_file_paths(root, dataset, months)
     return (
         spark.read.schema(schemas.TRIP_SCHEMA).parquet(*paths)
-        .withColumn("dataset", F.regexp_extract(F.col("_metadata.file_name"), FILE_NAME_PATTERN, 1))
-        .withColumn("month", F.regexp_extract(F.col("_metadata.file_name"), FILE_NAME_PATTERN, 2))
+        .withColumn("dataset", F.regexp_extract(F.col("_metadata.file_path"), FILE_NAME_PATTERN, 1))
+        .withColumn("month", F.regexp_extract(F.col("_metadata.file_path"), FILE_NAME_PATTERN, 2))
     )
 
 
