@@ -191,9 +191,10 @@ def gold_zone_hourly_merge(spark: SparkSession, data_dir: str,
     silver_path, zone_path = _silver_with_gold(spark, data_dir, root, "gold_zone_hourly")
     merge.refresh_months(spark, _trips(spark, data_dir), _zones(spark, data_dir), months,
                          silver_path, zone_gold_path=zone_path)
-    table = spark.read.parquet(zone_path)
-    gold.latest_hourly(table).createOrReplaceTempView("latest_hourly_view")
-    return table
+    # The trailing view reads the table's folder on every use, so it follows the merge.
+    spark.sql(gold.LATEST_HOURLY_VIEW_SQL.format(
+        kind="TEMPORARY VIEW", view="latest_hourly_view", table=f"parquet.`{zone_path}`", days=7))
+    return spark.read.parquet(zone_path)
 
 
 def gold_payment_type_merge(spark: SparkSession, data_dir: str,

@@ -84,7 +84,7 @@ def latest_hourly(gold: DataFrame, days: int = 7) -> DataFrame:
 
 
 LATEST_HOURLY_VIEW_SQL = """
-CREATE OR REPLACE VIEW {view} AS
+CREATE OR REPLACE {kind} {view} AS
 SELECT *
 FROM {table}
 WHERE pickup_hour >= (SELECT max(pickup_hour) - make_dt_interval({days}) FROM {table})

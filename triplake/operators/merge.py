@@ -74,9 +74,8 @@ def merge_zone_hourly(old_gold: DataFrame, silver: DataFrame, zones: DataFrame,
     return kept.unionByName(recomputed)
 
 
-def _null_safe_on(keys, left=None, right=None):
-    if left is None:
-        return keys
+def _null_safe_on(keys: list[str], left: DataFrame, right: DataFrame):
+    """Join condition equating the key columns, a null equal to a null."""
     cond = None
     for k in keys:
         c = left[k].eqNullSafe(right[k])

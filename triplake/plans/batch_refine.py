@@ -92,7 +92,7 @@ def refine(spark: SparkSession, trips: DataFrame, raw_zones: DataFrame, root: st
         (gold.payment_type_metrics(clean), "gold", "payment_type_metrics"),
     ], root))
     spark.sql(gold.LATEST_HOURLY_VIEW_SQL.format(
-        view="gold.latest_hourly_view", table="gold.zone_hourly_metrics", days=days))
+        kind="VIEW", view="gold.latest_hourly_view", table="gold.zone_hourly_metrics", days=days))
     counts[("gold", "latest_hourly_view")] = spark.table("gold.latest_hourly_view").count()
 
     rows = [(layer, name, counts[(layer, name)]) for layer, name in RELATIONS]
