@@ -12,14 +12,14 @@ stored at an explicit path under ``root`` and replaced in full on every run:
 
 Silver is written once and read back for gold, so the cleaning plan runs
 once; both lookups are broadcast after a size check. Independent tables are
-written as concurrent jobs, and row counts are observed during the writes.
+written as concurrent jobs.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.operators import gold, silver
@@ -38,30 +38,22 @@ RELATIONS = [
 ]
 
 
-def _publish(df: DataFrame, layer: str, name: str, root: str) -> int:
-    """Replace ``layer.name`` with ``df``; returns the rows written.
-
-    The count is observed while the table is written, so no second scan is
-    needed to report it.
-    """
-    seen = Observation(f"{layer}.{name}")
-    (df.observe(seen, F.count(F.lit(1)).alias("rows"))
-     .write.mode("overwrite").format("parquet")
+def _publish(df: DataFrame, layer: str, name: str, root: str) -> None:
+    """Replace ``layer.name`` with ``df``, stored at an explicit path under ``root``."""
+    (df.write.mode("overwrite").format("parquet")
      .option("path", f"{root}/{layer}/{name}")
      .saveAsTable(f"{layer}.{name}"))
-    return int(seen.get["rows"])
 
 
-def _publish_all(jobs: list[tuple[DataFrame, str, str]], root: str) -> dict[tuple[str, str], int]:
+def _publish_all(jobs: list[tuple[DataFrame, str, str]], root: str) -> None:
     """Write independent tables as concurrent Spark jobs of one application.
 
     Each write is its own job; submitting them together lets the scheduler
     fill the executors while another job is in its tail or commit phase.
     """
     with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-        futures = {(layer, name): pool.submit(_publish, df, layer, name, root)
-                   for df, layer, name in jobs}
-        return {key: f.result() for key, f in futures.items()}
+        for f in [pool.submit(_publish, df, layer, name, root) for df, layer, name in jobs]:
+            f.result()
 
 
 def refine(spark: SparkSession, trips: DataFrame, raw_zones: DataFrame, root: str,
@@ -78,7 +70,7 @@ def refine(spark: SparkSession, trips: DataFrame, raw_zones: DataFrame, root: st
 
     # Bronze is an unchanged copy of the raw rows, so silver and the summary
     # are computed from the same scan plan rather than from a re-read copy.
-    counts = _publish_all([
+    _publish_all([
         (bronze_copy(trips), "bronze", "yellow_tripdata"),
         (silver.normalize_zones(raw_zones), "silver", "taxi_zones"),
         (silver.clean_trips(trips, duration=duration), "silver", "yellow_tripdata_clean"),
@@ -87,16 +79,22 @@ def refine(spark: SparkSession, trips: DataFrame, raw_zones: DataFrame, root: st
 
     clean = spark.table("silver.yellow_tripdata_clean")
     zones = spark.table("silver.taxi_zones")
-    counts.update(_publish_all([
+    _publish_all([
         (gold.zone_hourly_metrics(clean, zones), "gold", "zone_hourly_metrics"),
         (gold.payment_type_metrics(clean), "gold", "payment_type_metrics"),
-    ], root))
+    ], root)
     spark.sql(gold.LATEST_HOURLY_VIEW_SQL.format(
         kind="VIEW", view="gold.latest_hourly_view", table="gold.zone_hourly_metrics", days=days))
-    counts[("gold", "latest_hourly_view")] = spark.table("gold.latest_hourly_view").count()
 
-    rows = [(layer, name, counts[(layer, name)]) for layer, name in RELATIONS]
-    return spark.createDataFrame(rows, "layer string, relation string, row_count bigint")
+    # Counted from the saved relations, so the report shows their rows after
+    # the run whatever tasks were retried while writing them.
+    counts = [spark.table(f"{layer}.{name}").agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(layer).alias("layer"), F.lit(name).alias("relation"), "row_count")
+              for layer, name in RELATIONS]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
 
 
 def refine_files(spark: SparkSession, trip_glob: str, zone_csv: str, root: str,
