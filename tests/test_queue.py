@@ -214,3 +214,49 @@ def test_ingest_empty_month_and_rechunk(spark):
     assert files == {"yellow/2025-08/batch_00001.jsonl", "yellow/2025-08/batch_00002.jsonl"}
     fares = sorted(json.loads(r["line"])["fare_amount"] for r in lines.collect())
     assert fares == [float(i) for i in range(1200)]
+
+
+def _trip_record(fare, pickup, pu=10, rate=1, tip=1.0):
+    # Made-up trip record in the queue's JSON shape.
+    return {"VendorID": 1, "tpep_pickup_datetime": pickup, "tpep_dropoff_datetime": pickup[:14] + "59:00",
+            "passenger_count": 1, "trip_distance": 2.0, "RatecodeID": rate, "store_and_fwd_flag": "N",
+            "PULocationID": pu, "DOLocationID": 20, "payment_type": 1, "fare_amount": fare,
+            "extra": 0.0, "mta_tax": 0.5, "tip_amount": tip, "tolls_amount": 0.0,
+            "improvement_surcharge": 1.0, "total_amount": fare + 2.5, "congestion_surcharge": 2.5,
+            "Airport_fee": 0.0, "cbd_congestion_fee": None}
+
+
+def _trip_envelope(batch, records):
+    return json.dumps({"dataset": "yellow", "month": "2025-08", "run_id": "R", "batch_id": batch,
+                       "offset": 0, "row_count": len(records), "records": records})
+
+
+def test_streamed_gold_follows_replacements(spark):
+    from oracle_compare import multiset
+    from triplake.operators import gold
+    from triplake.streaming.silver_stream import StreamingSilver
+    zones = spark.createDataFrame([(10, "B", "Z", "S"), (11, "B", "Y", "S")],
+                                  "location_id int, borough string, zone string, service_zone string")
+    k1 = [_trip_record(10.0, "2025-08-01T10:05:00"), _trip_record(12.5, "2025-08-01T10:30:00", rate=2)]
+    k2 = [_trip_record(7.0, "2025-08-02T11:00:00", pu=11, tip=None)]
+    topic, root = _topic(spark, [_message(1, _trip_envelope(1, k1)), _message(2, _trip_envelope(2, k2))])
+    job = StreamingSilver(spark, topic, f"{root}/out", zones, "R", None)
+    job.run(f"{root}/ck")
+    # Later micro-batches: key 1 again unchanged, key 2 re-sent with other content, a new key 3.
+    k2b = [_trip_record(9.0, "2025-08-03T12:00:00", pu=10)]
+    k3 = [_trip_record(3.0, "2025-08-01T10:45:00")]
+    topic.mirror(spark.createDataFrame([_message(3, _trip_envelope(1, k1)),
+                                        _message(4, _trip_envelope(2, k2b))],
+                                       schemas.QUEUE_MESSAGE_SCHEMA))
+    job.run(f"{root}/ck")
+    topic.mirror(spark.createDataFrame([_message(5, _trip_envelope(3, k3))],
+                                       schemas.QUEUE_MESSAGE_SCHEMA))
+    job.run(f"{root}/ck")
+    silver = job.silver()
+    assert silver.count() == 4
+    expected = multiset(gold.zone_hourly_metrics(silver, zones).collect())
+    assert multiset(job.gold().collect()) == expected
+    hours = {r["pickup_zone"] for r in job.gold().collect()}
+    assert hours == {"Z"}
+    job.rebuild()
+    assert multiset(job.gold().collect()) == expected

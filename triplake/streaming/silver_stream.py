@@ -10,9 +10,17 @@ of one run and, per micro-batch:
    repeated delivery or a replayed micro-batch replaces rows instead of
    adding them;
 3. writes the per-key quality counts the same way;
-4. recomputes the zone-hour gold groups the batch touched (before and after
-   the replacement) from the streamed silver table and merges them into the
-   gold table.
+4. updates the zone-hour gold state incrementally: the partial aggregates
+   of the batch's new rows are added and those of the rows they replace
+   (read back by partition pruning on the batch key) are subtracted, and
+   only the pickup dates the batch touches are rewritten.
+
+A micro-batch therefore costs work in proportion to its own size and the
+gold groups it touches, never a rescan of the streamed silver table. The
+state keeps non-null counts beside each sum, so a group whose values are
+all null reads as null, and groups left without trips are hidden by the
+published view rather than deleted from their date partition. ``rebuild``
+recomputes the state from silver in one pass when wanted.
 
 The checkpoint makes a restart resume after the last committed micro-batch.
 """
@@ -26,7 +34,7 @@ from triplake.functions import json_kinds as J
 from triplake.functions.formatting import padded_batch
 from triplake.functions.records import typed_trip_fields
 from triplake.operators import envelopes as E
-from triplake.operators import gold, merge, quality
+from triplake.operators import gold, quality
 from triplake.operators.silver import clean_trips
 from triplake.session import cut_lineage
 from triplake.sources.queue import TopicFolder
@@ -34,6 +42,34 @@ from triplake.sources.queue import TopicFolder
 PARTITIONS = ["dataset", "month", "batch"]
 
 
+STATE_SUMS = ["trips", "passengers", "total_miles", "gross_revenue", "revenue_rows",
+              "congestion_fees", "tips", "tip_rows", "jfk_trips"]
+
+
+def zone_hour_contributions(rows: DataFrame, zones: DataFrame, sign: int) -> DataFrame:
+    """Signed partial zone-hour aggregates of silver rows, with non-null counts."""
+    joined = gold.with_pickup_zone(rows, zones)
+    s = F.lit(sign)
+    return joined.groupBy(gold.pickup_hour().alias("pickup_hour"), "pickup_borough",
+                          "pickup_zone").agg(
+        (s * F.count(F.lit(1))).alias("trips"),
+        (s * F.sum("passenger_count")).alias("passengers"),
+        (s * F.sum("trip_distance")).alias("total_miles"),
+        (s * F.coalesce(F.sum("gross_revenue"), F.lit(0.0))).alias("gross_revenue"),
+        (s * F.count("gross_revenue")).alias("revenue_rows"),
+        (s * F.sum("cbd_congestion_fee")).alias("congestion_fees"),
+        (s * F.coalesce(F.sum("tip_amount"), F.lit(0.0))).alias("tips"),
+        (s * F.count("tip_amount")).alias("tip_rows"),
+        (s * F.count_if(F.col("RatecodeID") == 2)).alias("jfk_trips"),
+    )
+
+
+def sum_contributions(parts: DataFrame, keep_date: bool = False) -> DataFrame:
+    """Add partial aggregates per zone-hour group (grouping treats nulls as equal)."""
+    keys = gold.ZONE_HOURLY_KEYS + (["pickup_date"] if keep_date else [])
+    return parts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in STATE_SUMS])
+
+
 class StreamingSilver:
     """Maintains silver, zone-hour gold and quality counts from one run's envelopes."""
 
@@ -56,7 +92,7 @@ class StreamingSilver:
 
     @property
     def gold_path(self) -> str:
-        return f"{self.root}/gold_zone_hourly"
+        return f"{self.root}/gold_zone_hourly_state"
 
     def _exists(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm
@@ -96,20 +132,33 @@ class StreamingSilver:
         fresh = clean_trips(typed, keep=[*E.BATCH_KEY, "record_index"])
 
         keys = latest.select(*E.BATCH_KEY)
-        affected = merge.zone_hour_keys(fresh, self.zones)
+        delta = zone_hour_contributions(fresh, self.zones, 1)
         if self._exists(self.silver_path):
             old = self.spark.read.parquet(self.silver_path).join(keys, E.BATCH_KEY, "left_semi")
-            affected = affected.unionByName(merge.zone_hour_keys(old, self.zones))
-        affected = cut_lineage(affected.distinct())
+            delta = delta.unionByName(zone_hour_contributions(old, self.zones, -1))
+        delta = cut_lineage(sum_contributions(delta))
 
         self._write_keyed(fresh, self.silver_path)
-        silver = self.spark.read.parquet(self.silver_path)
+        self._merge_state(delta)
+
+    def _merge_state(self, delta: DataFrame) -> None:
+        """Add the signed partial aggregates to the gold state, rewriting touched dates only."""
+        delta = delta.withColumn("pickup_date", F.to_date("pickup_hour"))
         if self._exists(self.gold_path):
-            merged = merge.merge_zone_hourly(self.spark.read.parquet(self.gold_path), silver,
-                                             self.zones, affected)
+            days = delta.select("pickup_date").distinct()
+            state = self.spark.read.parquet(self.gold_path).join(days, "pickup_date", "left_semi")
+            merged = sum_contributions(state.unionByName(delta), keep_date=True)
         else:
-            merged = gold.zone_hourly_metrics(silver, self.zones)
-        merge.replace_table(merged, self.gold_path)
+            merged = delta
+        (cut_lineage(merged).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy("pickup_date").parquet(self.gold_path))
+
+    def rebuild(self) -> None:
+        """Recompute the gold state from the streamed silver table in one pass."""
+        state = sum_contributions(zone_hour_contributions(self.silver(), self.zones, 1))
+        (cut_lineage(state.withColumn("pickup_date", F.to_date("pickup_hour")))
+         .write.mode("overwrite").partitionBy("pickup_date").parquet(self.gold_path))
 
     def run(self, checkpoint: str) -> None:
         """Process everything available on the topic, then stop."""
@@ -124,7 +173,15 @@ class StreamingSilver:
         return self.spark.read.parquet(self.silver_path)
 
     def gold(self) -> DataFrame:
-        return self.spark.read.parquet(self.gold_path)
+        """The zone-hour metrics of the streamed trips, read from the gold state."""
+        state = self.spark.read.parquet(self.gold_path).filter(F.col("trips") > 0)
+        return state.select(
+            *gold.ZONE_HOURLY_KEYS, "trips", "passengers", "total_miles",
+            (F.col("total_miles") / F.col("trips")).alias("avg_miles"),
+            F.when(F.col("revenue_rows") > 0, F.col("gross_revenue")).alias("gross_revenue"),
+            "congestion_fees",
+            F.when(F.col("tip_rows") > 0, F.col("tips")).alias("tips"),
+            "jfk_trips")
 
     def quality_counts(self) -> DataFrame:
         """Running quality counts per dataset and month."""
