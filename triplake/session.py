@@ -12,6 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -97,3 +98,18 @@ def cut_lineage(df):
     path = new_run_dir(spark, "lineage")
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, asked through the data source API.
+
+    Creating a text-source DataFrame lists the path without reading any
+    data, and fails with PATH_NOT_FOUND when there is nothing there.
+    """
+    try:
+        spark.read.format("text").load(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return False
+        raise
+    return True

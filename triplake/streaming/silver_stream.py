@@ -36,7 +36,7 @@ from triplake.functions.records import typed_trip_fields
 from triplake.operators import envelopes as E
 from triplake.operators import gold, quality
 from triplake.operators.silver import clean_trips
-from triplake.session import cut_lineage
+from triplake.session import cut_lineage, path_exists
 from triplake.sources.queue import TopicFolder
 
 PARTITIONS = ["dataset", "month", "batch"]
@@ -94,12 +94,6 @@ class StreamingSilver:
     def gold_path(self) -> str:
         return f"{self.root}/gold_zone_hourly_state"
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(conf).exists(p)
-
     def _write_keyed(self, df: DataFrame, path: str) -> None:
         (df.withColumn("batch", padded_batch("batch_id"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -133,7 +127,7 @@ class StreamingSilver:
 
         keys = latest.select(*E.BATCH_KEY)
         delta = zone_hour_contributions(fresh, self.zones, 1)
-        if self._exists(self.silver_path):
+        if path_exists(self.spark, self.silver_path):
             old = self.spark.read.parquet(self.silver_path).join(keys, E.BATCH_KEY, "left_semi")
             delta = delta.unionByName(zone_hour_contributions(old, self.zones, -1))
         delta = cut_lineage(sum_contributions(delta))
@@ -144,7 +138,7 @@ class StreamingSilver:
     def _merge_state(self, delta: DataFrame) -> None:
         """Add the signed partial aggregates to the gold state, rewriting touched dates only."""
         delta = delta.withColumn("pickup_date", F.to_date("pickup_hour"))
-        if self._exists(self.gold_path):
+        if path_exists(self.spark, self.gold_path):
             days = delta.select("pickup_date").distinct()
             state = self.spark.read.parquet(self.gold_path).join(days, "pickup_date", "left_semi")
             merged = sum_contributions(state.unionByName(delta), keep_date=True)
