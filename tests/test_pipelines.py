@@ -88,13 +88,13 @@ def test_merge_deletes_groups_left_without_trips(spark):
     root = _root(spark)
     merge.write_silver(trips, f"{root}/silver")
     built = spark.read.parquet(f"{root}/silver")
-    gold.zone_hourly_metrics(built, zones).write.parquet(f"{root}/zh")
-    gold.payment_type_metrics(built).write.parquet(f"{root}/pd")
+    merge.write_gold(gold.zone_hourly_metrics(built, zones), f"{root}/zh", "pickup_hour")
+    merge.write_gold(gold.payment_type_metrics(built), f"{root}/pd", "service_day")
     remaining = trips.filter(F.col("source_month") != "2025-07")
     merge.refresh_months(spark, remaining, zones, ["2025-07"], f"{root}/silver",
                          f"{root}/zh", f"{root}/pd")
-    hours = [r["pickup_hour"] for r in spark.read.parquet(f"{root}/zh").collect()]
-    days = [r["service_day"] for r in spark.read.parquet(f"{root}/pd").collect()]
+    hours = [r["pickup_hour"] for r in merge.read_gold(spark, f"{root}/zh").collect()]
+    days = [r["service_day"] for r in merge.read_gold(spark, f"{root}/pd").collect()]
     assert hours == [dt.datetime(2025, 8, 10, 10, 0)]
     assert days == [dt.datetime(2025, 8, 10, 0, 0)]
 

@@ -167,9 +167,10 @@ def _silver_with_gold(spark: SparkSession, data_dir: str, root: str, table: str)
     merge.write_silver(_trips(spark, data_dir), silver_path)
     built = spark.read.parquet(silver_path)
     if table == "gold_zone_hourly":
-        gold.zone_hourly_metrics(built, _zones(spark, data_dir)).write.parquet(gold_path)
+        merge.write_gold(gold.zone_hourly_metrics(built, _zones(spark, data_dir)), gold_path,
+                         "pickup_hour")
     else:
-        gold.payment_type_metrics(built).write.parquet(gold_path)
+        merge.write_gold(gold.payment_type_metrics(built), gold_path, "service_day")
     return silver_path, gold_path
 
 
@@ -192,9 +193,12 @@ def gold_zone_hourly_merge(spark: SparkSession, data_dir: str,
     merge.refresh_months(spark, _trips(spark, data_dir), _zones(spark, data_dir), months,
                          silver_path, zone_gold_path=zone_path)
     # The trailing view reads the table's folder on every use, so it follows the merge.
+    columns = ", ".join(gold.ZONE_HOURLY_COLUMNS)
+    table = f"(SELECT {columns} FROM parquet.`{zone_path}`) AS g"
     spark.sql(gold.LATEST_HOURLY_VIEW_SQL.format(
-        kind="TEMPORARY VIEW", view="latest_hourly_view", table=f"parquet.`{zone_path}`", days=7))
-    return spark.read.parquet(zone_path)
+        kind="TEMPORARY VIEW", view="latest_hourly_view", table=table, days=7))
+    return merge.read_gold(spark, zone_path)
+
 
 
 def gold_payment_type_merge(spark: SparkSession, data_dir: str,
@@ -204,7 +208,7 @@ def gold_payment_type_merge(spark: SparkSession, data_dir: str,
     silver_path, pay_path = _silver_with_gold(spark, data_dir, root, "gold_payment_daily")
     merge.refresh_months(spark, _trips(spark, data_dir), _zones(spark, data_dir), months,
                          silver_path, payment_gold_path=pay_path)
-    return spark.read.parquet(pay_path)
+    return merge.read_gold(spark, pay_path)
 
 
 # -- quality of landed bronze -------------------------------------------------------

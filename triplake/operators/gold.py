@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from triplake.operators.dimensions import payment_dimension, small_side
 
 ZONE_HOURLY_KEYS = ["pickup_hour", "pickup_borough", "pickup_zone"]
+ZONE_HOURLY_COLUMNS = [*ZONE_HOURLY_KEYS, "trips", "passengers", "total_miles", "avg_miles",
+                       "gross_revenue", "congestion_fees", "tips", "jfk_trips"]
 PAYMENT_DAILY_KEYS = ["service_day", "description"]
 
 

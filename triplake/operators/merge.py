@@ -2,10 +2,9 @@
 
 Silver is stored partitioned by ``source_month``; a refresh rewrites only the
 listed month partitions (dynamic partition overwrite) and leaves the others
-untouched. Gold tables are aggregates, far smaller than silver: a merge
-recomputes only the affected groups from silver, keeps every other group's
-stored row as it is, and writes the merged table after cutting its lineage
-(it is read and replaced in the same job).
+untouched. Gold tables are stored partitioned by date: a merge recomputes
+only the affected groups from silver, keeps every other group's stored row
+as it is, and rewrites only the date partitions holding affected groups.
 """
 
 from __future__ import annotations
@@ -59,19 +58,23 @@ def payment_days(silver: DataFrame) -> DataFrame:
     return silver.select(gold.service_day().alias("service_day")).distinct()
 
 
-def merge_zone_hourly(old_gold: DataFrame, silver: DataFrame, zones: DataFrame,
-                      affected: DataFrame) -> DataFrame:
-    """Old gold with the ``affected`` groups recomputed from all of silver.
+DATE_COLUMN = "pickup_date"
 
-    A group left without trips disappears; every other group keeps its
-    stored row.
-    """
-    keys = gold.ZONE_HOURLY_KEYS
-    hours = affected.select("pickup_hour").distinct()
-    candidates = silver.join(hours, gold.pickup_hour() == hours["pickup_hour"], "left_semi")
-    recomputed = _recompute_zone_groups(candidates, zones, affected)
-    kept = old_gold.join(affected, _null_safe_on(keys, old_gold, affected), "left_anti")
-    return kept.unionByName(recomputed)
+
+def write_gold(df: DataFrame, path: str, time_col: str) -> None:
+    """Write a gold table partitioned by the date of ``time_col``."""
+    (df.withColumn(DATE_COLUMN, F.to_date(time_col))
+     .write.mode("overwrite").partitionBy(DATE_COLUMN).parquet(path))
+
+
+def read_gold(spark: SparkSession, path: str) -> DataFrame:
+    """A gold table written by ``write_gold``, without its partition column."""
+    return spark.read.parquet(path).drop(DATE_COLUMN)
+
+
+def affected_dates(keys: DataFrame, time_col: str) -> list:
+    """Dates of the affected groups; one value per day the refreshed trips touch."""
+    return [r[0] for r in keys.select(F.to_date(time_col)).distinct().collect()]
 
 
 def _null_safe_on(keys: list[str], left: DataFrame, right: DataFrame):
@@ -83,10 +86,20 @@ def _null_safe_on(keys: list[str], left: DataFrame, right: DataFrame):
     return cond
 
 
-def _recompute_zone_groups(candidates: DataFrame, zones: DataFrame,
-                           affected: DataFrame) -> DataFrame:
+def merge_zone_hourly(old_gold: DataFrame, silver: DataFrame, zones: DataFrame,
+                      affected: DataFrame) -> DataFrame:
+    """Old gold with the ``affected`` groups recomputed from all of silver.
+
+    A group left without trips disappears; every other group keeps its
+    stored row.
+    """
+    keys = gold.ZONE_HOURLY_KEYS
+    hours = affected.select("pickup_hour").distinct()
+    candidates = silver.join(hours, gold.pickup_hour() == hours["pickup_hour"], "left_semi")
     fresh = gold.zone_hourly_metrics(candidates, zones)
-    return fresh.join(affected, _null_safe_on(gold.ZONE_HOURLY_KEYS, fresh, affected), "left_semi")
+    recomputed = fresh.join(affected, _null_safe_on(keys, fresh, affected), "left_semi")
+    kept = old_gold.join(affected, _null_safe_on(keys, old_gold, affected), "left_anti")
+    return kept.unionByName(recomputed)
 
 
 def merge_payment_daily(old_gold: DataFrame, silver: DataFrame, days: DataFrame) -> DataFrame:
@@ -97,9 +110,22 @@ def merge_payment_daily(old_gold: DataFrame, silver: DataFrame, days: DataFrame)
     return kept.unionByName(recomputed)
 
 
-def replace_table(df: DataFrame, path: str) -> None:
-    """Overwrite a Parquet table with a frame that may read that same table."""
-    cut_lineage(df).write.mode("overwrite").parquet(path)
+def replace_dates(spark: SparkSession, rows: DataFrame, path: str, time_col: str,
+                  dates: list) -> None:
+    """Rewrite the listed date partitions of a gold table with ``rows``.
+
+    ``rows`` may read the same table, so it is materialised first. A listed
+    date that ends without rows gets an empty partition.
+    """
+    dated = cut_lineage(rows.withColumn(DATE_COLUMN, F.to_date(time_col)))
+    written = Observation("gold_dates")
+    (dated.observe(written, F.collect_set(DATE_COLUMN).alias("dates"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(DATE_COLUMN).parquet(path))
+    empty_schema = dated.drop(DATE_COLUMN).schema
+    for day in sorted(set(dates) - set(written.get["dates"] or [])):
+        (spark.createDataFrame([], empty_schema).write.mode("overwrite")
+         .parquet(f"{path.rstrip('/')}/{DATE_COLUMN}={day.isoformat()}"))
 
 
 def refresh_months(spark: SparkSession, trips: DataFrame, zones: DataFrame, months: Sequence[str],
@@ -108,7 +134,9 @@ def refresh_months(spark: SparkSession, trips: DataFrame, zones: DataFrame, mont
     """Refresh the listed silver months and merge the changes into gold.
 
     Affected gold groups are those of the listed months' trips before and
-    after the refresh; they are captured before silver is rewritten.
+    after the refresh; they are captured before silver is rewritten. Gold
+    tables are partitioned by date (see ``write_gold``) and only the dates
+    of affected groups are read and rewritten.
     """
     months = list(months)
     before = read_table(spark, silver_path).filter(F.col("source_month").isin(months))
@@ -118,10 +146,14 @@ def refresh_months(spark: SparkSession, trips: DataFrame, zones: DataFrame, mont
     silver = read_table(spark, silver_path)
     after = silver.filter(F.col("source_month").isin(months))
     if zone_gold_path:
-        affected = zone_before.unionByName(zone_hour_keys(after, zones)).distinct()
-        merged = merge_zone_hourly(read_table(spark, zone_gold_path), silver, zones, affected)
-        replace_table(merged, zone_gold_path)
+        affected = cut_lineage(zone_before.unionByName(zone_hour_keys(after, zones)).distinct())
+        dates = affected_dates(affected, "pickup_hour")
+        old = spark.read.parquet(zone_gold_path).filter(F.col(DATE_COLUMN).isin(dates))
+        merged = merge_zone_hourly(old.drop(DATE_COLUMN), silver, zones, affected)
+        replace_dates(spark, merged, zone_gold_path, "pickup_hour", dates)
     if payment_gold_path:
-        days = days_before.unionByName(payment_days(after)).distinct()
-        merged = merge_payment_daily(read_table(spark, payment_gold_path), silver, days)
-        replace_table(merged, payment_gold_path)
+        days = cut_lineage(days_before.unionByName(payment_days(after)).distinct())
+        dates = affected_dates(days, "service_day")
+        old = spark.read.parquet(payment_gold_path).filter(F.col(DATE_COLUMN).isin(dates))
+        merged = merge_payment_daily(old.drop(DATE_COLUMN), silver, days)
+        replace_dates(spark, merged, payment_gold_path, "service_day", dates)
