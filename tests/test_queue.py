@@ -260,3 +260,70 @@ def test_streamed_gold_follows_replacements(spark):
     assert hours == {"Z"}
     job.rebuild()
     assert multiset(job.gold().collect()) == expected
+
+
+class _FailOnce:
+    """Raises on the first call only: a made-up failure injected for the test."""
+
+    def __init__(self):
+        self.armed = True
+
+    def __call__(self):
+        if self.armed:
+            self.armed = False
+            raise RuntimeError("injected failure")
+
+
+@pytest.mark.parametrize("crash_after_merge", [False, True])
+def test_streamed_silver_survives_a_crash_mid_batch(spark, crash_after_merge):
+    from oracle_compare import multiset
+    from triplake.operators import gold
+    from triplake.streaming.silver_stream import StreamingSilver
+    zones = spark.createDataFrame([(10, "B", "Z", "S")],
+                                  "location_id int, borough string, zone string, service_zone string")
+    k1 = [_trip_record(10.0, "2025-08-01T10:05:00"), _trip_record(12.5, "2025-08-01T10:30:00")]
+    k2 = [_trip_record(7.0, "2025-08-01T10:50:00")]
+    topic, root = _topic(spark, [_message(1, _trip_envelope(1, k1))])
+    job = StreamingSilver(spark, topic, f"{root}/out", zones, "R", None)
+    job.run(f"{root}/ck")
+    topic.mirror(spark.createDataFrame([_message(2, _trip_envelope(2, k2)),
+                                        _message(3, _trip_envelope(1, k1))],
+                                       schemas.QUEUE_MESSAGE_SCHEMA))
+    fail = _FailOnce()
+    merge_state = job._merge_state
+
+    def crashing_merge(delta, epoch_id):
+        if not crash_after_merge:
+            fail()
+        merge_state(delta, epoch_id)
+        if crash_after_merge:
+            fail()
+
+    job._merge_state = crashing_merge
+    with pytest.raises(Exception):
+        job.run(f"{root}/ck")
+    job.run(f"{root}/ck")
+    silver = job.silver()
+    assert silver.count() == 3
+    assert multiset(job.gold().collect()) == multiset(gold.zone_hourly_metrics(silver, zones).collect())
+    assert job.gold().first()["trips"] == 3
+
+
+def test_landing_survives_a_crash_mid_batch(spark):
+    rows = [_message(1, _envelope("R", 1, [1.0, 2.0])), _message(2, _envelope("R", 2, [3.0]))]
+    topic, root = _topic(spark, rows)
+    landing = BronzeLanding(spark, topic, f"{root}/bronze", f"{root}/ck", "R", None)
+    fail = _FailOnce()
+    original = landing._land_batch
+
+    def crashing(batch, epoch_id):
+        original(batch, epoch_id)
+        fail()
+
+    landing._land_batch = crashing
+    with pytest.raises(Exception):
+        landing.run()
+    assert landing.run() == 2
+    assert _landed(spark, root) == {("yellow/2025-08/batch_00001.jsonl", 1): 1.0,
+                                    ("yellow/2025-08/batch_00001.jsonl", 2): 2.0,
+                                    ("yellow/2025-08/batch_00002.jsonl", 1): 3.0}

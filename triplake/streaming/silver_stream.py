@@ -20,7 +20,13 @@ gold groups it touches, never a rescan of the streamed silver table. The
 state keeps non-null counts beside each sum, so a group whose values are
 all null reads as null, and groups left without trips are hidden by the
 published view rather than deleted from their date partition. ``rebuild``
-recomputes the state from silver in one pass when wanted.
+recomputes the state from silver in one pass when wanted (with the stream
+stopped and caught up).
+
+Replays are exactly-once: silver and quality counts are per-key
+overwrites, each epoch's delta is saved before silver changes and reused by
+a replay, and every rewritten gold date records the epoch that last updated
+it, so a replayed epoch never adds its delta twice.
 
 The checkpoint makes a restart resume after the last committed micro-batch.
 """
@@ -106,11 +112,11 @@ class StreamingSilver:
                    .withColumn("obj", J.parse_object("record"))
                    .persist())
         try:
-            self._write_outputs(latest, records)
+            self._write_outputs(latest, records, epoch_id)
         finally:
             records.unpersist()
 
-    def _write_outputs(self, latest: DataFrame, records: DataFrame) -> None:
+    def _write_outputs(self, latest: DataFrame, records: DataFrame, epoch_id: int) -> None:
         """Quality counts, silver rows and the gold merge for one micro-batch."""
         counts = records.groupBy(*E.BATCH_KEY).agg(
             F.count(F.lit(1)).alias("rows"),
@@ -126,32 +132,54 @@ class StreamingSilver:
         fresh = clean_trips(typed, keep=[*E.BATCH_KEY, "record_index"])
 
         keys = latest.select(*E.BATCH_KEY)
-        delta = zone_hour_contributions(fresh, self.zones, 1)
-        if path_exists(self.spark, self.silver_path):
-            old = self.spark.read.parquet(self.silver_path).join(keys, E.BATCH_KEY, "left_semi")
-            delta = delta.unionByName(zone_hour_contributions(old, self.zones, -1))
-        delta = cut_lineage(sum_contributions(delta))
-
+        delta = self._epoch_delta(fresh, keys, epoch_id)
         self._write_keyed(fresh, self.silver_path)
-        self._merge_state(delta)
-
-    def _merge_state(self, delta: DataFrame) -> None:
-        """Add the signed partial aggregates to the gold state, rewriting touched dates only."""
+        self._merge_state(delta, epoch_id)
+
+    def _epoch_delta(self, fresh: DataFrame, keys: DataFrame, epoch_id: int) -> DataFrame:
+        """The signed gold contributions of one micro-batch, kept per epoch.
+
+        Computed against silver as it stood before this epoch touched it and
+        saved before silver changes; a replay of the epoch after a crash
+        reuses the saved delta instead of comparing with rows it already
+        wrote.
+        """
+        path = f"{self.root}/deltas/epoch={epoch_id}"
+        if not path_exists(self.spark, f"{path}/_SUCCESS"):
+            delta = zone_hour_contributions(fresh, self.zones, 1)
+            if path_exists(self.spark, self.silver_path):
+                old = self.spark.read.parquet(self.silver_path).join(keys, E.BATCH_KEY, "left_semi")
+                delta = delta.unionByName(zone_hour_contributions(old, self.zones, -1))
+            sum_contributions(delta).write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def _merge_state(self, delta: DataFrame, epoch_id: int) -> None:
+        """Add an epoch's signed partial aggregates to the gold state.
+
+        Only the dates the delta touches are rewritten, each stamped with the
+        epoch; a date already stamped with this epoch (a replay after a crash
+        part-way through the write) keeps its rows as they are.
+        """
         delta = delta.withColumn("pickup_date", F.to_date("pickup_hour"))
         if path_exists(self.spark, self.gold_path):
             days = delta.select("pickup_date").distinct()
             state = self.spark.read.parquet(self.gold_path).join(days, "pickup_date", "left_semi")
-            merged = sum_contributions(state.unionByName(delta), keep_date=True)
+            done = (state.groupBy("pickup_date").agg(F.max("applied_epoch").alias("_last"))
+                    .filter(F.col("_last") >= epoch_id).select("pickup_date"))
+            pending = delta.join(done, "pickup_date", "left_anti")
+            merged = sum_contributions(state.drop("applied_epoch").unionByName(pending),
+                                       keep_date=True)
         else:
             merged = delta
-        (cut_lineage(merged).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
+        (cut_lineage(merged.withColumn("applied_epoch", F.lit(epoch_id).cast("long")))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("pickup_date").parquet(self.gold_path))
 
     def rebuild(self) -> None:
         """Recompute the gold state from the streamed silver table in one pass."""
         state = sum_contributions(zone_hour_contributions(self.silver(), self.zones, 1))
-        (cut_lineage(state.withColumn("pickup_date", F.to_date("pickup_hour")))
+        (cut_lineage(state.withColumn("pickup_date", F.to_date("pickup_hour"))
+                     .withColumn("applied_epoch", F.lit(-1).cast("long")))
          .write.mode("overwrite").partitionBy("pickup_date").parquet(self.gold_path))
 
     def run(self, checkpoint: str) -> None:
