@@ -2,15 +2,17 @@
 
 Silver is stored partitioned by ``source_month``; a refresh rewrites only the
 listed month partitions (dynamic partition overwrite) and leaves the others
-untouched. Gold tables are stored partitioned by date: a merge recomputes
-only the affected groups from silver, keeps every other group's stored row
-as it is, and rewrites only the date partitions holding affected groups.
+untouched. Gold tables are stored partitioned by pickup month: a merge
+recomputes only the affected groups from silver, keeps every other group's
+stored row as it is, and rewrites only the month partitions holding
+affected groups.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,14 +41,24 @@ def write_silver(trips: DataFrame, path: str, months: Sequence[str] | None = Non
     (silver.observe(written, F.collect_set("source_month").alias("months"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("source_month").parquet(path))
-    # The set holds at most the listed months.
-    present = set(written.get["months"] or [])
+    present = _observed_months(written)
     empty_schema = silver.drop("source_month").schema
     for month in sorted(set(months) - present):
         (spark.createDataFrame([], empty_schema).write.mode("overwrite")
          .parquet(f"{path.rstrip('/')}/source_month={month}"))
 
 
+def _observed_months(written: Observation) -> set[str]:
+    """Months seen while writing; at most the listed ones.
+
+    An input without partitions reports no metrics; it wrote nothing.
+    """
+    try:
+        return set(written.get["months"] or [])
+    except Py4JJavaError:
+        return set()
+
+
 def zone_hour_keys(silver: DataFrame, zones: DataFrame) -> DataFrame:
     """The zone-hour gold keys the given silver rows contribute to."""
     return (gold.with_pickup_zone(silver, zones)
@@ -58,23 +70,34 @@ def payment_days(silver: DataFrame) -> DataFrame:
     return silver.select(gold.service_day().alias("service_day")).distinct()
 
 
-DATE_COLUMN = "pickup_date"
+PERIOD_COLUMN = "pickup_month"
+
+
+def _period(time_col: str):
+    return F.date_format(F.col(time_col), "yyyy-MM")
 
 
 def write_gold(df: DataFrame, path: str, time_col: str) -> None:
-    """Write a gold table partitioned by the date of ``time_col``."""
-    (df.withColumn(DATE_COLUMN, F.to_date(time_col))
-     .write.mode("overwrite").partitionBy(DATE_COLUMN).parquet(path))
+    """Write a gold table partitioned by the month of ``time_col``.
+
+    Refreshes replace whole source months, whose trips span every day of the
+    month, so a month is the natural unit of rewriting. A month holds at most
+    one row per hour (or day) and zone or payment name, so it is written by
+    one task as one file.
+    """
+    (df.withColumn(PERIOD_COLUMN, _period(time_col)).repartition(PERIOD_COLUMN)
+     .write.mode("overwrite").partitionBy(PERIOD_COLUMN).parquet(path))
 
 
 def read_gold(spark: SparkSession, path: str) -> DataFrame:
     """A gold table written by ``write_gold``, without its partition column."""
-    return spark.read.parquet(path).drop(DATE_COLUMN)
+    return spark.read.parquet(path).drop(PERIOD_COLUMN)
 
 
-def affected_dates(keys: DataFrame, time_col: str) -> list:
-    """Dates of the affected groups; one value per day the refreshed trips touch."""
-    return [r[0] for r in keys.select(F.to_date(time_col)).distinct().collect()]
+def affected_periods(keys: DataFrame, time_col: str) -> list[str]:
+    """Months of the affected groups: the refreshed months plus any month their
+    out-of-month pickups fall in."""
+    return [r[0] for r in keys.select(_period(time_col)).distinct().collect()]
 
 
 def _null_safe_on(keys: list[str], left: DataFrame, right: DataFrame):
@@ -110,22 +133,23 @@ def merge_payment_daily(old_gold: DataFrame, silver: DataFrame, days: DataFrame)
     return kept.unionByName(recomputed)
 
 
-def replace_dates(spark: SparkSession, rows: DataFrame, path: str, time_col: str,
-                  dates: list) -> None:
-    """Rewrite the listed date partitions of a gold table with ``rows``.
+def replace_periods(spark: SparkSession, rows: DataFrame, path: str, time_col: str,
+                    periods: list[str]) -> None:
+    """Rewrite the listed month partitions of a gold table with ``rows``.
 
     ``rows`` may read the same table, so it is materialised first. A listed
-    date that ends without rows gets an empty partition.
+    month that ends without rows gets an empty partition.
     """
-    dated = cut_lineage(rows.withColumn(DATE_COLUMN, F.to_date(time_col)))
-    written = Observation("gold_dates")
-    (dated.observe(written, F.collect_set(DATE_COLUMN).alias("dates"))
+    dated = cut_lineage(rows.withColumn(PERIOD_COLUMN, _period(time_col)))
+    (dated.repartition(PERIOD_COLUMN)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(DATE_COLUMN).parquet(path))
-    empty_schema = dated.drop(DATE_COLUMN).schema
-    for day in sorted(set(dates) - set(written.get["dates"] or [])):
+     .partitionBy(PERIOD_COLUMN).parquet(path))
+    # The rows are materialised already; their months are at most the listed ones.
+    present = {r[0] for r in dated.select(PERIOD_COLUMN).distinct().collect()}
+    empty_schema = dated.drop(PERIOD_COLUMN).schema
+    for period in sorted(set(periods) - present):
         (spark.createDataFrame([], empty_schema).write.mode("overwrite")
-         .parquet(f"{path.rstrip('/')}/{DATE_COLUMN}={day.isoformat()}"))
+         .parquet(f"{path.rstrip('/')}/{PERIOD_COLUMN}={period}"))
 
 
 def refresh_months(spark: SparkSession, trips: DataFrame, zones: DataFrame, months: Sequence[str],
@@ -135,7 +159,7 @@ def refresh_months(spark: SparkSession, trips: DataFrame, zones: DataFrame, mont
 
     Affected gold groups are those of the listed months' trips before and
     after the refresh; they are captured before silver is rewritten. Gold
-    tables are partitioned by date (see ``write_gold``) and only the dates
+    tables are partitioned by month (see ``write_gold``) and only the months
     of affected groups are read and rewritten.
     """
     months = list(months)
@@ -147,13 +171,13 @@ def refresh_months(spark: SparkSession, trips: DataFrame, zones: DataFrame, mont
     after = silver.filter(F.col("source_month").isin(months))
     if zone_gold_path:
         affected = cut_lineage(zone_before.unionByName(zone_hour_keys(after, zones)).distinct())
-        dates = affected_dates(affected, "pickup_hour")
-        old = spark.read.parquet(zone_gold_path).filter(F.col(DATE_COLUMN).isin(dates))
-        merged = merge_zone_hourly(old.drop(DATE_COLUMN), silver, zones, affected)
-        replace_dates(spark, merged, zone_gold_path, "pickup_hour", dates)
+        periods = affected_periods(affected, "pickup_hour")
+        old = spark.read.parquet(zone_gold_path).filter(F.col(PERIOD_COLUMN).isin(periods))
+        merged = merge_zone_hourly(old.drop(PERIOD_COLUMN), silver, zones, affected)
+        replace_periods(spark, merged, zone_gold_path, "pickup_hour", periods)
     if payment_gold_path:
         days = cut_lineage(days_before.unionByName(payment_days(after)).distinct())
-        dates = affected_dates(days, "service_day")
-        old = spark.read.parquet(payment_gold_path).filter(F.col(DATE_COLUMN).isin(dates))
-        merged = merge_payment_daily(old.drop(DATE_COLUMN), silver, days)
-        replace_dates(spark, merged, payment_gold_path, "service_day", dates)
+        periods = affected_periods(days, "service_day")
+        old = spark.read.parquet(payment_gold_path).filter(F.col(PERIOD_COLUMN).isin(periods))
+        merged = merge_payment_daily(old.drop(PERIOD_COLUMN), silver, days)
+        replace_periods(spark, merged, payment_gold_path, "service_day", periods)

@@ -12,7 +12,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -101,15 +100,12 @@ def cut_lineage(df):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, asked through the data source API.
+    """Whether a file or folder exists, asked of the Hadoop file system behind ``path``.
 
-    Creating a text-source DataFrame lists the path without reading any
-    data, and fails with PATH_NOT_FOUND when there is nothing there.
+    Works for any scheme Spark reads (file, hdfs, s3a, abfss ...) and, unlike
+    probing with a read, logs no failed query when the answer is no.
     """
-    try:
-        spark.read.format("text").load(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return False
-        raise
-    return True
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))

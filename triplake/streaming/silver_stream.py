@@ -172,6 +172,7 @@ class StreamingSilver:
         else:
             merged = delta
         (cut_lineage(merged.withColumn("applied_epoch", F.lit(epoch_id).cast("long")))
+         .repartition("pickup_date")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("pickup_date").parquet(self.gold_path))
 
@@ -180,6 +181,7 @@ class StreamingSilver:
         state = sum_contributions(zone_hour_contributions(self.silver(), self.zones, 1))
         (cut_lineage(state.withColumn("pickup_date", F.to_date("pickup_hour"))
                      .withColumn("applied_epoch", F.lit(-1).cast("long")))
+         .repartition("pickup_date")
          .write.mode("overwrite").partitionBy("pickup_date").parquet(self.gold_path))
 
     def run(self, checkpoint: str) -> None:
