@@ -107,7 +107,9 @@ class StreamingSilver:
 
     def _process(self, batch: DataFrame, epoch_id: int) -> None:
         env = E.with_envelope_fields(E.from_offset(batch, self.start))
-        latest = cut_lineage(E.latest_values(env.filter(E.of_run(env, self.run_id)), None))
+        # The chosen envelopes follow from the batch's files alone, so a lost
+        # cached block is recomputed to the same rows.
+        latest = E.latest_values(env.filter(E.of_run(env, self.run_id)), None).persist()
         records = (E.records_of(latest, E.BATCH_KEY)
                    .withColumn("obj", J.parse_object("record"))
                    .persist())
@@ -115,6 +117,7 @@ class StreamingSilver:
             self._write_outputs(latest, records, epoch_id)
         finally:
             records.unpersist()
+            latest.unpersist()
 
     def _write_outputs(self, latest: DataFrame, records: DataFrame, epoch_id: int) -> None:
         """Quality counts, silver rows and the gold merge for one micro-batch."""
