@@ -102,3 +102,17 @@ def test_published_envelopes_cover_the_month(spark):
     assert all(len(r["records"]) == r["row_count"] <= 1000 for r in env)
     assert all(r["source_url"].endswith("/yellow_tripdata_2025-08.parquet") for r in env)
     assert all(r["emitted_at"].endswith("+00:00") for r in env)
+
+
+def test_ingest_lands_rows_in_file_order(spark):
+    landed = jobs.stream_ingest(spark, data_dir("sf0.01")).collect()
+
+    def batch_of(path):
+        return int(path.rsplit("batch_", 1)[1].split(".")[0])
+
+    ordered = [canon(json.loads(r["line"]))
+               for r in sorted(landed, key=lambda r: (batch_of(r["file_path"]), r["line_no"]))]
+    encoded = jobs.stream_encode_rows(spark, data_dir("sf0.01")).collect()
+    expected = [canon(json.loads(r["record"])) for r in sorted(encoded, key=lambda r: r["source_row"])]
+    assert ordered == expected
+    assert {r["file_path"].split("/")[1] for r in landed} == {"2025-08"}
