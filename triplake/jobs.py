@@ -478,3 +478,9 @@ def airport_trip_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily trips from and to airport zones, flat-rate trips and their revenue."""
     return gold.airport_trip_profile(silver.clean_trips(_trips(spark, data_dir)),
                                      _zones(spark, data_dir))
+
+
+def top_revenue_zones_daily(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ten pickup zones with the most gross revenue on each pickup day."""
+    return gold.top_revenue_zones_daily(silver.clean_trips(_trips(spark, data_dir)),
+                                        _zones(spark, data_dir), k)

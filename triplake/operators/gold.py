@@ -8,7 +8,7 @@ partially before their single shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from triplake.operators.dimensions import payment_dimension, small_side
@@ -171,3 +171,23 @@ def airport_trip_profile(silver: DataFrame, zones: DataFrame) -> DataFrame:
         F.count_if(F.col("RatecodeID") == 2).alias("flat_rate_trips"),
         F.sum("gross_revenue").alias("gross_revenue"),
     )
+
+
+def top_revenue_zones_daily(silver: DataFrame, zones: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` pickup zone names with the most gross revenue on each pickup day.
+
+    Trips are named through the pickup-zone join of the zone-hour table. Ties
+    are broken by more trips, then by borough and zone name; groups whose
+    revenue is null rank last. The ranking window is partitioned by day, so
+    one window partition holds at most one row per zone name.
+    """
+    daily = with_pickup_zone(silver, zones).groupBy(
+        service_day().alias("service_day"), "pickup_borough", "pickup_zone").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("gross_revenue").alias("gross_revenue"))
+    order = Window.partitionBy("service_day").orderBy(
+        F.desc_nulls_last("gross_revenue"), F.desc("trips"),
+        F.asc_nulls_first("pickup_borough"), F.asc_nulls_first("pickup_zone"))
+    ranked = daily.withColumn("rank", F.row_number().over(order))
+    return ranked.filter(F.col("rank") <= k).select(
+        "service_day", F.col("rank").cast("int").alias("rank"), "pickup_borough", "pickup_zone",
+        "trips", "gross_revenue")
