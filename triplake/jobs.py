@@ -484,3 +484,8 @@ def top_revenue_zones_daily(spark: SparkSession, data_dir: str, k: int = 10) ->
     """The ten pickup zones with the most gross revenue on each pickup day."""
     return gold.top_revenue_zones_daily(silver.clean_trips(_trips(spark, data_dir)),
                                         _zones(spark, data_dir), k)
+
+
+def queue_latency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay between sending and broker arrival per run, dataset and month."""
+    return envelopes.latency_profile(_envelopes(spark, data_dir))

@@ -21,7 +21,7 @@ BATCH_KEY = ["dataset", "month", "batch_id"]
 
 
 def with_envelope_fields(messages: DataFrame) -> DataFrame:
-    """Add ``well_formed``, the envelope fields and ``n_records``."""
+    """Add ``well_formed``, the envelope fields and ``n_records`` from one parse of the value."""
     obj = J.parse_object("value")
     df = messages.withColumn("_env", obj)
     env = F.col("_env")
@@ -41,6 +41,7 @@ def with_envelope_fields(messages: DataFrame) -> DataFrame:
         J.as_long(J.field(env, "batch_id")).alias("batch_id"),
         J.as_long(J.field(env, "offset")).alias("offset"),
         J.as_long(J.field(env, "row_count")).alias("row_count"),
+        J.as_text(J.field(env, "emitted_at")).alias("emitted_at"),
         F.size(F.try_variant_get(records, "$", "array<variant>")).alias("n_records"),
     )
 
@@ -191,3 +192,23 @@ def typed_records(records: DataFrame, keep: list[str]) -> DataFrame:
     obj = J.parse_object("record")
     return records.select(*keep, *typed_trip_fields(obj))
 
+
+
+def latency_profile(envelopes: DataFrame) -> DataFrame:
+    """Queue delay per run, dataset and month: broker arrival minus sending time.
+
+    Over well-formed envelopes of the whole topic; a null run id is its own
+    group. ``deliveries`` counts messages, repeated deliveries included, and
+    ``batches`` the distinct batch ids. Delays are in seconds; an envelope
+    whose ``emitted_at`` does not parse as an ISO instant has no delay.
+    """
+    emitted = F.try_to_timestamp(F.col("emitted_at"))
+    delay = (F.unix_micros("broker_ts") - F.unix_micros(emitted)) / F.lit(1_000_000.0)
+    good = envelopes.filter(F.col("well_formed")).withColumn("_delay", delay)
+    return good.groupBy("run_id", "dataset", "month").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count_distinct("batch_id").alias("batches"),
+        F.min("_delay").alias("min_delay_s"),
+        F.avg("_delay").alias("avg_delay_s"),
+        F.max("_delay").alias("max_delay_s"),
+    )
