@@ -135,3 +135,28 @@ def test_zone_audit_and_unmatched(spark):
     missing = {r["PULocationID"] for r in jobs.trips_without_zone(spark, d).collect()}
     listed = {r[0] for r in jobs.normalize_zones(spark, d).select("location_id").collect()}
     assert not missing & listed
+
+
+def test_refresh_interrupted_before_gold_is_completed_by_the_next(spark, monkeypatch):
+    import pytest
+    d = data_dir("sf0.001")
+    trips = tables.read_trip_records(spark, d)
+    zones = silver.normalize_zones(tables.read_zone_lookup(spark, d))
+    root = _root(spark)
+    merge.write_silver(trips, f"{root}/silver")
+    built = spark.read.parquet(f"{root}/silver")
+    merge.write_gold(gold.zone_hourly_metrics(built, zones), f"{root}/zh", "pickup_hour")
+    # The refresh removes August's trips, then dies before its gold step (a made-up failure).
+    without_august = trips.filter(F.col("source_month") != "2025-08")
+
+    def fail(*args, **kwargs):
+        raise RuntimeError("injected failure")
+
+    original = merge.merge_zone_hourly
+    monkeypatch.setattr(merge, "merge_zone_hourly", fail)
+    with pytest.raises(RuntimeError):
+        merge.refresh_months(spark, without_august, zones, ["2025-08"], f"{root}/silver", f"{root}/zh")
+    monkeypatch.setattr(merge, "merge_zone_hourly", original)
+    merge.refresh_months(spark, without_august, zones, ["2025-08"], f"{root}/silver", f"{root}/zh")
+    expected = gold.zone_hourly_metrics(spark.read.parquet(f"{root}/silver"), zones)
+    assert multiset(merge.read_gold(spark, f"{root}/zh").collect()) == multiset(expected.collect())

@@ -10,6 +10,7 @@ affected groups.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from py4j.protocol import Py4JJavaError
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from triplake.operators import gold
 from triplake.operators.silver import clean_trips
-from triplake.session import cut_lineage
+from triplake.session import cut_lineage, path_exists
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -152,32 +153,78 @@ def replace_periods(spark: SparkSession, rows: DataFrame, path: str, time_col: s
          .parquet(f"{path.rstrip('/')}/{PERIOD_COLUMN}={period}"))
 
 
+class RefreshJournal:
+    """Gold keys captured before silver is rewritten, kept until a merge has used them.
+
+    A refresh first saves the gold keys of the rows it is about to replace
+    as a pending entry, then rewrites silver, then merges. The merge uses
+    every pending entry not yet marked done, including entries left by a
+    refresh that died between its silver and gold steps, and then marks
+    them done. Nothing is deleted: done entries are skipped, and
+    recomputing a group that did not change gives the same row.
+    """
+
+    def __init__(self, spark: SparkSession, gold_path: str):
+        self.spark = spark
+        self.root = f"{gold_path.rstrip('/')}__refresh_journal"
+
+    def add(self, keys: DataFrame) -> str:
+        entry = uuid.uuid4().hex
+        keys.write.parquet(f"{self.root}/pending/entry={entry}")
+        return entry
+
+    def open_keys(self) -> tuple[DataFrame, list[str]]:
+        """Keys of every entry not marked done, and those entries' ids."""
+        pending = self.spark.read.parquet(f"{self.root}/pending")
+        if path_exists(self.spark, f"{self.root}/done"):
+            done = self.spark.read.parquet(f"{self.root}/done")
+            pending = pending.join(done, "entry", "left_anti")
+        pending = cut_lineage(pending)
+        entries = [r[0] for r in pending.select("entry").distinct().collect()]
+        return pending.drop("entry"), entries
+
+    def close(self, entries: list[str]) -> None:
+        if entries:
+            (self.spark.createDataFrame([(e,) for e in entries], "entry string")
+             .write.mode("append").parquet(f"{self.root}/done"))
+
+
 def refresh_months(spark: SparkSession, trips: DataFrame, zones: DataFrame, months: Sequence[str],
                    silver_path: str, zone_gold_path: str | None = None,
                    payment_gold_path: str | None = None) -> None:
     """Refresh the listed silver months and merge the changes into gold.
 
     Affected gold groups are those of the listed months' trips before and
-    after the refresh; they are captured before silver is rewritten. Gold
-    tables are partitioned by month (see ``write_gold``) and only the months
-    of affected groups are read and rewritten.
+    after the refresh; the "before" groups are journalled before silver is
+    rewritten (see ``RefreshJournal``), so a refresh that dies part-way is
+    completed by the next one. Gold tables are partitioned by month (see
+    ``write_gold``) and only the months of affected groups are read and
+    rewritten.
     """
     months = list(months)
     before = read_table(spark, silver_path).filter(F.col("source_month").isin(months))
-    zone_before = cut_lineage(zone_hour_keys(before, zones)) if zone_gold_path else None
-    days_before = cut_lineage(payment_days(before)) if payment_gold_path else None
+    zone_journal = RefreshJournal(spark, zone_gold_path) if zone_gold_path else None
+    pay_journal = RefreshJournal(spark, payment_gold_path) if payment_gold_path else None
+    if zone_journal:
+        zone_journal.add(zone_hour_keys(before, zones))
+    if pay_journal:
+        pay_journal.add(payment_days(before))
     write_silver(trips, silver_path, months)
     silver = read_table(spark, silver_path)
     after = silver.filter(F.col("source_month").isin(months))
-    if zone_gold_path:
-        affected = cut_lineage(zone_before.unionByName(zone_hour_keys(after, zones)).distinct())
+    if zone_journal:
+        pending, entries = zone_journal.open_keys()
+        affected = cut_lineage(pending.unionByName(zone_hour_keys(after, zones)).distinct())
         periods = affected_periods(affected, "pickup_hour")
         old = spark.read.parquet(zone_gold_path).filter(F.col(PERIOD_COLUMN).isin(periods))
         merged = merge_zone_hourly(old.drop(PERIOD_COLUMN), silver, zones, affected)
         replace_periods(spark, merged, zone_gold_path, "pickup_hour", periods)
-    if payment_gold_path:
-        days = cut_lineage(days_before.unionByName(payment_days(after)).distinct())
+        zone_journal.close(entries)
+    if pay_journal:
+        pending, entries = pay_journal.open_keys()
+        days = cut_lineage(pending.unionByName(payment_days(after)).distinct())
         periods = affected_periods(days, "service_day")
         old = spark.read.parquet(payment_gold_path).filter(F.col(PERIOD_COLUMN).isin(periods))
         merged = merge_payment_daily(old.drop(PERIOD_COLUMN), silver, days)
         replace_periods(spark, merged, payment_gold_path, "service_day", periods)
+        pay_journal.close(entries)
