@@ -189,7 +189,7 @@ class StreamingSilver:
 
     def run(self, checkpoint: str) -> None:
         """Process everything available on the topic, then stop."""
-        query = (self.topic.read_stream().writeStream
+        query = (self.topic.read_stream(self.start).writeStream
                  .foreachBatch(self._process)
                  .option("checkpointLocation", checkpoint)
                  .trigger(availableNow=True)
