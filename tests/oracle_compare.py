@@ -1,4 +1,4 @@
-"""Helpers that run a query's reference SQL in DuckDB and compare it with Spark."""
+"""Helpers that run a query's expected-result SQL in DuckDB and compare it with Spark."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns what the SQL returns, run in DuckDB."""
+"""Every query with expected-result SQL returns what that SQL returns in DuckDB."""
 
 import pytest
 from conftest import data_dir
@@ -21,12 +21,12 @@ def _check(spark, name, scale):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_matches_reference_sql(spark, name):
+def test_matches_expected_sql(spark, name):
     _check(spark, name, "sf0.01")
 
 
 @pytest.mark.parametrize("name", TRIP_AND_LINE_QUERIES)
-def test_matches_reference_sql_on_odd_rows(spark, name):
+def test_matches_expected_sql_on_odd_rows(spark, name):
     _check(spark, name, "odd")
 
 

@@ -14,7 +14,7 @@ def percent(numerator, denominator) -> Column:
     """Share in percent, rounded half-even to two places on its exact binary value.
 
     ``format_number`` rounds the exact double (98.996 gives 99.00), which is
-    what the pass / fail verdict compares. No rows give 0.0.
+    what the pass or fail decision compares. No rows give 0.0.
     """
     share = F.try_divide(_col(numerator).cast("double"), _col(denominator).cast("double"))
     rounded = F.regexp_replace(F.format_number(share * F.lit(100.0), 2), ",", "").cast("double")
@@ -26,7 +26,7 @@ def percent_text(p) -> Column:
     return F.concat(_col(p).cast("string"), F.lit("%"))
 
 
-def verdict(value, threshold) -> Column:
+def pass_or_fail(value, threshold) -> Column:
     """'pass' when the value reaches the threshold, else 'fail'."""
     return F.when(_col(value) >= F.lit(threshold), F.lit("pass")).otherwise(F.lit("fail"))
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from triplake import schemas
 from triplake.functions import json_kinds as J
 from triplake.functions.records import typed_trip_fields
-from triplake.functions.formatting import (percent, percent_text, utc_iso_seconds, verdict,
+from triplake.functions.formatting import (percent, percent_text, utc_iso_seconds, pass_or_fail,
                                            year_month)
 
 MIN_ROWS = 3_500_000
@@ -159,14 +159,14 @@ def _rule_result(stats: DataFrame, prefix: str, valid: str, rule: Rule) -> DataF
         _guarded(F.col(valid), prefix).alias("valid_rows"),
         F.col("rows"),
         pct.alias("percent"),
-        verdict(pct, rule.threshold).alias("status"),
+        pass_or_fail(pct, rule.threshold).alias("status"),
     )
 
 
 def dq_row_count(lines: DataFrame, prefix: str, month: str) -> DataFrame:
     stats = partition_stats(lines, prefix, month)
     return stats.select(_guarded(F.col("rows"), prefix).alias("rows"),
-                        verdict(F.col("rows"), ROW_COUNT.threshold).alias("status"))
+                        pass_or_fail(F.col("rows"), ROW_COUNT.threshold).alias("status"))
 
 
 def dq_completeness(lines: DataFrame, prefix: str, month: str) -> DataFrame:
@@ -216,13 +216,13 @@ def bronze_quality_report(lines: DataFrame, prefix: str, month: str,
     rows = _guarded(F.col("rows"), prefix)
     entries = [_report_row(ROW_COUNT.name, ROW_COUNT.definition, rows.cast("string"),
                            ROW_COUNT.threshold_text, RULE_CADENCE,
-                           verdict(F.col("rows"), ROW_COUNT.threshold))]
+                           pass_or_fail(F.col("rows"), ROW_COUNT.threshold))]
     for rule, col in zip(PERCENT_RULES, ["complete_rows", "amount_valid_rows",
                                          "zone_valid_rows", "in_month_rows"]):
         pct = percent(F.col(col), F.col("rows"))
         entries.append(_report_row(rule.name, rule.definition, percent_text(pct),
                                    rule.threshold_text, RULE_CADENCE,
-                                   verdict(pct, rule.threshold)))
+                                   pass_or_fail(pct, rule.threshold)))
     entries.append(_report_row(FRESHNESS_NAME, FRESHNESS_DEFINITION,
                                utc_iso_seconds("_last_modified"), FRESHNESS_CADENCE,
                                RULE_CADENCE, F.lit("informational")))
@@ -283,13 +283,13 @@ def dq_report_trip_records(trips: DataFrame, month: str) -> DataFrame:
     )
     entries = [F.struct(F.lit(ROW_COUNT.name).alias("name"),
                         F.col("rows").cast("string").alias("current_value"),
-                        verdict(F.col("rows"), ROW_COUNT.threshold).alias("status"))]
+                        pass_or_fail(F.col("rows"), ROW_COUNT.threshold).alias("status"))]
     for rule, col in zip(PERCENT_RULES, ["complete_rows", "amount_valid_rows",
                                          "zone_valid_rows", "in_month_rows"]):
         pct = percent(F.col(col), F.col("rows"))
         entries.append(F.struct(F.lit(rule.name).alias("name"),
                                 percent_text(pct).alias("current_value"),
-                                verdict(pct, rule.threshold).alias("status")))
+                                pass_or_fail(pct, rule.threshold).alias("status")))
     return stats.select(F.inline(F.array(*entries)))
 
 

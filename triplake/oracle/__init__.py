@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB, one file per query, stating what each query returns.
+"""Expected-result SQL for DuckDB, one file per query, stating what each query returns.
 
 Each ``<name>.sql`` reads the staged input tables as views named after them
 (``trip_records``, ``zone_lookup``, ``queue_messages``, ``bronze_lines``,
