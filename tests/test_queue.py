@@ -50,7 +50,7 @@ def test_batch_ids_continue_across_months(spark):
 def test_row_index_is_dense_file_order(spark):
     from triplake.functions.ranking import with_position
     df = numbered(spark, 50, step=7)
-    got = with_position(df, "source_month", "source_row", "row_index", bucket_width=16)
+    got = with_position(df, "source_month", "source_row", "row_index", bucket_bits=4)
     rows = sorted((r["source_row"], r["row_index"]) for r in got.collect())
     assert [i for _, i in rows] == list(range(50))
 
@@ -327,3 +327,14 @@ def test_landing_survives_a_crash_mid_batch(spark):
     assert _landed(spark, root) == {("yellow/2025-08/batch_00001.jsonl", 1): 1.0,
                                     ("yellow/2025-08/batch_00001.jsonl", 2): 2.0,
                                     ("yellow/2025-08/batch_00002.jsonl", 1): 3.0}
+
+
+def test_positions_within_a_page_skip_other_ranges(spark):
+    from triplake.functions.ranking import with_position
+    df = numbered(spark, 200, step=3)
+    got = with_position(df, "source_month", "source_row", "row_index", bucket_bits=4,
+                        within=(50, 60)).collect()
+    truth = {row: i for i, row in enumerate(range(0, 600, 3))}
+    assert all(truth[r["source_row"]] == r["row_index"] for r in got)
+    assert set(range(50, 60)) <= {r["row_index"] for r in got}
+    assert len(got) < 40

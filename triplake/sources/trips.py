@@ -75,6 +75,7 @@ def with_row_index(trips: DataFrame) -> DataFrame:
 
 def page_rows(trips: DataFrame, month: str, limit: int, offset: int) -> DataFrame:
     """One page of a month in file order: rows with offset <= row_index < offset + limit."""
-    indexed = with_row_index(trips.filter(F.col("source_month") == month))
+    indexed = with_position(trips.filter(F.col("source_month") == month), "source_month",
+                            "source_row", "row_index", within=(offset, offset + limit))
     return (indexed.filter((F.col("row_index") >= offset) & (F.col("row_index") < offset + limit))
             .select("row_index", *schemas.TRIP_COLUMNS))
