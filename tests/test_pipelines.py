@@ -160,3 +160,13 @@ def test_refresh_interrupted_before_gold_is_completed_by_the_next(spark, monkeyp
     merge.refresh_months(spark, without_august, zones, ["2025-08"], f"{root}/silver", f"{root}/zh")
     expected = gold.zone_hourly_metrics(spark.read.parquet(f"{root}/silver"), zones)
     assert multiset(merge.read_gold(spark, f"{root}/zh").collect()) == multiset(expected.collect())
+
+
+def test_landed_report_equals_typed_report(spark):
+    d = data_dir("sf0.01")
+    landed = {r["name"]: (r["current_value"], r["status"])
+              for r in jobs.landed_quality_report(spark, d).collect()}
+    typed = {r["name"]: (r["current_value"], r["status"])
+             for r in jobs.dq_report_trip_records(spark, d).collect()}
+    assert len(landed) == 7
+    assert {k: landed[k] for k in typed} == typed

@@ -489,3 +489,11 @@ def top_revenue_zones_daily(spark: SparkSession, data_dir: str, k: int = 10) ->
 def queue_latency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay between sending and broker arrival per run, dataset and month."""
     return envelopes.latency_profile(_envelopes(spark, data_dir))
+
+
+def landed_quality_report(spark: SparkSession, data_dir: str, month: str = MONTH) -> DataFrame:
+    """Publish a month, land it through the queue, and score the landed bronze files."""
+    root = new_run_dir(spark, "landed_quality_report")
+    result = ingest_plan.ingest(spark, _trips(spark, data_dir), [month], root)
+    lines = ingest_plan.landed_lines(spark, result.bronze_root, "yellow", [month])
+    return quality.bronze_quality_report(lines, f"yellow/{month}/", month)
