@@ -78,40 +78,49 @@ def bronze_copy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone lookup with an integer id and space-trimmed names, repeated ids kept."""
     prepare(spark)
     return _zones(spark, data_dir)
 
 
 def trip_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Duration, revenue, fare per mile and the invalid flag of every raw trip."""
     return silver.trip_measures(_trips(spark, data_dir))
 
 
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver trip table: plausible trips with their measures (minute boundaries)."""
     return silver.clean_trips(_trips(spark, data_dir))
 
 
 def clean_trips_elapsed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver with the elapsed-seconds duration rule instead of minute boundaries."""
     return silver.clean_trips(_trips(spark, data_dir), duration="elapsed")
 
 
 def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One load-summary row: raw, definitely invalid and silver rows."""
     return silver.data_quality_summary(_trips(spark, data_dir))
 
 
 def monthly_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw, definitely invalid, silver and out-of-month rows per source month."""
     return silver.monthly_load_summary(_trips(spark, data_dir))
 
 
 def out_of_month_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw trips whose pickup lies before or after the month of their file."""
     return silver.out_of_month_trips(_trips(spark, data_dir))
 
 
 def zone_hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold trips, passengers, miles, revenue, fees and tips per pickup hour and zone name."""
     return gold.zone_hourly_metrics(silver.clean_trips(_trips(spark, data_dir)),
                                     _zones(spark, data_dir))
 
 
 def payment_type_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold trips, revenue and mean fare per mile per pickup day and payment name."""
     return gold.payment_type_metrics(silver.clean_trips(_trips(spark, data_dir)))
 
 
@@ -123,39 +132,47 @@ def latest_hourly(spark: SparkSession, data_dir: str, days: int = 7) -> DataFram
 
 
 def trips_without_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver trips per pickup id the lookup does not list (dropped from zone gold)."""
     return gold.trips_without_zone(silver.clean_trips(_trips(spark, data_dir)),
                                    _zones(spark, data_dir))
 
 
 def pickup_dropoff_zone_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, miles and revenue per pickup and dropoff zone name pair."""
     return gold.pickup_dropoff_zone_pairs(silver.clean_trips(_trips(spark, data_dir)),
                                           _zones(spark, data_dir))
 
 
 def zone_lookup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookup ids listed more than once and names shared by several ids."""
     prepare(spark)
     return profiling.zone_lookup_audit(_zones(spark, data_dir))
 
 
 def duplicate_trip_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows sent more than once per source month: repeated value groups and surplus rows."""
     return profiling.duplicate_trip_profile(_trips(spark, data_dir))
 
 
 def fare_distance_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentiles of fare, distance and minutes per month."""
     return profiling.fare_distance_quantiles(_trips(spark, data_dir))
 
 
 def source_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of each monthly source file."""
     return trip_source.source_row_counts(_trips(spark, data_dir))
 
 
 def scan_dataset_months(spark: SparkSession, data_dir: str,
                         months: Sequence[str] = ("2025-02", "2025-07")) -> DataFrame:
+    """The rows of two chosen months, labelled with dataset and month."""
     return trip_source.scan_dataset_months(_trips(spark, data_dir), "yellow", months)
 
 
 def page_rows(spark: SparkSession, data_dir: str, month: str = MONTH, limit: int = 5000,
               offset: int = 10000) -> DataFrame:
+    """One page of a month in file order, as the publisher reads it chunk by chunk."""
     return trip_source.page_rows(_trips(spark, data_dir), month, limit, offset)
 
 
@@ -214,26 +231,32 @@ def gold_payment_type_merge(spark: SparkSession, data_dir: str,
 # -- quality of landed bronze -------------------------------------------------------
 
 def dq_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume rule over the 2025-08 bronze partition."""
     return quality.dq_row_count(_lines(spark, data_dir), PARTITION, MONTH)
 
 
 def dq_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completeness rule: rows with all eight key fields present."""
     return quality.dq_completeness(_lines(spark, data_dir), PARTITION, MONTH)
 
 
 def dq_amount_validity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validity rule: distance, fare and total are non-negative JSON numbers."""
     return quality.dq_amount_validity(_lines(spark, data_dir), PARTITION, MONTH)
 
 
 def dq_zone_validity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validity rule: both zone ids are JSON integers from 1 to 265."""
     return quality.dq_zone_validity(_lines(spark, data_dir), PARTITION, MONTH)
 
 
 def dq_month_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consistency rule: the pickup text lies in the product month."""
     return quality.dq_month_consistency(_lines(spark, data_dir), PARTITION, MONTH)
 
 
 def dq_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest modification time among the partition's files."""
     return quality.dq_freshness(_lines(spark, data_dir), PARTITION)
 
 
@@ -246,37 +269,45 @@ def bronze_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_report_all_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bronze partition scored against its own month; unparseable ones flagged."""
     return quality.dq_report_all_partitions(_lines(spark, data_dir))
 
 
 def dq_report_trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five rules over a source month of typed trip rows, before publishing."""
     return quality.dq_report_trip_records(_trips(spark, data_dir), MONTH)
 
 
 def bronze_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and mean distance and total over the partition's uncleaned rows."""
     return quality.bronze_overview(_lines(spark, data_dir), PARTITION)
 
 
 def payment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and mean total per raw payment type over the partition."""
     return quality.payment_profile(_lines(spark, data_dir), PARTITION)
 
 
 def payment_profile_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payment profile, most trips first."""
     return quality.payment_profile_sorted(_lines(spark, data_dir), PARTITION)
 
 
 def scan_bronze_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed trip rows of the partition, with each line's file and position."""
     return quality.scan_bronze_jsonl(_lines(spark, data_dir), PARTITION)
 
 
 # -- queue: producing ------------------------------------------------------------------
 
 def stream_encode_rows(spark: SparkSession, data_dir: str, month: str = MONTH) -> DataFrame:
+    """The JSON object the queue carries for each row of a month."""
     return batching.encode_rows(_trips(spark, data_dir), month)
 
 
 def stream_assign_batches(spark: SparkSession, data_dir: str,
                           months: Sequence[str] = REFRESH_MONTHS) -> DataFrame:
+    """Each row's message: batch id, row offset and position, for two months in order."""
     return batching.assign_batches(_trips(spark, data_dir), months).select(
         "source_month", "source_row", "row_index", "batch_id", "offset", "position")
 
@@ -356,30 +387,36 @@ def compare_multisets(source: DataFrame, landed: DataFrame) -> DataFrame:
 # -- queue: consuming -----------------------------------------------------------------
 
 def stream_decode(spark: SparkSession, data_dir: str, run_id: str = RUN_ID) -> DataFrame:
+    """Every record of every envelope from the run's first offset, with lineage."""
     accepted = _accepted(spark, data_dir, run_id)
     envelopes.require_well_formed(accepted, "stream_decode")
     return envelopes.decode(accepted)
 
 
 def stream_run_filter(spark: SparkSession, data_dir: str, run_id: str = RUN_ID) -> DataFrame:
+    """The run's envelopes from its first offset, one row per delivery."""
     return envelopes.run_filter(_accepted(spark, data_dir, run_id), run_id)
 
 
 def latest_envelope_per_batch(spark: SparkSession, data_dir: str,
                               run_id: str = RUN_ID) -> DataFrame:
+    """The delivery that lands for each batch key of the run: the last one."""
     return envelopes.latest_per_batch(_accepted(spark, data_dir, run_id), run_id)
 
 
 def queue_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message on the topic classified as malformed, duplicate or ok."""
     return envelopes.audit(_envelopes(spark, data_dir))
 
 
 def lost_envelopes(spark: SparkSession, data_dir: str, run_id: str = RUN_ID) -> DataFrame:
+    """Batch keys acknowledged for the run that never arrived as an envelope."""
     return envelopes.lost_envelopes(tables.read_publish_log(spark, data_dir),
                                     _envelopes(spark, data_dir), run_id)
 
 
 def stream_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run: acknowledged against arrived batches and rows, with a status."""
     return envelopes.reconcile(tables.read_publish_log(spark, data_dir),
                                _envelopes(spark, data_dir))
 
@@ -454,15 +491,18 @@ def _streamed_silver(spark: SparkSession, data_dir: str, label: str,
 
 
 def stream_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean trips typed from the run's streamed envelopes, one per landed record."""
     job = _streamed_silver(spark, data_dir, "stream_clean_trips")
     return job.silver().select(*schemas.SILVER_COLUMNS, "batch_id", "record_index")
 
 
 def stream_zone_hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zone-hour metrics maintained from the streamed clean trips."""
     return _streamed_silver(spark, data_dir, "stream_zone_hourly_metrics").gold()
 
 
 def stream_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running quality counts of the run's landed records per dataset and month."""
     return _streamed_silver(spark, data_dir, "stream_quality_counts").quality_counts()
 
 
