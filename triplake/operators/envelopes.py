@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triplake.functions import json_kinds as J
-from triplake.functions.records import typed_trip_fields
 from triplake.operators.dimensions import small_side
 
 BATCH_KEY = ["dataset", "month", "batch_id"]
@@ -186,14 +185,6 @@ def require_reconciled(report: DataFrame, run_id: str) -> None:
     if row is None or row["status"] != "ok":
         raise RuntimeError(f"run {run_id} does not reconcile: {row}")
 
-
-def typed_records(records: DataFrame, keep: list[str]) -> DataFrame:
-    """Type each record's JSON like a bronze line: the twenty trip columns by JSON kind."""
-    obj = J.parse_object("record")
-    return records.select(*keep, *typed_trip_fields(obj))
-
-
-
 def latency_profile(envelopes: DataFrame) -> DataFrame:
     """Queue delay per run, dataset and month: broker arrival minus sending time.
 
