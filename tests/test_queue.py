@@ -338,3 +338,10 @@ def test_positions_within_a_page_skip_other_ranges(spark):
     assert all(truth[r["source_row"]] == r["row_index"] for r in got)
     assert set(range(50, 60)) <= {r["row_index"] for r in got}
     assert len(got) < 40
+
+
+def test_kafka_source_seeks_to_the_start_offset():
+    from triplake.sources.queue import KafkaTopic
+    topic = KafkaTopic(None, "broker:9092", "trip_bronze_ingest", partition=0)
+    assert topic._starting(None) == "earliest"
+    assert json.loads(topic._starting(1006)) == {"trip_bronze_ingest": {"0": 1006}}

@@ -43,7 +43,7 @@ from triplake.operators import envelopes as E
 from triplake.operators import gold, quality
 from triplake.operators.silver import clean_trips
 from triplake.session import cut_lineage, path_exists
-from triplake.sources.queue import TopicFolder
+from triplake.sources.queue import KafkaTopic, TopicFolder
 
 PARTITIONS = ["dataset", "month", "batch"]
 
@@ -79,8 +79,8 @@ def sum_contributions(parts: DataFrame, keep_date: bool = False) -> DataFrame:
 class StreamingSilver:
     """Maintains silver, zone-hour gold and quality counts from one run's envelopes."""
 
-    def __init__(self, spark: SparkSession, topic: TopicFolder, root: str, zones: DataFrame,
-                 run_id: str | None, start: int | None):
+    def __init__(self, spark: SparkSession, topic: TopicFolder | KafkaTopic, root: str,
+                 zones: DataFrame, run_id: str | None, start: int | None):
         self.spark = spark
         self.topic = topic
         self.root = root.rstrip("/")
