@@ -345,3 +345,21 @@ def test_kafka_source_seeks_to_the_start_offset():
     topic = KafkaTopic(None, "broker:9092", "trip_bronze_ingest", partition=0)
     assert topic._starting(None) == "earliest"
     assert json.loads(topic._starting(1006)) == {"trip_bronze_ingest": {"0": 1006}}
+
+
+def test_landing_check_fails_on_missing_or_short_batches(spark):
+    processed = spark.createDataFrame(
+        [(10, "yellow", "2025-08", 1, 3, 0), (11, "yellow", "2025-08", 2, 2, 0)],
+        "msg_offset long, dataset string, month string, batch_id long, n_records int, epoch long")
+    ts_ = dt.datetime(2025, 9, 1, tzinfo=dt.timezone.utc)
+    acks = spark.createDataFrame([(10, "R", "yellow", "2025-08", 1, 3, ts_),
+                                  (11, "R", "yellow", "2025-08", 2, 2, ts_)],
+                                 schemas.PUBLISH_LOG_SCHEMA)
+    stream_ingest._require_landed(processed, acks)
+    short = acks.unionByName(spark.createDataFrame(
+        [(12, "R", "yellow", "2025-08", 3, 1, ts_)], schemas.PUBLISH_LOG_SCHEMA))
+    with pytest.raises(RuntimeError):
+        stream_ingest._require_landed(processed, short)
+    with pytest.raises(RuntimeError):
+        stream_ingest._require_landed(processed.filter("batch_id = 1").unionByName(
+            spark.createDataFrame([(11, "yellow", "2025-08", 2, 1, 0)], processed.schema)), acks)
