@@ -35,3 +35,28 @@ def test_quality_rules_scan_once_without_python(spark):
     assert p.count("FileScan") == 1
     assert "PythonUDF" not in p and "ArrowEvalPython" not in p
     assert "StringStartsWith(file_path,yellow/2025-08/)" in p
+
+
+def test_page_ranks_only_after_pruning_ranges(spark):
+    p = plan(jobs.page_rows(spark, data_dir("sf0.01")))
+    window = p.index("Window [row_number()")
+    exchange = p.index("Exchange hashpartitioning(source_month", window)
+    join = p.index("BroadcastHashJoin", exchange)
+    assert window < exchange < join
+    assert "Window [sum(_n" in p[join:]
+
+
+def test_topic_read_prunes_older_blocks(spark):
+    import os
+    import tempfile
+    from triplake.session import shared_dir
+    from triplake.sources import tables
+    from triplake.sources.queue import TopicFolder
+    root = os.path.join(shared_dir(spark).replace("file:", ""), "tests")
+    os.makedirs(root, exist_ok=True)
+    topic = TopicFolder(spark, tempfile.mkdtemp(dir=root) + "/topic").mirror(
+        tables.read_queue_messages(spark, data_dir("sf0.01")))
+    p = plan(topic.read(2500))
+    assert "PartitionFilters: [isnotnull(offset_block" in p and "(offset_block" in p
+    assert topic.read(2500).count() == 0
+    assert topic.read(1006).count() == topic.read().filter("msg_offset >= 1006").count()
