@@ -167,3 +167,9 @@ def test_all_partitions_flags_unparseable(spark):
     rows = {r["month"]: r for r in quality.dq_report_all_partitions(good.unionByName(bad)).collect()}
     assert rows["2025-06"]["error"] is True and rows["2025-06"]["rows"] is None
     assert rows["2025-08"]["error"] is False and rows["2025-08"]["failed_rules"] == 1
+
+
+def test_repeated_key_keeps_the_last_value(spark):
+    # Made-up line that writes the pickup zone twice; JSON readers keep the last value.
+    text = record().replace('"PULocationID": 10', '"PULocationID": 999, "PULocationID": 10')
+    assert rule_counts(spark, [text])["zone_valid_rows"] == 1

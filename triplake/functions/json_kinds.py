@@ -40,8 +40,13 @@ def is_blank(text) -> Column:
 
 
 def parse_object(text) -> Column:
-    """``map<string, variant>`` of a JSON object; null when the text is not one."""
-    return F.from_json(_col(text), OBJECT_SCHEMA)
+    """``map<string, variant>`` of a JSON object; null when the text is not one.
+
+    A key written twice keeps its last value, as JSON readers do; the map
+    is rebuilt under the session's last-wins key policy (see
+    ``triplake.session.prepare``).
+    """
+    return F.map_from_entries(F.map_entries(F.from_json(_col(text), OBJECT_SCHEMA)))
 
 
 def field(obj, name: str) -> Column:

@@ -48,9 +48,11 @@ def prepare(spark: SparkSession) -> SparkSession:
 
     Trip timestamps are zone-less wall-clock values and report instants are
     written in UTC; truncation and formatting go through the session zone,
-    so the session is pinned to UTC.
+    so the session is pinned to UTC. A JSON object that repeats a key keeps
+    the last value, so maps are built with the last-wins key policy.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
     return spark
 
 
