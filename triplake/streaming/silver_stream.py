@@ -151,11 +151,27 @@ class StreamingSilver:
         if not path_exists(self.spark, f"{path}/_SUCCESS"):
             delta = zone_hour_contributions(fresh, self.zones, 1)
             if path_exists(self.spark, self.silver_path):
-                old = self.spark.read.parquet(self.silver_path).join(keys, E.BATCH_KEY, "left_semi")
+                old = self._rows_of(keys)
                 delta = delta.unionByName(zone_hour_contributions(old, self.zones, -1))
             sum_contributions(delta).write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    def _rows_of(self, keys: DataFrame) -> DataFrame:
+        """Streamed silver rows of the given batch keys, reading only their folders.
+
+        The keys of one micro-batch (one per message in it) go to the driver,
+        and the partition filter they form prunes every other folder.
+        """
+        rows = keys.distinct().collect()
+        silver = self.spark.read.parquet(self.silver_path)
+        if not rows:
+            return silver.filter(F.lit(False))
+        pruned = silver.filter(
+            F.col("dataset").isin(sorted({r["dataset"] for r in rows}))
+            & F.col("month").isin(sorted({r["month"] for r in rows}))
+            & F.col("batch").isin(sorted({int(r["batch_id"]) for r in rows})))
+        return pruned.join(keys, E.BATCH_KEY, "left_semi")
+
     def _merge_state(self, delta: DataFrame, epoch_id: int) -> None:
         """Add an epoch's signed partial aggregates to the gold state.
 
