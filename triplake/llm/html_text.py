@@ -56,6 +56,7 @@ LABELLED = (
     (1, 1.0, 0, 0.0, 1, 1.0, -1, 0), (1, 1.0, 1, 1.0, 1, 1.0, -1, 0), (2, 1.0, 1, 1.0, 8, 0.0, -1, 0),
     (1, 1.0, 0, 0.0, 2, 1.0, 0, 0), (2, 1.0, 1, 1.0, 1, 1.0, 0, 0), (3, 1.0, 2, 1.0, 9, 0.0, 0, 0),
     (6, 0.9, 4, 1.0, 5, 1.0, 0, 0), (9, 1.0, 45, 0.0, 8, 1.0, 0, 0), (12, 0.8, 3, 1.0, 30, 0.1, 0, 0),
+    (1, 1.0, 1, 1.0, 30, 0.0, 0, 0), (2, 1.0, 0, 0.0, 60, 0.0, 0, 0), (4, 1.0, 3, 1.0, 45, 0.0, 0, 0),
     # adverts, notices, sidebars, forms, comments and footers
     (8, 0.0, 1, 1.0, 10, 0.0, -1, 0), (35, 0.0, 1, 1.0, 12, 0.0, -1, 0), (20, 0.1, 60, 0.0, 0, 0.0, -1, 0),
     (60, 0.0, 25, 0.0, 40, 0.0, -1, 0), (3, 0.0, 5, 0.0, 1, 0.0, -1, 0), (110, 0.0, 80, 0.0, 4, 0.5, -1, 0),
