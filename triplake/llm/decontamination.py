@@ -22,26 +22,21 @@ SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
 
 
-def _words(text: str) -> Column:
-    """Lower-case words of letters and digits; punctuation and white space only separate."""
-    plain = F.regexp_replace(F.lower(F.col(text).cast("string")), r"[^\p{L}\p{N}]+", " ")
-    return F.split(F.trim(plain), " ")
-
+def _shingles(text: str, size: int) -> Column:
+    """Hashes of all runs of ``size`` words, in order; none if there are fewer words.
 
-def _shingles(words: str, size: int) -> Column:
-    """Hashes of all runs of ``size`` words, in order; none if there are fewer words."""
-    w = F.col(words)
-    return F.when(F.size(w) >= size, F.transform(
-        F.sequence(F.lit(0), F.size(w) - size),
-        lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(size)]))).otherwise(
-            F.array().cast("array<bigint>"))
+    Words are lower-case runs of letters and digits. They are bound to a
+    variable, so that they are split once and not again for every run.
+    """
+    plain = F.regexp_replace(F.lower(F.col(text).cast("string")), r"[^\p{L}\p{N}]+", " ")
 
+    def runs(words: Column) -> Column:
+        return F.when(F.size(words) >= size, F.transform(
+            F.sequence(F.lit(0), F.size(words) - size),
+            lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(size)]))).otherwise(
+                F.array().cast("array<bigint>"))
 
-def _with_shingles(df: DataFrame, text: str, size: int) -> DataFrame:
-    """``text`` replaced by the column ``shingles``."""
-    rest = [F.col(c) for c in df.columns if c != text]
-    return df.select(*rest, _words(text).alias("_words")).select(
-        *rest, _shingles("_words", size).alias("shingles"))
+    return F.transform(F.array(F.split(F.trim(plain), " ")), runs)[0]
 
 
 def sketches(items: DataFrame, min_containment: float) -> DataFrame:
@@ -70,11 +65,11 @@ def leaks(docs: DataFrame, items: DataFrame, min_containment: float = MIN_CONTAI
     Items are few beside documents; their sketches are broadcast after a
     count of their rows, and joined by a shuffle when there are too many.
     """
-    items = saved(_with_shingles(
-        items.select(F.col(item_key).alias("item"), F.col(text).alias("_text")), "_text", shingle))
+    items = saved(items.select(F.col(item_key).alias("item"), _shingles(text, shingle).alias("shingles")))
     docs = docs.select(F.col(doc_key).alias("doc"), F.col(text).alias("_text"))
 
-    seen = _with_shingles(docs, "_text", shingle).select("doc", F.explode("shingles").alias("hash"))
+    # An inner explode would compute all shingles twice, first to test for any.
+    seen = docs.select("doc", F.explode_outer(_shingles("_text", shingle)).alias("hash"))
     candidates = saved(seen.join(small_side(sketches(items, min_containment)), "hash")
                        .select("doc", "item").distinct())
 
@@ -82,14 +77,13 @@ def leaks(docs: DataFrame, items: DataFrame, min_containment: float = MIN_CONTAI
              .join(small_side(items), F.col("_item").eqNullSafe(F.col("item")))
              .select(F.col("doc").alias("_doc"), "item", F.array_distinct("shingles").alias("wanted")))
     suspects = small_side(candidates.select(F.col("doc").alias("_doc")).distinct())
-    texts = _with_shingles(docs.join(suspects, F.col("doc").eqNullSafe(F.col("_doc")), "left_semi"),
-                           "_text", shingle)
+    texts = (docs.join(suspects, F.col("doc").eqNullSafe(F.col("_doc")), "left_semi")
+             .select("doc", _shingles("_text", shingle).alias("shingles")))
     share = F.size(F.array_intersect("wanted", "shingles")) / F.size("wanted")
     return (texts.join(pairs, F.col("doc").eqNullSafe(F.col("_doc")))
-            .select("doc", "item", share.alias("containment"))
-            .filter(F.col("containment") >= min_containment)
             .groupBy(F.col("doc").alias(doc_key), F.col("item").alias(item_key))
-            .agg(F.max("containment").alias("containment")))
+            .agg(F.max(share).alias("containment"))
+            .filter(F.col("containment") >= min_containment))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
