@@ -231,35 +231,67 @@ def _trip_envelope(batch, records):
                        "offset": 0, "row_count": len(records), "records": records})
 
 
-def test_streamed_gold_follows_replacements(spark):
-    from oracle_compare import multiset
-    from triplake.operators import gold
+def _streamed(spark, topic, root, checkpoint="ck"):
     from triplake.streaming.silver_stream import StreamingSilver
     zones = spark.createDataFrame([(10, "B", "Z", "S"), (11, "B", "Y", "S")],
                                   "location_id int, borough string, zone string, service_zone string")
-    k1 = [_trip_record(10.0, "2025-08-01T10:05:00"), _trip_record(12.5, "2025-08-01T10:30:00", rate=2)]
-    k2 = [_trip_record(7.0, "2025-08-02T11:00:00", pu=11, tip=None)]
-    topic, root = _topic(spark, [_message(1, _trip_envelope(1, k1)), _message(2, _trip_envelope(2, k2))])
     job = StreamingSilver(spark, topic, f"{root}/out", zones, "R", None)
-    job.run(f"{root}/ck")
-    # Later micro-batches: key 1 again unchanged, key 2 re-sent with other content, a new key 3.
-    k2b = [_trip_record(9.0, "2025-08-03T12:00:00", pu=10)]
-    k3 = [_trip_record(3.0, "2025-08-01T10:45:00")]
-    topic.mirror(spark.createDataFrame([_message(3, _trip_envelope(1, k1)),
-                                        _message(4, _trip_envelope(2, k2b))],
-                                       schemas.QUEUE_MESSAGE_SCHEMA))
-    job.run(f"{root}/ck")
-    topic.mirror(spark.createDataFrame([_message(5, _trip_envelope(3, k3))],
-                                       schemas.QUEUE_MESSAGE_SCHEMA))
-    job.run(f"{root}/ck")
+    job.run(f"{root}/{checkpoint}")
+    return job, zones
+
+
+def _send(spark, topic, *rows):
+    """Add each message as a file of its own, in the given order."""
+    for row in rows:
+        topic.mirror(spark.createDataFrame([row], schemas.QUEUE_MESSAGE_SCHEMA))
+
+
+K1 = [_trip_record(10.0, "2025-08-01T10:05:00"), _trip_record(12.5, "2025-08-01T10:30:00", rate=2)]
+K2 = [_trip_record(7.0, "2025-08-02T11:00:00", pu=11, tip=None)]
+UNCLEAN = [_trip_record(-1.0, "2025-08-02T11:00:00")]
+#: Rounds of deliveries (offset, batch, records), and the records that hold for each batch in the end.
+FAULTS = {
+    "sent again, changed, new": ([[(1, 1, K1), (2, 2, K2)], [(3, 1, K1), (4, 2, K1[:1])], [(5, 3, K2)]],
+                                 {1: K1, 2: K1[:1], 3: K2}),
+    "older one arrives later": ([[(5, 1, K1)], [(4, 1, K2)]], {1: K1}),
+    "empty one replaces": ([[(1, 1, K1), (2, 2, K2)], [(3, 1, [])]], {1: [], 2: K2}),
+    "no clean trips, then again": ([[(1, 1, K1), (2, 2, K2)], [(3, 1, UNCLEAN)], [(4, 1, UNCLEAN)]], {1: UNCLEAN, 2: K2}),
+}
+
+
+@pytest.mark.parametrize("case", FAULTS)
+def test_streamed_tables_follow_offsets(spark, case):
+    from oracle_compare import multiset
+    from triplake.operators import gold
+    rounds, held = FAULTS[case]
+    topic, root = _topic(spark, [])
+    for sent in rounds:
+        _send(spark, topic, *[_message(o, _trip_envelope(b, r)) for o, b, r in sent])
+        job, zones = _streamed(spark, topic, root)
+    clean = {b: [r["fare_amount"] for r in records if r["fare_amount"] >= 0] for b, records in held.items()}
     silver = job.silver()
-    assert silver.count() == 4
-    expected = multiset(gold.zone_hourly_metrics(silver, zones).collect())
-    assert multiset(job.gold().collect()) == expected
-    hours = {r["pickup_zone"] for r in job.gold().collect()}
-    assert hours == {"Z"}
-    job.rebuild()
-    assert multiset(job.gold().collect()) == expected
+    got = sorted((r["batch_id"], r["fare_amount"]) for r in silver.collect())
+    assert got == sorted((b, f) for b, fares in clean.items() for f in fares)
+    assert multiset(job.gold().collect()) == multiset(gold.zone_hourly_metrics(silver, zones).collect())
+    counts = job.quality_counts().first()
+    assert (counts["rows"], counts["amount_valid_rows"]) == (sum(map(len, held.values())), len(got))
+    # Another stream over the same tables reads everything again and changes nothing.
+    again, _ = _streamed(spark, topic, root, "other")
+    assert multiset(again.silver().collect()) == multiset(silver.collect())
+    assert again.quality_counts().first() == counts
+
+
+@pytest.mark.parametrize("case", FAULTS)
+def test_landed_files_follow_offsets(spark, case):
+    rounds, held = FAULTS[case]
+    topic, root = _topic(spark, [])
+    topic.read_stream = lambda start: TopicFolder.read_stream(topic, start, max_files_per_trigger=1)
+    landing = BronzeLanding(spark, topic, f"{root}/bronze", f"{root}/ck", "R", None)
+    for sent in rounds:
+        _send(spark, topic, *[_message(o, _trip_envelope(b, r)) for o, b, r in sent])
+        landing.run()
+    assert _landed(spark, root) == {(f"yellow/2025-08/batch_{b:05d}.jsonl", n): r["fare_amount"]
+                                    for b, records in held.items() for n, r in enumerate(records, 1)}
 
 
 class _FailOnce:
@@ -274,39 +306,52 @@ class _FailOnce:
             raise RuntimeError("injected failure")
 
 
-@pytest.mark.parametrize("crash_after_merge", [False, True])
-def test_streamed_silver_survives_a_crash_mid_batch(spark, crash_after_merge):
-    from oracle_compare import multiset
-    from triplake.operators import gold
+@pytest.mark.parametrize("table", ["silver", "zone_hours", "deliveries"])
+def test_streamed_silver_survives_a_crash_mid_batch(spark, monkeypatch, table):
     from triplake.streaming.silver_stream import StreamingSilver
-    zones = spark.createDataFrame([(10, "B", "Z", "S")],
-                                  "location_id int, borough string, zone string, service_zone string")
-    k1 = [_trip_record(10.0, "2025-08-01T10:05:00"), _trip_record(12.5, "2025-08-01T10:30:00")]
-    k2 = [_trip_record(7.0, "2025-08-01T10:50:00")]
-    topic, root = _topic(spark, [_message(1, _trip_envelope(1, k1))])
-    job = StreamingSilver(spark, topic, f"{root}/out", zones, "R", None)
-    job.run(f"{root}/ck")
-    topic.mirror(spark.createDataFrame([_message(2, _trip_envelope(2, k2)),
-                                        _message(3, _trip_envelope(1, k1))],
-                                       schemas.QUEUE_MESSAGE_SCHEMA))
-    fail = _FailOnce()
-    merge_state = job._merge_state
-
-    def crashing_merge(delta, epoch_id):
-        if not crash_after_merge:
-            fail()
-        merge_state(delta, epoch_id)
-        if crash_after_merge:
+    topic, root = _topic(spark, [_message(1, _trip_envelope(1, K1))])
+    _streamed(spark, topic, root)
+    _send(spark, topic, _message(2, _trip_envelope(2, K2)), _message(3, _trip_envelope(1, K1)))
+    fail, write = _FailOnce(), StreamingSilver._write
+
+    def crashing(self, rows, name, stream, epoch_id):
+        write(self, rows, name, stream, epoch_id)
+        if name == table:
             fail()
 
-    job._merge_state = crashing_merge
+    monkeypatch.setattr(StreamingSilver, "_write", crashing)
     with pytest.raises(Exception):
-        job.run(f"{root}/ck")
-    job.run(f"{root}/ck")
-    silver = job.silver()
-    assert silver.count() == 3
-    assert multiset(job.gold().collect()) == multiset(gold.zone_hourly_metrics(silver, zones).collect())
-    assert job.gold().first()["trips"] == 3
+        _streamed(spark, topic, root)
+    job, _ = _streamed(spark, topic, root)
+    assert job.silver().count() == 3
+    assert sum(r["trips"] for r in job.gold().collect()) == 3
+
+
+def test_a_drain_resumes_after_the_last_landed_message(spark, monkeypatch):
+    from triplake.streaming import drain as drain_module
+    msgs = spark.createDataFrame([_message(10 + i, _envelope("R", i + 1, [float(i)])) for i in range(7)]
+                                 + [_message(30, "no envelope")], schemas.QUEUE_MESSAGE_SCHEMA)
+    root = tempfile.mkdtemp(dir=_scratch(spark))
+    monkeypatch.setattr(drain_module, "SLICE", 3)
+    landed, land = [], drain_module.land
+
+    def crashing(message, bronze_root):
+        offset = message.first()["msg_offset"]
+        if offset == 14 and 14 not in landed:
+            landed.append(offset)
+            raise RuntimeError("injected failure")
+        landed.append(offset)
+        land(message, bronze_root)
+
+    monkeypatch.setattr(drain_module, "land", crashing)
+    drain = BoundedDrain(spark, msgs, f"{root}/state", f"{root}/bronze", "R", 10)
+    with pytest.raises(RuntimeError):
+        drain.drain(None, 1)
+    assert drain.committed() == 13
+    assert BoundedDrain(spark, msgs, f"{root}/state", f"{root}/bronze", "R", 10).drain(3, 2) == 3
+    assert landed == [10, 11, 12, 13, 14, 14, 15, 16] and len(_landed(spark, root)) == 7
+    with pytest.raises(ValueError, match="not valid envelopes"):
+        drain.drain(None, 3)
 
 
 def test_landing_survives_a_crash_mid_batch(spark):

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 OBJECT_SCHEMA = "map<string,variant>"
 
-# Java regular expression for text that is empty or white space only.
-BLANK_PATTERN = r"^\s*$"
+# Java regular expression for text that is empty or white space only, of any script.
+BLANK_PATTERN = r"(?U)^[\s\x1c-\x1f]*$"
 
 # ISO-8601 date-time text with a yyyy-MM-dd date, optional time of day with
 # up to six fraction digits, and an optional UTC offset or Z.
@@ -44,9 +44,19 @@ def parse_object(text) -> Column:
 
     A key written twice keeps its last value, as JSON readers do; the map
     is rebuilt under the session's last-wins key policy (see
-    ``triplake.session.prepare``).
+    ``triplake.session.prepare``). Spark's parser stops after the first value
+    of a text; wrapped as the only element of a list with a field behind it,
+    a text with anything after its object is no longer valid.
     """
-    return F.map_from_entries(F.map_entries(F.from_json(_col(text), OBJECT_SCHEMA)))
+    whole = F.from_json(F.concat(F.lit('{"v":['), _col(text), F.lit('],"end":1}')),
+                        f"struct<v:array<{OBJECT_SCHEMA}>,end:int>", {"allowSingleQuotes": "false"})
+
+    def checked(parsed: Column) -> Column:
+        return F.when((parsed["end"] == 1) & (F.size(parsed["v"]) == 1),
+                      F.map_from_entries(F.map_entries(F.get(parsed["v"], F.lit(0)))))
+
+    # Bound to a variable, so that the text is parsed once for all its uses.
+    return F.get(F.transform(F.array(whole), checked), F.lit(0))
 
 
 def field(obj, name: str) -> Column:

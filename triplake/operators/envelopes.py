@@ -90,13 +90,13 @@ def latest_per_batch(envelopes: DataFrame, run_id: str | None) -> DataFrame:
     )
 
 
-def latest_values(envelopes: DataFrame, run_id: str | None) -> DataFrame:
-    """The message value chosen for each batch key: the greatest offset wins."""
-    kept = envelopes.filter(of_run(envelopes, run_id))
-    return kept.groupBy(*BATCH_KEY).agg(
-        F.max("msg_offset").alias("msg_offset"),
-        F.max_by("value", "msg_offset").alias("value"),
-    )
+def newest_deliveries(envelopes: DataFrame) -> DataFrame:
+    """The envelopes that hold the greatest offset of their batch key.
+
+    They are chosen by key and offset alone, so the payloads stay where they are.
+    """
+    newest = envelopes.groupBy(*BATCH_KEY).agg(F.max("msg_offset").alias("msg_offset"))
+    return envelopes.join(small_side(newest), [*BATCH_KEY, "msg_offset"], "left_semi")
 
 
 def records_of(envelopes: DataFrame, keep: list[str]) -> DataFrame:
@@ -150,7 +150,8 @@ def reconcile(publish_log: DataFrame, envelopes: DataFrame) -> DataFrame:
     """Per run of the publish log: published against arrived batches and rows.
 
     Retried sends and repeated deliveries count once per batch key. The
-    status is 'mismatch' on any missing batch or row difference.
+    status is 'mismatch' on any missing batch or row difference. A message
+    that carries a run id counts as arrived even if other fields are missing.
     """
     runs = publish_log.filter(F.col("run_id").isNotNull())
     acked = acknowledged(runs)
@@ -158,11 +159,11 @@ def reconcile(publish_log: DataFrame, envelopes: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("published_batches"),
         F.sum("row_count").alias("published_rows"))
     starts = runs.groupBy("run_id").agg(F.min("ack_offset").alias("_start"))
-    arrived_msgs = (envelopes.filter(F.col("well_formed") & F.col("run_id").isNotNull())
+    arrived_msgs = (envelopes.filter(F.col("run_id").isNotNull())
                     .join(small_side(starts), "run_id", "inner")
                     .filter(F.col("msg_offset") >= F.col("_start")))
     arrived = arrived_msgs.groupBy("run_id", *BATCH_KEY).agg(
-        F.max_by("n_records", "msg_offset").alias("records"))
+        F.greatest(F.max_by("n_records", "msg_offset"), F.lit(0)).alias("records"))
     landed = arrived.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("landed_batches"), F.sum("records").alias("landed_rows"))
     missing = (acked.join(arrived, ["run_id", *BATCH_KEY], "left_anti")

@@ -10,6 +10,7 @@ affected groups.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Sequence
 
@@ -36,7 +37,8 @@ def write_silver(trips: DataFrame, path: str, months: Sequence[str] | None = Non
     src = trips if months is None else trips.filter(F.col("source_month").isin(list(months)))
     silver = clean_trips(src, keep=["source_month"])
     if months is None:
-        silver.write.mode("overwrite").partitionBy("source_month").parquet(path)
+        (silver.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("source_month").parquet(path))
         return
     written = Observation("silver_months")
     (silver.observe(written, F.collect_set("source_month").alias("months"))
@@ -87,7 +89,8 @@ def write_gold(df: DataFrame, path: str, time_col: str) -> None:
     one task as one file.
     """
     (df.withColumn(PERIOD_COLUMN, _period(time_col)).repartition(PERIOD_COLUMN)
-     .write.mode("overwrite").partitionBy(PERIOD_COLUMN).parquet(path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(PERIOD_COLUMN).parquet(path))
 
 
 def read_gold(spark: SparkSession, path: str) -> DataFrame:
@@ -101,6 +104,20 @@ def affected_periods(keys: DataFrame, time_col: str) -> list[str]:
     return [r[0] for r in keys.select(_period(time_col)).distinct().collect()]
 
 
+def in_periods(silver: DataFrame, periods: Sequence[str]) -> DataFrame:
+    """Silver trips picked up in the given months.
+
+    The months become ranges of ``pickup_ts``, which Parquet statistics test
+    before any row group is read.
+    """
+    picked = F.lit(False)
+    for year, month in sorted((int(p[:4]), int(p[5:7])) for p in periods if p):
+        low, high = dt.datetime(year, month, 1), dt.datetime(year + month // 12, month % 12 + 1, 1)
+        at = F.col("pickup_ts")
+        picked = picked | ((at >= F.lit(low).cast("timestamp_ntz")) & (at < F.lit(high).cast("timestamp_ntz")))
+    return silver.filter(picked)
+
+
 def _null_safe_on(keys: list[str], left: DataFrame, right: DataFrame):
     """Join condition equating the key columns, a null equal to a null."""
     cond = None
@@ -217,7 +234,7 @@ def refresh_months(spark: SparkSession, trips: DataFrame, zones: DataFrame, mont
         affected = cut_lineage(pending.unionByName(zone_hour_keys(after, zones)).distinct())
         periods = affected_periods(affected, "pickup_hour")
         old = spark.read.parquet(zone_gold_path).filter(F.col(PERIOD_COLUMN).isin(periods))
-        merged = merge_zone_hourly(old.drop(PERIOD_COLUMN), silver, zones, affected)
+        merged = merge_zone_hourly(old.drop(PERIOD_COLUMN), in_periods(silver, periods), zones, affected)
         replace_periods(spark, merged, zone_gold_path, "pickup_hour", periods)
         zone_journal.close(entries)
     if pay_journal:
@@ -225,6 +242,6 @@ def refresh_months(spark: SparkSession, trips: DataFrame, zones: DataFrame, mont
         days = cut_lineage(pending.unionByName(payment_days(after)).distinct())
         periods = affected_periods(days, "service_day")
         old = spark.read.parquet(payment_gold_path).filter(F.col(PERIOD_COLUMN).isin(periods))
-        merged = merge_payment_daily(old.drop(PERIOD_COLUMN), silver, days)
+        merged = merge_payment_daily(old.drop(PERIOD_COLUMN), in_periods(silver, periods), days)
         replace_periods(spark, merged, payment_gold_path, "service_day", periods)
         pay_journal.close(entries)

@@ -138,25 +138,29 @@ def _rule_aggregates(month: Column) -> list[Column]:
     ]
 
 
-def _guarded(col: Column, what: str) -> Column:
-    """``col``, or a failure when the partition has no files or a line is not JSON."""
-    return (F.when(F.col("_lines") == 0, F.raise_error(F.lit(f"no bronze files found for {what}")))
-            .when(F.col("_bad") > 0,
-                  F.raise_error(F.concat(F.lit(f"{what}: "), F.col("_bad").cast("string"),
-                                         F.lit(" line(s) are not JSON objects"))))
-            .otherwise(col))
+def _checked(stats: DataFrame, what: str) -> DataFrame:
+    """``stats``, or a failure when the partition has no files or a line is not JSON.
+
+    The test is a filter, which holds whatever columns are read afterwards.
+    """
+    return stats.filter(
+        F.when(F.col("_lines") == 0, F.raise_error(F.lit(f"no bronze files found for {what}")).cast("boolean"))
+        .when(F.col("_bad") > 0,
+              F.raise_error(F.concat(F.lit(f"{what}: "), F.col("_bad").cast("string"),
+                                     F.lit(" line(s) are not JSON objects"))).cast("boolean"))
+        .otherwise(F.lit(True)))
 
 
 def partition_stats(lines: DataFrame, prefix: str, month: str) -> DataFrame:
     """One row of rule counts for a bronze partition, from a single scan."""
     parsed = parse_lines(in_partition(lines, prefix))
-    return parsed.agg(*_rule_aggregates(F.lit(month)))
+    return _checked(parsed.agg(*_rule_aggregates(F.lit(month))), prefix)
 
 
-def _rule_result(stats: DataFrame, prefix: str, valid: str, rule: Rule) -> DataFrame:
+def _rule_result(stats: DataFrame, valid: str, rule: Rule) -> DataFrame:
     pct = percent(F.col(valid), F.col("rows"))
     return stats.select(
-        _guarded(F.col(valid), prefix).alias("valid_rows"),
+        F.col(valid).alias("valid_rows"),
         F.col("rows"),
         pct.alias("percent"),
         pass_or_fail(pct, rule.threshold).alias("status"),
@@ -165,27 +169,26 @@ def _rule_result(stats: DataFrame, prefix: str, valid: str, rule: Rule) -> DataF
 
 def dq_row_count(lines: DataFrame, prefix: str, month: str) -> DataFrame:
     stats = partition_stats(lines, prefix, month)
-    return stats.select(_guarded(F.col("rows"), prefix).alias("rows"),
-                        pass_or_fail(F.col("rows"), ROW_COUNT.threshold).alias("status"))
+    return stats.select("rows", pass_or_fail(F.col("rows"), ROW_COUNT.threshold).alias("status"))
 
 
 def dq_completeness(lines: DataFrame, prefix: str, month: str) -> DataFrame:
-    return _rule_result(partition_stats(lines, prefix, month), prefix, "complete_rows",
+    return _rule_result(partition_stats(lines, prefix, month), "complete_rows",
                         COMPLETENESS)
 
 
 def dq_amount_validity(lines: DataFrame, prefix: str, month: str) -> DataFrame:
-    return _rule_result(partition_stats(lines, prefix, month), prefix, "amount_valid_rows",
+    return _rule_result(partition_stats(lines, prefix, month), "amount_valid_rows",
                         AMOUNT_VALIDITY)
 
 
 def dq_zone_validity(lines: DataFrame, prefix: str, month: str) -> DataFrame:
-    return _rule_result(partition_stats(lines, prefix, month), prefix, "zone_valid_rows",
+    return _rule_result(partition_stats(lines, prefix, month), "zone_valid_rows",
                         ZONE_VALIDITY)
 
 
 def dq_month_consistency(lines: DataFrame, prefix: str, month: str) -> DataFrame:
-    return _rule_result(partition_stats(lines, prefix, month), prefix, "in_month_rows",
+    return _rule_result(partition_stats(lines, prefix, month), "in_month_rows",
                         MONTH_CONSISTENCY)
 
 
@@ -194,8 +197,8 @@ def dq_freshness(lines: DataFrame, prefix: str) -> DataFrame:
     stats = in_partition(lines, prefix).agg(
         F.count(F.lit(1)).alias("_lines"), F.lit(0).alias("_bad"),
         F.max("modified_at").alias("_last_modified"))
-    return stats.select(_guarded(utc_iso_seconds("_last_modified"), prefix).alias("last_update"),
-                        F.lit("informational").alias("status"))
+    return _checked(stats, prefix).select(utc_iso_seconds("_last_modified").alias("last_update"),
+                                          F.lit("informational").alias("status"))
 
 
 def _report_row(name, definition, value, threshold, cadence, status) -> Column:
@@ -213,8 +216,7 @@ def bronze_quality_report(lines: DataFrame, prefix: str, month: str,
     """
     stats = partition_stats(lines, prefix, month)
     generated = now if now is not None else F.current_timestamp()
-    rows = _guarded(F.col("rows"), prefix)
-    entries = [_report_row(ROW_COUNT.name, ROW_COUNT.definition, rows.cast("string"),
+    entries = [_report_row(ROW_COUNT.name, ROW_COUNT.definition, F.col("rows").cast("string"),
                            ROW_COUNT.threshold_text, RULE_CADENCE,
                            pass_or_fail(F.col("rows"), ROW_COUNT.threshold))]
     for rule, col in zip(PERCENT_RULES, ["complete_rows", "amount_valid_rows",
@@ -296,14 +298,19 @@ def dq_report_trip_records(trips: DataFrame, month: str) -> DataFrame:
 # -- published profiles and typed reads of bronze lines --------------------------
 
 def _checked_rows(lines: DataFrame, prefix: str) -> DataFrame:
-    """Non-blank parsed rows of a partition; the job fails on a non-JSON line."""
-    parsed = parse_lines(in_partition(lines, prefix)).filter(F.col("is_row"))
-    return parsed.withColumn(
-        "obj", F.when(F.col("obj").isNull(),
-                      F.raise_error(F.concat(F.lit(f"{prefix}: line "), F.col("file_path"),
-                                             F.lit(":"), F.col("line_no").cast("string"),
-                                             F.lit(" is not a JSON object"))))
-        .otherwise(F.col("obj")))
+    """Non-blank parsed rows of a partition.
+
+    A partition without files is an error at once, a line that is not JSON when
+    the rows are read, whatever columns are used.
+    """
+    lines = in_partition(lines, prefix)
+    if lines.isEmpty():
+        raise ValueError(f"no bronze files found for {prefix}")
+    wrong = F.raise_error(F.concat(F.lit(f"{prefix}: line "), F.col("file_path"), F.lit(":"),
+                                   F.col("line_no").cast("string"), F.lit(" is not a JSON object")))
+    return parse_lines(lines).filter(
+        F.when(~F.col("is_row"), F.lit(False)).when(F.col("obj").isNull(), wrong.cast("boolean"))
+        .otherwise(F.lit(True)))
 
 
 def _mean_number(obj: Column, name: str) -> Column:
@@ -321,8 +328,7 @@ def bronze_overview(lines: DataFrame, prefix: str) -> DataFrame:
         _mean_number(F.col("obj"), "trip_distance").alias("avg_trip_distance"),
         _mean_number(F.col("obj"), "total_amount").alias("avg_total_amount"),
     )
-    return agg.select(_guarded(F.col("trips"), prefix).alias("trips"),
-                      "avg_trip_distance", "avg_total_amount")
+    return _checked(agg, prefix).select("trips", "avg_trip_distance", "avg_total_amount")
 
 
 def payment_profile(lines: DataFrame, prefix: str) -> DataFrame:

@@ -33,6 +33,8 @@ def build_session(master: str = "local[*]", app_name: str = "triplake",
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.checkpoint.compress", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
@@ -87,18 +89,17 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 
 
 def cut_lineage(df):
-    """Materialise ``df`` as Parquet in the shared working folder and read it back.
+    """Compute ``df`` once and keep it in the shared checkpoint folder.
 
     Used before a job overwrites a table it has just read, and where a plan
     would otherwise be recomputed (or, with non-deterministic columns such
-    as the time of sending, recomputed differently). The data is written
-    once, in one job, to a folder unique to this call; a lost executor or a
-    restarted driver finds it again, unlike a cached or local checkpoint.
+    as the time of sending, recomputed differently). A lost executor finds
+    the data again, unlike a cached or local checkpoint. Spark deletes it once
+    nothing refers to it, if the session cleans its checkpoints as one from
+    ``build_session`` does.
     """
-    spark = df.sparkSession
-    path = new_run_dir(spark, "lineage")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

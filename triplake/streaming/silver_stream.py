@@ -1,81 +1,54 @@
 """Streamed silver, gold and quality counts from the ingest topic.
 
-One Structured Streaming query reads the topic folder, keeps the envelopes
-of one run and, per micro-batch:
-
-1. picks one envelope per batch key (greatest offset) and types its records
-   the way a bronze line is typed;
-2. writes the clean trips of those keys to the streamed silver table,
-   partitioned by dataset, month and batch with dynamic overwrite, so a
-   repeated delivery or a replayed micro-batch replaces rows instead of
-   adding them;
-3. writes the per-key quality counts the same way;
-4. updates the zone-hour gold state incrementally: the partial aggregates
-   of the batch's new rows are added and those of the rows they replace
-   (read back by partition pruning on the batch key) are subtracted, and
-   only the pickup dates the batch touches are rewritten.
-
-A micro-batch therefore costs work in proportion to its own size and the
-gold groups it touches, never a rescan of the streamed silver table. The
-state keeps non-null counts beside each sum, so a group whose values are
-all null reads as null, and groups left without trips are hidden by the
-published view rather than deleted from their date partition. ``rebuild``
-recomputes the state from silver in one pass when wanted (with the stream
-stopped and caught up).
-
-Replays are exactly-once: silver and quality counts are per-key
-overwrites, each epoch's delta is saved before silver changes and reused by
-a replay, and every rewritten gold date records the epoch that last updated
-it, so a replayed epoch never adds its delta twice.
-
-The checkpoint makes a restart resume after the last committed micro-batch.
+One Structured Streaming query reads the topic, keeps the envelopes of one run
+and appends three tables per micro-batch: the clean trips, their partial
+zone-hour sums, and one row per delivery with its quality counts. Every row
+names the delivery it came from.
+
+Readers see the delivery with the greatest offset of each batch key and none of
+the others, so a repeated, late or empty delivery needs no correction of rows
+written before. A micro-batch costs work in proportion to its own size.
+
+Each micro-batch owns a folder, named for its stream and number. A replay after
+a crash overwrites that folder, and its deliveries, written last, make its rows
+visible. Streams with other checkpoints write beside it, never into it.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.functions import json_kinds as J
-from triplake.functions.formatting import padded_batch
 from triplake.functions.records import typed_trip_fields
 from triplake.operators import envelopes as E
 from triplake.operators import gold, quality
+from triplake.operators.dimensions import small_side
 from triplake.operators.silver import clean_trips
-from triplake.session import cut_lineage, path_exists
 from triplake.sources.queue import KafkaTopic, TopicFolder
 
-PARTITIONS = ["dataset", "month", "batch"]
-
-
-STATE_SUMS = ["trips", "passengers", "total_miles", "gross_revenue", "revenue_rows",
-              "congestion_fees", "tips", "tip_rows", "jfk_trips"]
-
-
-def zone_hour_contributions(rows: DataFrame, zones: DataFrame, sign: int) -> DataFrame:
-    """Signed partial zone-hour aggregates of silver rows, with non-null counts."""
-    joined = gold.with_pickup_zone(rows, zones)
-    s = F.lit(sign)
-    return joined.groupBy(gold.pickup_hour().alias("pickup_hour"), "pickup_borough",
-                          "pickup_zone").agg(
-        (s * F.count(F.lit(1))).alias("trips"),
-        (s * F.sum("passenger_count")).alias("passengers"),
-        (s * F.sum("trip_distance")).alias("total_miles"),
-        (s * F.coalesce(F.sum("gross_revenue"), F.lit(0.0))).alias("gross_revenue"),
-        (s * F.count("gross_revenue")).alias("revenue_rows"),
-        (s * F.sum("cbd_congestion_fee")).alias("congestion_fees"),
-        (s * F.coalesce(F.sum("tip_amount"), F.lit(0.0))).alias("tips"),
-        (s * F.count("tip_amount")).alias("tip_rows"),
-        (s * F.count_if(F.col("RatecodeID") == 2)).alias("jfk_trips"),
+#: What names a delivery: its key and offset, and the micro-batch that read it.
+DELIVERY = [*E.BATCH_KEY, "msg_offset"]
+WRITTEN_BY = ["stream", "epoch"]
+COUNTS = ["rows", "complete_rows", "amount_valid_rows", "zone_valid_rows", "in_month_rows"]
+
+
+def zone_hour_parts(rows: DataFrame, zones: DataFrame) -> DataFrame:
+    """Partial zone-hour sums of each delivery's trips, with counts of non-null values."""
+    return gold.with_pickup_zone(rows, zones).groupBy(
+        *DELIVERY, gold.pickup_hour().alias("pickup_hour"), "pickup_borough", "pickup_zone").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("passenger_count").alias("passengers"),
+        F.sum("trip_distance").alias("total_miles"),
+        F.sum("gross_revenue").alias("gross_revenue"),
+        F.sum("cbd_congestion_fee").alias("congestion_fees"),
+        F.sum("tip_amount").alias("tips"),
+        F.count_if(F.col("RatecodeID") == 2).alias("jfk_trips"),
     )
 
 
-def sum_contributions(parts: DataFrame, keep_date: bool = False) -> DataFrame:
-    """Add partial aggregates per zone-hour group (grouping treats nulls as equal)."""
-    keys = gold.ZONE_HOURLY_KEYS + (["pickup_date"] if keep_date else [])
-    return parts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in STATE_SUMS])
-
-
 class StreamingSilver:
     """Maintains silver, zone-hour gold and quality counts from one run's envelopes."""
 
@@ -88,146 +61,73 @@ class StreamingSilver:
         self.run_id = run_id
         self.start = start
 
-    @property
-    def silver_path(self) -> str:
-        return f"{self.root}/silver"
+    def _write(self, rows: DataFrame, table: str, stream: str, epoch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.root}/{table}/stream={stream}/epoch={epoch_id}")
 
-    @property
-    def quality_path(self) -> str:
-        return f"{self.root}/quality"
-
-    @property
-    def gold_path(self) -> str:
-        return f"{self.root}/gold_zone_hourly_state"
-
-    def _write_keyed(self, df: DataFrame, path: str) -> None:
-        (df.withColumn("batch", padded_batch("batch_id"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*PARTITIONS).parquet(path))
-
-    def _process(self, batch: DataFrame, epoch_id: int) -> None:
+    def _process(self, batch: DataFrame, stream: str, epoch_id: int) -> None:
         env = E.with_envelope_fields(E.from_offset(batch, self.start))
-        # The chosen envelopes follow from the batch's files alone, so a lost
-        # cached block is recomputed to the same rows.
-        latest = E.latest_values(env.filter(E.of_run(env, self.run_id)), None).persist()
-        records = (E.records_of(latest, E.BATCH_KEY)
-                   .withColumn("obj", J.parse_object("record"))
-                   .persist())
+        newest = E.newest_deliveries(env.filter(E.of_run(env, self.run_id)))
+        # The rows follow from the batch's messages alone, so a lost cached block is recomputed alike.
+        records = (newest.select(*DELIVERY, F.posexplode_outer(J.record_texts("value"))
+                                 .alias("record_index", "record"))
+                   .withColumn("obj", J.parse_object("record")).persist())
         try:
-            self._write_outputs(latest, records, epoch_id)
+            obj = F.col("obj")
+            counts = records.groupBy(*DELIVERY).agg(
+                F.count("record_index").alias("rows"),
+                F.count_if(quality.complete_record(obj)).alias("complete_rows"),
+                F.count_if(quality.valid_amounts(obj)).alias("amount_valid_rows"),
+                F.count_if(quality.valid_zones(obj)).alias("zone_valid_rows"),
+                F.count_if(quality.pickup_in_month(obj, F.col("month"))).alias("in_month_rows"))
+            typed = records.filter("record_index IS NOT NULL").select(
+                *DELIVERY, F.col("record_index").cast("int").alias("record_index"), *typed_trip_fields(obj))
+            trips = clean_trips(typed, keep=[*DELIVERY, "record_index"])
+            self._write(trips, "silver", stream, epoch_id)
+            self._write(zone_hour_parts(trips, self.zones), "zone_hours", stream, epoch_id)
+            self._write(counts, "deliveries", stream, epoch_id)
         finally:
             records.unpersist()
-            latest.unpersist()
-
-    def _write_outputs(self, latest: DataFrame, records: DataFrame, epoch_id: int) -> None:
-        """Quality counts, silver rows and the gold merge for one micro-batch."""
-        counts = records.groupBy(*E.BATCH_KEY).agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(quality.complete_record(F.col("obj"))).alias("complete_rows"),
-            F.count_if(quality.valid_amounts(F.col("obj"))).alias("amount_valid_rows"),
-            F.count_if(quality.valid_zones(F.col("obj"))).alias("zone_valid_rows"),
-            F.count_if(quality.pickup_in_month(F.col("obj"), F.col("month")))
-            .alias("in_month_rows"))
-        self._write_keyed(counts, self.quality_path)
-
-        typed = records.select(*E.BATCH_KEY, F.col("record_index").cast("int").alias("record_index"),
-                               *typed_trip_fields(F.col("obj")))
-        fresh = clean_trips(typed, keep=[*E.BATCH_KEY, "record_index"])
-
-        keys = latest.select(*E.BATCH_KEY)
-        delta = self._epoch_delta(fresh, keys, epoch_id)
-        self._write_keyed(fresh, self.silver_path)
-        self._merge_state(delta, epoch_id)
-
-    def _epoch_delta(self, fresh: DataFrame, keys: DataFrame, epoch_id: int) -> DataFrame:
-        """The signed gold contributions of one micro-batch, kept per epoch.
-
-        Computed against silver as it stood before this epoch touched it and
-        saved before silver changes; a replay of the epoch after a crash
-        reuses the saved delta instead of comparing with rows it already
-        wrote.
-        """
-        path = f"{self.root}/deltas/epoch={epoch_id}"
-        if not path_exists(self.spark, f"{path}/_SUCCESS"):
-            delta = zone_hour_contributions(fresh, self.zones, 1)
-            if path_exists(self.spark, self.silver_path):
-                old = self._rows_of(keys)
-                delta = delta.unionByName(zone_hour_contributions(old, self.zones, -1))
-            sum_contributions(delta).write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
-
-    def _rows_of(self, keys: DataFrame) -> DataFrame:
-        """Streamed silver rows of the given batch keys, reading only their folders.
-
-        The keys of one micro-batch (one per message in it) go to the driver,
-        and the partition filter they form prunes every other folder.
-        """
-        rows = keys.distinct().collect()
-        silver = self.spark.read.parquet(self.silver_path)
-        if not rows:
-            return silver.filter(F.lit(False))
-        pruned = silver.filter(
-            F.col("dataset").isin(sorted({r["dataset"] for r in rows}))
-            & F.col("month").isin(sorted({r["month"] for r in rows}))
-            & F.col("batch").isin(sorted({int(r["batch_id"]) for r in rows})))
-        return pruned.join(keys, E.BATCH_KEY, "left_semi")
-
-    def _merge_state(self, delta: DataFrame, epoch_id: int) -> None:
-        """Add an epoch's signed partial aggregates to the gold state.
-
-        Only the dates the delta touches are rewritten, each stamped with the
-        epoch; a date already stamped with this epoch (a replay after a crash
-        part-way through the write) keeps its rows as they are.
-        """
-        delta = delta.withColumn("pickup_date", F.to_date("pickup_hour"))
-        if path_exists(self.spark, self.gold_path):
-            days = delta.select("pickup_date").distinct()
-            state = self.spark.read.parquet(self.gold_path).join(days, "pickup_date", "left_semi")
-            done = (state.groupBy("pickup_date").agg(F.max("applied_epoch").alias("_last"))
-                    .filter(F.col("_last") >= epoch_id).select("pickup_date"))
-            pending = delta.join(done, "pickup_date", "left_anti")
-            merged = sum_contributions(state.drop("applied_epoch").unionByName(pending),
-                                       keep_date=True)
-        else:
-            merged = delta
-        (cut_lineage(merged.withColumn("applied_epoch", F.lit(epoch_id).cast("long")))
-         .repartition("pickup_date")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("pickup_date").parquet(self.gold_path))
-
-    def rebuild(self) -> None:
-        """Recompute the gold state from the streamed silver table in one pass."""
-        state = sum_contributions(zone_hour_contributions(self.silver(), self.zones, 1))
-        (cut_lineage(state.withColumn("pickup_date", F.to_date("pickup_hour"))
-                     .withColumn("applied_epoch", F.lit(-1).cast("long")))
-         .repartition("pickup_date")
-         .write.mode("overwrite").partitionBy("pickup_date").parquet(self.gold_path))
 
     def run(self, checkpoint: str) -> None:
         """Process everything available on the topic, then stop."""
+        def process(batch: DataFrame, epoch_id: int) -> None:
+            # A checkpoint keeps the id of its stream over restarts.
+            identity = self.spark.read.text(f"{checkpoint}/metadata").first()[0]
+            self._process(batch, json.loads(identity)["id"], epoch_id)
+
         query = (self.topic.read_stream(self.start).writeStream
-                 .foreachBatch(self._process)
+                 .foreachBatch(process)
                  .option("checkpointLocation", checkpoint)
                  .trigger(availableNow=True)
                  .start())
         query.awaitTermination()
 
+    def deliveries(self) -> DataFrame:
+        """The delivery that holds for each batch key, with its quality counts."""
+        rows = self.spark.read.parquet(f"{self.root}/deliveries")
+        order = F.struct("msg_offset", *WRITTEN_BY)
+        return (rows.groupBy(*E.BATCH_KEY)
+                .agg(F.max_by(F.struct("msg_offset", *WRITTEN_BY, *COUNTS), order).alias("_last"))
+                .select(*E.BATCH_KEY, "_last.*"))
+
+    def _held(self, table: str) -> DataFrame:
+        held = small_side(self.deliveries().select(*DELIVERY, *WRITTEN_BY))
+        return self.spark.read.parquet(f"{self.root}/{table}").join(held, [*DELIVERY, *WRITTEN_BY], "left_semi")
+
     def silver(self) -> DataFrame:
-        return self.spark.read.parquet(self.silver_path)
+        """The clean trips of the deliveries that hold."""
+        return self._held("silver").drop(*WRITTEN_BY)
 
     def gold(self) -> DataFrame:
-        """The zone-hour metrics of the streamed trips, read from the gold state."""
-        state = self.spark.read.parquet(self.gold_path).filter(F.col("trips") > 0)
-        return state.select(
+        """The zone-hour metrics of those trips, from their partial sums."""
+        sums = ["trips", "passengers", "total_miles", "gross_revenue", "congestion_fees", "tips", "jfk_trips"]
+        total = self._held("zone_hours").groupBy(*gold.ZONE_HOURLY_KEYS).agg(*[F.sum(c).alias(c) for c in sums])
+        return total.select(
             *gold.ZONE_HOURLY_KEYS, "trips", "passengers", "total_miles",
             (F.col("total_miles") / F.col("trips")).alias("avg_miles"),
-            F.when(F.col("revenue_rows") > 0, F.col("gross_revenue")).alias("gross_revenue"),
-            "congestion_fees",
-            F.when(F.col("tip_rows") > 0, F.col("tips")).alias("tips"),
-            "jfk_trips")
+            "gross_revenue", "congestion_fees", "tips", "jfk_trips")
 
     def quality_counts(self) -> DataFrame:
         """Running quality counts per dataset and month."""
-        return self.spark.read.parquet(self.quality_path).groupBy("dataset", "month").agg(
-            *[F.sum(c).cast("long").alias(c) for c in
-              ("rows", "complete_rows", "amount_valid_rows", "zone_valid_rows", "in_month_rows")])
+        return self.deliveries().groupBy("dataset", "month").agg(
+            *[F.sum(c).cast("long").alias(c) for c in COUNTS])
