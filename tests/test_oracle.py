@@ -9,9 +9,7 @@ from triplake.oracle import oracle_queries
 
 QUERIES = sorted(oracle_queries())
 # The odd tables are checked for every query but the slow end-to-end pipelines.
-PIPELINES = {"batch_refine", "landing_source_diff", "silver_month_upsert", "gold_zone_hourly_merge",
-             "gold_payment_type_merge", "stream_clean_trips", "stream_zone_hourly_metrics",
-             "stream_quality_counts"}
+PIPELINES = {"landing_source_diff", "stream_quality_counts"}
 TRIP_AND_LINE_QUERIES = [q for q in QUERIES if q not in PIPELINES]
 
 

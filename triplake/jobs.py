@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from triplake import schemas
 from triplake.functions import json_kinds as J
 from triplake.functions.records import typed_trip_fields
-from triplake.operators import batching, envelopes, gold, merge, profiling, quality, silver
+from triplake.operators import (batching, datasets, envelopes, gold, landed, merge, profiling, quality,
+                                silver)
 from triplake.plans import batch_refine as refine_plan
 from triplake.plans import stream_ingest as ingest_plan
 from triplake.session import new_run_dir, prepare
@@ -506,6 +507,71 @@ def stream_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _streamed_silver(spark, data_dir, "stream_quality_counts").quality_counts()
 
 
+# -- all datasets, and refining what was landed -------------------------------------
+
+def _saved(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _unified(spark: SparkSession, data_dir: str) -> DataFrame:
+    prepare(spark)
+    return datasets.unify({d: tables.read_dataset(spark, data_dir, d) for d in datasets.DATASETS})
+
+
+def ingest_other_datasets(spark: SparkSession, data_dir: str,
+                          months: Sequence[str] = REFRESH_MONTHS) -> DataFrame:
+    """Publish and land two months of the green, fhv and fhvhv trips, each as its own run."""
+    prepare(spark)
+    root = new_run_dir(spark, "ingest_other_datasets")
+    landed_rows = None
+    for dataset in datasets.DATASETS[1:]:
+        result = ingest_plan.ingest(spark, tables.read_dataset(spark, data_dir, dataset), months, root, dataset)
+        lines = ingest_plan.landed_lines(spark, result.bronze_root, dataset, months)
+        landed_rows = lines if landed_rows is None else landed_rows.union(lines)
+    return landed_rows.select("file_path", "line_no", "line")
+
+
+def unify_trip_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips of all four datasets in one saved table with common columns."""
+    return _saved(_unified(spark, data_dir), new_run_dir(spark, "unify_trip_datasets"))
+
+
+def dataset_zone_daily_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What share of a day's trips from a zone each dataset has."""
+    return datasets.zone_daily_share(_unified(spark, data_dir), tables.read_zone_lookup(spark, data_dir))
+
+
+def refine_landed_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver, gold and a quarantine of unreadable lines from all landed files; the silver rows."""
+    root = new_run_dir(spark, "refine_landed_bronze")
+    lines = _lines(spark, data_dir)
+    rows = _saved(landed.silver_of_lines(lines), f"{root}/silver")
+    landed.unreadable_lines(lines).write.mode("overwrite").parquet(f"{root}/quarantine")
+    gold.zone_hourly_metrics(rows, _zones(spark, data_dir)).write.mode("overwrite").parquet(
+        f"{root}/zone_hourly_metrics")
+    gold.payment_type_metrics(rows).write.mode("overwrite").parquet(f"{root}/payment_type_metrics")
+    return rows
+
+
+def contract_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, null, wrongly typed and undeclared fields of every landed partition."""
+    return landed.schema_report(_lines(spark, data_dir))
+
+
+def trip_speed_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips of implausible speed per month and vendor; the trips themselves are saved beside."""
+    trips = datasets.with_speed(_trips(spark, data_dir))
+    datasets.speed_outliers(trips).write.parquet(new_run_dir(spark, "trip_speed_outliers"))
+    return datasets.speed_profile(trips)
+
+
+def zone_demand_forecast(spark: SparkSession, data_dir: str, start: str = "2025-01-01",
+                         split: str = "2025-08-25") -> DataFrame:
+    """Expected and actual trips of each pickup zone for every hour of the week from ``split``."""
+    return datasets.demand_forecast(zone_hourly_metrics(spark, data_dir), start, split)
+
+
 # -- further gold views ------------------------------------------------------------
 
 def dropoff_zone_hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

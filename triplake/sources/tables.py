@@ -22,6 +22,13 @@ def read_trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.TRIP_RECORD_SCHEMA).parquet(table_path(data_dir, "trip_records"))
 
 
+def read_dataset(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
+    """Raw trip rows of any dataset with the columns of its own files."""
+    if dataset == "yellow":
+        return read_trip_records(spark, data_dir)
+    return spark.read.parquet(table_path(data_dir, f"{dataset}_trip_records"))
+
+
 def read_zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw zone lookup, all text."""
     return spark.read.schema(schemas.ZONE_CSV_SCHEMA).parquet(table_path(data_dir, "zone_lookup"))

@@ -36,10 +36,12 @@ def scan_monthly_files(spark: SparkSession, root: str, dataset: str,
     """Read ``<dataset>_tripdata_<month>.parquet`` for the listed months.
 
     Rows are labelled with ``dataset`` and ``month`` taken from the file name.
+    Yellow trips are read under one schema across months, other datasets with
+    the columns of their own files.
     """
-    paths = monthly_file_paths(root, dataset, months)
+    reader = spark.read.schema(schemas.TRIP_SCHEMA) if dataset == "yellow" else spark.read
     return (
-        spark.read.schema(schemas.TRIP_SCHEMA).parquet(*paths)
+        reader.parquet(*monthly_file_paths(root, dataset, months))
         .withColumn("dataset", F.regexp_extract(F.col("_metadata.file_path"), FILE_NAME_PATTERN, 1))
         .withColumn("month", F.regexp_extract(F.col("_metadata.file_path"), FILE_NAME_PATTERN, 2))
     )
