@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.llm.common import read, saved
@@ -141,11 +141,15 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
     cuts = vectors.agg(F.percentile_approx(
         "at", F.array(*[F.lit(i / blocks) for i in range(1, blocks)]), 100 * blocks)).first()[0] \
         if blocks > 1 else []
-    block: Column = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: F.col("at") > cut)) if cuts else F.lit(0)
+
+    @F.pandas_udf("int")
+    def block_of(at: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(cuts, at).astype(np.int32))
+
     left = (queries.mapInPandas(first_bounds, "id long, vector array<long>, floor double")
             .withColumn("group", F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int"))
             .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
-    right = (vectors.select("id", "vector", block.cast("int").alias("block"))
+    right = (vectors.select("id", "vector", block_of("at").alias("block"))
              .withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))))
 
     def compare(q: pd.DataFrame, v: pd.DataFrame) -> pd.DataFrame:
