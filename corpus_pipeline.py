@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from triplake.llm import decontamination, packing, quality, secrets, simhash
 from triplake.llm.common import read, saved
 from triplake.operators.dimensions import small_side
-from triplake.session import new_run_dir
+from triplake.session import discard, new_run_dir
 
 
 def _without(docs: DataFrame, keys: DataFrame) -> DataFrame:
@@ -69,11 +69,15 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stages over the documents of a staging folder.
 
     A stage's result is written to the shared checkpoint folder and read
-    again, so a lost executor never repeats earlier stages.
+    again, so a lost executor never repeats earlier stages. It is deleted once
+    the next stage has written its own.
     """
-    docs = read(spark, data_dir, "documents")
+    docs, before = read(spark, data_dir, "documents"), None
     for name, stage in STAGES:
         path = new_run_dir(spark, name.replace(" ", "-"))
         stage(spark, docs, data_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        if before:
+            discard(spark, before)
+        before = path
     return docs
