@@ -60,3 +60,47 @@ def test_topic_read_prunes_older_blocks(spark):
     assert "PartitionFilters: [isnotnull(offset_block" in p and "(offset_block" in p
     assert topic.read(2500).count() == 0
     assert topic.read(1006).count() == topic.read().filter("msg_offset >= 1006").count()
+
+
+def test_landed_months_are_read_alone(spark, tmp_path):
+    from triplake.sources.bronze import read_batch_files, write_batch_files
+    lines = spark.createDataFrame([("yellow", m, 1, 1, "{}") for m in ("2025-07", "2025-08")],
+                                  "dataset string, month string, batch_id long, line_no int, line string")
+    write_batch_files(lines, f"{tmp_path}/bronze")
+    files = read_batch_files(spark, f"{tmp_path}/bronze", "yellow", ["2025-08"]).inputFiles()
+    assert files and all("month=2025-08" in f for f in files)
+
+
+def test_gold_merges_read_the_affected_months_of_silver(spark, tmp_path):
+    from triplake.operators import merge
+    jobs.clean_trips(spark, data_dir("sf0.001")).write.parquet(f"{tmp_path}/silver")
+    silver = spark.read.parquet(f"{tmp_path}/silver")
+    assert "GreaterThanOrEqual(pickup_ts,2025-08-01" in plan(merge.in_periods(silver, ["2025-08"]))
+    kept = merge.in_periods(silver, ["2025-08", "2026-12"])
+    months = {r[0].strftime("%Y-%m") for r in kept.select("pickup_ts").collect()}
+    assert months == {"2025-08"}
+
+
+def test_intermediates_are_deleted(spark, tmp_path):
+    """A checkpoint goes once nothing refers to it any more."""
+    import gc
+    import os
+    import time
+    from triplake.session import cut_lineage, shared_dir
+
+    def held():
+        return {os.path.join(d, n) for d, names, _ in os.walk(shared_dir(spark).removeprefix("file:"))
+                for n in names if n.startswith("rdd-")}
+
+    before = held()
+    df = cut_lineage(spark.range(1000))
+    assert df.count() == 1000 and held() - before
+    made = held() - before
+    del df
+    for _ in range(50):
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(0.2)
+        if not made & held():
+            return
+    raise AssertionError("the checkpoint is still there")

@@ -200,7 +200,10 @@ def test_audit_classes(spark):
                    6: ("R", 7, "malformed")}
 
 
-def test_ingest_empty_month_and_rechunk(spark):
+@pytest.mark.parametrize("mode", ["static", "dynamic"])
+def test_ingest_empty_month_and_rechunk(spark, request, mode):
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.sources.partitionOverwriteMode"))
     root = tempfile.mkdtemp(dir=_scratch(spark))
     trips = numbered(spark, 1200)
     empty = stream_ingest.ingest(spark, trips, ["2025-01"], root)
