@@ -31,7 +31,7 @@ LENGTH = 200
 SEED_LENGTH = 32
 #: Starts a run may hold in the rounds after the first.
 RUN_WIDTHS = (32, 8, 1)
-#: Lists of runs up to this size are sent to the texts; larger ones are joined by a shuffle.
+#: Lists of runs to split up to this size are sent to the texts; larger ones are joined by a shuffle.
 BROADCAST_BYTES = 64 << 20
 
 _RUNS = "name long, span long, doc long, at int, low int, high int"
@@ -130,11 +130,11 @@ def _sorted_by_ranks(runs: DataFrame, first: bool, final: bool) -> DataFrame:
         judge, _RUNS + ", repeated boolean")
 
 
-def _beside_texts(docs: DataFrame, runs: DataFrame, how: str) -> DataFrame:
-    """``docs`` with the runs of each text as packed integers in ``runs``."""
+def _with_open_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
+    """The texts that still have runs to split, and these in ``runs``."""
     lists = saved(runs.groupBy("doc").agg(F.collect_set(F.struct("at", "low", "high")).alias("runs")))
     size = lists.agg(F.sum(16 + 12 * F.size("runs"))).first()[0] or 0
-    return docs.join(F.broadcast(lists) if size <= BROADCAST_BYTES else lists, "doc", how)
+    return docs.join(F.broadcast(lists) if size <= BROADCAST_BYTES else lists, "doc")
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -172,14 +172,15 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, key: str = "doc_id", t
     judged = saved(_sorted_by_ranks(docs.select("doc", "text").mapInPandas(start, _RUNS), True, False))
     repeated = judged.filter("repeated")
     for width in RUN_WIDTHS:
-        texts = _beside_texts(docs.select("doc", "text"), judged.filter("NOT repeated"), "inner")
+        texts = _with_open_runs(docs.select("doc", "text"), judged.filter("NOT repeated"))
         judged = saved(_sorted_by_ranks(texts.mapInPandas(splitter(width), _RUNS), False, width == 1))
         repeated = repeated.union(judged.filter("repeated"))
     # What is left over are strings at the edges of tasks, a few for each task.
     edges = (judged.groupBy("name", "span").agg(F.collect_set(F.struct("doc", "at", "low", "high")).alias("all"))
              .filter(F.size(F.array_distinct(F.transform("all", lambda r: F.struct(r["doc"], r["low"])))) > 1)
              .select("name", "span", F.inline("all")))
-    repeated = repeated.select("doc", "at", "low", "high").union(edges.select("doc", "at", "low", "high"))
+    starts = (repeated.select("doc", "low", "high").union(edges.select("doc", "low", "high"))
+              .groupBy("doc").agg(F.collect_set(F.struct("low", "high")).alias("runs")))
 
     def cut(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
@@ -189,7 +190,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, key: str = "doc_id", t
                                 "kept": [kept for _, kept in found]})
 
     kind = docs.schema[key].dataType.simpleString()
-    return _beside_texts(docs, repeated, "left").select(key, "text", "runs").mapInPandas(
+    return docs.join(starts, "doc", "left").select(key, "text", "runs").mapInPandas(
         cut, f"`{key}` {kind}, n_bytes long, removed array<struct<start: long, end: long>>, kept binary")
 
 
