@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from triplake.llm import packing
@@ -16,7 +17,11 @@ ODD = [None, "", " ", "a  b\tc\n\nd", "it's <|endoftext|> here<|startoftext|>",
 
 
 def test_words_encode_like_whole_texts():
-    assert [x.tolist() + [1] for x in packing.encode([t or "" for t in ODD], WORDS)] == [ids_of(t) for t in ODD]
+    rng = np.random.default_rng(8)
+    letters = list("aB é.,;:!?%$&*#|<>'sT\n\t 3½x\x01ßİΣς漢-_(ﬁ") + ["e\u0301", "\u0338", "\u3000", "'re"]
+    texts = ODD + ["".join(rng.choice(letters, rng.integers(0, 50))) for _ in range(3000)]
+    assert [x.tolist() + [1] for x in packing.encode(pa.array(texts), WORDS)] == [ids_of(t) for t in texts]
+    assert packing.encode(pa.array([], pa.string()), WORDS) == []
 
 
 def read_back(rows):

@@ -10,14 +10,16 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from triplake.llm.common import read, saved
 
@@ -29,45 +31,98 @@ SATURATION, LENGTH_SHARE = 1.2, 0.75
 # A seed asks with this many of its terms, those that weigh most.
 QUERY_TERMS = 32
 # Encoded words a task remembers before it starts afresh.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 
+# Stands between words that are encoded in one go.
 _MARK = "\x01"
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(definition: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Tokenizer.from_str(definition), {}
-
-
-def encode(texts: list[str], definition: str) -> list[np.ndarray]:
-    """Token ids of each text, special tokens not added.
-
-    For tokenizers that drop white space, so that what stands between two
-    spaces is encoded on its own. Words are encoded once and remembered.
-    """
-    tokenizer, known = _tokenizer(definition)
-    if len(known) > CACHED_WORDS:
-        known.clear()
-    split = [t.split(" ") for t in texts]
-    new = list({w for words in split for w in words if w not in known})
-    odd = [w for w in new if _MARK in w]
-    plain = [w for w in new if _MARK not in w]
-    mark = tokenizer.encode(_MARK, add_special_tokens=False).ids
-    if len(mark) != 1:
-        odd, plain = new, []
-    for start in range(0, len(plain), 1000):
-        part = plain[start:start + 1000]
-        line = f" {_MARK} ".join([*part, ""])
-        ids = np.array(tokenizer.encode_batch_fast([line], add_special_tokens=False)[0].ids, "<u4")
-        ends = np.flatnonzero(ids == mark[0]).tolist()
+class _Words:
+    """A tokenizer and the ids of the words it has met, as bytes of 32-bit ids."""
+
+    def __init__(self, definition: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.tokenizer = Tokenizer.from_str(definition)
+        # Lower-case ASCII letters need no normalising and no finding of word bounds.
+        self.letters = Tokenizer.from_str(definition)
+        self.letters.normalizer = normalizers.Sequence([])
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.known = {"": b""}
+        self.mark = self.ids(_MARK)
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends_word[[i for t, i in self.tokenizer.get_vocab().items() if t.endswith("</w>")]] = True
+
+    def ids(self, text: str, tokenizer: Tokenizer | None = None) -> np.ndarray:
+        found = (tokenizer or self.tokenizer).encode_batch_fast([text], add_special_tokens=False)
+        return np.array(found[0].ids, "<u4")
+
+    def _learn(self, words: list[str], between: str, ends: Callable[[np.ndarray], np.ndarray], skip: int,
+               tokenizer: Tokenizer | None = None) -> bool:
+        """Encode many words as one line and cut its ids where ``ends`` says; false if the cuts don't add up."""
+        ids = self.ids(between.join([*words, ""]), tokenizer)
+        cuts = (np.flatnonzero(ends(ids)) + 1).tolist()
+        if len(cuts) != len(words):
+            return False
         data, at = ids.tobytes(), 0
-        for word, end in zip(part, ends, strict=True):
-            known[word] = data[4 * at:4 * end]
-            at = end + 1
-    for word, found in zip(odd, tokenizer.encode_batch_fast(odd, add_special_tokens=False)):
-        known[word] = np.array(found.ids, "<u4").tobytes()
-    return [np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4") for words in split]
+        for word, cut in zip(words, cuts):
+            self.known[word] = data[4 * at:4 * (cut - skip)]
+            at = cut
+        return True
+
+    def ids_of(self, words: list[str]) -> list[bytes]:
+        """The ids of each word. Letters are one word to the tokenizer too; others are told apart by a mark.
+
+        ASCII words must be in lower case.
+        """
+        if len(self.known) > CACHED_WORDS:
+            self.known = {"": b""}
+        new = [w for w in words if w not in self.known]
+        letters = [w for w in new if w.isalpha()]
+        others = [w for w in new if not w.isalpha()]
+        for ascii_only in (True, False):
+            some = [w for w in letters if w.isascii() == ascii_only]
+            for at in range(0, len(some), 1000):
+                part = some[at:at + 1000]
+                if not self._learn(part, " ", lambda ids: self.ends_word[ids], 0, self.letters if ascii_only else None):
+                    others += part
+        for at in range(0, len(others), 1000):
+            part = others[at:at + 1000]
+            if len(self.mark) != 1 or not self._learn(part, f" {_MARK} ", lambda ids: ids == self.mark[0], 1):
+                self.known.update({w: self.ids(w).tobytes() for w in part})
+        return [self.known[w] for w in words]
+
+
+_words = lru_cache(maxsize=2)(_Words)
+
+
+def encode(texts: pa.Array, definition: str) -> list[np.ndarray]:
+    """Token ids of each text, special tokens not added; nulls are empty.
+
+    For tokenizers that ignore case and white space and split letters from
+    punctuation. What stands between spaces is then encoded on its own, once
+    for all its uses. Texts that may name special tokens are encoded whole.
+    """
+    words = _words(definition)
+    texts = pc.fill_null(texts, "")
+    whole = pc.or_(pc.match_substring(texts, "<|"), pc.match_substring(texts, _MARK))
+    plain = pc.ascii_lower(pc.replace_substring(pc.if_else(whole, "", texts), "\n", " "))
+    apart = pc.split_pattern(pc.replace_substring_regex(plain, r"([a-z0-9])([.,;:!?%$&*#|])", r"\1 \2"), " ")
+    used = apart.flatten().dictionary_encode()
+    found = words.ids_of(used.dictionary.to_pylist())
+
+    # All ids in one array: each word's place among the distinct words' ids, spread over its tokens.
+    ids = np.frombuffer(b"".join(found), "<u4")
+    sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+    at = used.indices.to_numpy()
+    ends = np.cumsum(sizes[at])
+    starts = (np.cumsum(sizes) - sizes)[at]
+    spread = ids[np.repeat(starts - (ends - sizes[at]), sizes[at]) + np.arange(ends[-1] if len(ends) else 0)]
+    bounds = np.append(0, ends)[apart.offsets.to_numpy() - apart.offsets[0].as_py()]
+    out = [spread[a:b] for a, b in zip(bounds, bounds[1:])]
+    for i in np.flatnonzero(whole.to_numpy(zero_copy_only=False)).tolist():
+        out[i] = words.ids(texts[i].as_py())
+    return out
 
 
 def tokenize(docs: DataFrame, definition: str, end_id: int = END_ID, key: str = "doc_id",
@@ -80,16 +135,16 @@ def tokenize(docs: DataFrame, definition: str, end_id: int = END_ID, key: str =
         raise ValueError("token ids must fit into 16 bits")
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
-    def each(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            for start in range(0, len(part), 200):
-                rows = part[start:start + 200]
-                found = encode([t or "" for t in rows["text"]], shared.value)
-                yield pd.DataFrame({"doc": rows["doc"], "ids": [
-                    np.append(ids, end_id).astype("<u2").tobytes() for ids in found]})
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), 2000):
+                part = batch.slice(start, 2000)
+                ids = [np.append(x, end_id).astype("<u2").tobytes()
+                       for x in encode(part.column(1).cast(pa.string()), shared.value)]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], ["doc", "ids"])
 
     rows = docs.select(F.col(key).alias("doc"), F.col(text).cast("string").alias("text"))
-    return rows.mapInPandas(each, f"doc {rows.schema['doc'].dataType.simpleString()}, ids binary")
+    return rows.mapInArrow(each, f"doc {rows.schema['doc'].dataType.simpleString()}, ids binary")
 
 
 def document_frequencies(tokens: DataFrame) -> tuple[np.ndarray, int, int]:
@@ -98,10 +153,13 @@ def document_frequencies(tokens: DataFrame) -> tuple[np.ndarray, int, int]:
     The result is as long as the vocabulary, however large the corpus.
     """
     def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = np.zeros(1 << 16, np.int64)
+        seen, place = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
         for part in parts:
-            for ids in part["ids"]:
-                seen[np.unique(np.frombuffer(ids, "<u2"))] += 1
+            for data in part["ids"]:
+                ids = np.frombuffer(data, "<u2")
+                at = np.arange(len(ids))
+                place[ids] = at
+                seen[ids[place[ids] == at]] += 1  # each id once, at its last place
         used = np.flatnonzero(seen)
         yield pd.DataFrame({"id": used, "n": seen[used]})
 
@@ -145,7 +203,8 @@ def fill_windows(docs: list[np.ndarray], index: Index, window: int) -> Iterator[
 
     All windows but the last are full.
     """
-    left = np.array([len(d) for d in docs])
+    left = [len(d) for d in docs]
+    unused = np.array(left) > 0
     sequence, filled, seed = 0, 0, 0
     cut: int | None = None
     while True:
@@ -161,18 +220,29 @@ def fill_windows(docs: list[np.ndarray], index: Index, window: int) -> Iterator[
             if doc is None:
                 if asked:
                     return  # nothing is left
-                near = np.where(left > 0, index.scores(first), -1.0)
-                queue, asked = iter(np.argsort(-near, kind="stable")[:np.count_nonzero(left)].tolist()), True
+                queue, asked = _closest(np.where(unused, index.scores(first), -1.0), np.count_nonzero(unused)), True
                 continue
-            length = int(min(left[doc], window - filled))
+            length = min(left[doc], window - filled)
             if length:
-                yield doc, len(docs[doc]) - int(left[doc]), length, sequence, filled
+                yield doc, len(docs[doc]) - left[doc], length, sequence, filled
                 left[doc] -= length
+                unused[doc] = left[doc] > 0
                 filled += length
                 cut = doc
         sequence, filled = sequence + 1, 0
 
 
+def _closest(scores: np.ndarray, count: int) -> Iterator[int]:
+    """The ``count`` places with the highest scores, highest first; few are usually asked for."""
+    size = min(32, count)
+    if size < len(scores):
+        top = np.argpartition(-scores, size)[:size]
+        yield from top[np.argsort(-scores[top], kind="stable")].tolist()
+        scores[top] = -2.0
+        count -= size
+    yield from np.argsort(-scores, kind="stable")[:count].tolist()
+
+
 def pack(docs: DataFrame, definition: str, window: int = WINDOW, end_id: int = END_ID,
          shard_tokens: int = SHARD_TOKENS, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Cut all documents into pieces and lay them out in sequences of ``window`` tokens.
