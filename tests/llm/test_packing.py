@@ -92,3 +92,12 @@ def test_scores_follow_the_formula():
     weights[:20] = rng.random(20)
     index = packing.Index(docs, weights, 11.0)
     assert np.allclose(index.scores(4), plain_scores(docs, 4, weights, 11.0))
+
+
+def test_all_terms_of_a_long_document_count():
+    rng = np.random.default_rng(5)
+    docs = [rng.integers(0, 400, rng.integers(60, 200)).astype("<u2") for _ in range(40)]
+    weights = np.zeros(1 << 16)
+    weights[:400] = rng.random(400)
+    index = packing.Index(docs, weights, 130.0)
+    assert np.allclose(index.scores(7), plain_scores(docs, 7, weights, 130.0))

@@ -28,8 +28,8 @@ END_ID = 1
 SHARD_TOKENS = 2_000_000
 # BM25: how fast repeated terms saturate, and how much long documents are held back.
 SATURATION, LENGTH_SHARE = 1.2, 0.75
-# A seed asks with this many of its terms, those that weigh most.
-QUERY_TERMS = 32
+# Terms in more than one of this many documents of a shard are kept as full rows of scores.
+COMMON_SHARE = 8
 # Encoded words a task remembers before it starts afresh.
 CACHED_WORDS = 1_000_000
 
@@ -184,17 +184,23 @@ class Index:
         order = np.argsort(term, kind="stable")
         self._docs, self._scores = owner[order], score[order]
         self._starts = np.searchsorted(term[order], np.arange((1 << 16) + 1))
-        self._terms, self._weights, self._size = terms, weights, len(docs)
+        self._terms, self._size = terms, len(docs)
+        common = np.flatnonzero(np.diff(self._starts) * COMMON_SHARE > len(docs))
+        self._row = np.full(1 << 16, -1)
+        self._row[common] = np.arange(len(common))
+        self._rows = np.zeros((len(common), len(docs)), np.float32)
+        full = self._row[term] >= 0
+        self._rows[self._row[term[full]], owner[full]] = score[full]
 
     def scores(self, doc: int) -> np.ndarray:
-        """How close every document of the shard is to ``doc``."""
-        terms = self._terms[doc]
-        if len(terms) > QUERY_TERMS:
-            terms = terms[np.argpartition(-self._weights[terms], QUERY_TERMS)[:QUERY_TERMS]]
-        out = np.zeros(self._size)
-        for term in terms:
-            part = slice(self._starts[term], self._starts[term + 1])
-            out[self._docs[part]] += self._scores[part]
+        """How close every document of the shard is to ``doc``, by all terms of ``doc``."""
+        rows = self._row[self._terms[doc]]
+        out = self._rows[rows[rows >= 0]].sum(axis=0, dtype=np.float32).astype(float)
+        rare = self._terms[doc][rows < 0]
+        parts = [slice(a, b) for a, b in zip(self._starts[rare].tolist(), self._starts[rare + 1].tolist())]
+        if parts:
+            out += np.bincount(np.concatenate([self._docs[p] for p in parts]),
+                               np.concatenate([self._scores[p] for p in parts]), self._size)
         return out
 
 
