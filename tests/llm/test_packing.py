@@ -101,3 +101,31 @@ def test_all_terms_of_a_long_document_count():
     weights[:400] = rng.random(400)
     index = packing.Index(docs, weights, 130.0)
     assert np.allclose(index.scores(7), plain_scores(docs, 7, weights, 130.0))
+
+
+def test_similar_documents_share_a_shard_and_copies_are_spread():
+    rng = np.random.default_rng(6)
+    weights = np.ones(1 << 16)
+    docs = [rng.integers(100 * (i % 8), 100 * (i % 8) + 60, 50).astype("<u2").tobytes() for i in range(1600)]
+    sketch, spread = packing.sketches(docs, weights, 50.0), rng.random(1600)
+    found = packing.Shards(sketch, np.full(1600, 50), spread, 8).of(sketch, spread)
+    assert np.bincount(found, minlength=8).max() <= 300
+    most = [np.bincount(found[topic::8]).max() for topic in range(8)]
+    assert np.mean(most) > 150  # of 200; a random deal gives about 30
+
+    copies = np.repeat(sketch[:1], 1600, axis=0)
+    found = packing.Shards(copies, np.full(1600, 50), spread, 8).of(copies, spread)
+    assert np.bincount(found, minlength=8).max() <= 210
+
+
+def test_windows_bring_topics_together_over_many_shards(spark):
+    rng = np.random.default_rng(7)
+    names = [[f"{a}{b}" for b in "bcdfghjklm"] for a in ("alpha", "river", "stone", "cloud", "metal", "sugar")]
+    docs = spark.createDataFrame([(i, " ".join(rng.choice(names[i % 6], 12))) for i in range(600)],
+                                 "doc_id long, text string")
+    rows = packing.pack(docs, WORDS, window=128, shard_tokens=3000).collect()
+    topics = {}
+    for r in rows:
+        topics.setdefault(r.sequence_id, []).append(r.doc_id % 6)
+    assert len({s >> 32 for s in topics}) >= 4
+    assert np.mean([len(set(t)) == 1 for t in topics.values()]) > 0.7

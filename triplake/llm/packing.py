@@ -1,7 +1,7 @@
 """Pack documents into training sequences together with lexically similar ones.
 
-Documents become token ids and are dealt to shards of a bounded size. Each
-shard holds an inverted index with BM25 weights. A seed document asks it for
+Documents become token ids and are dealt by content to shards of a bounded
+size. Each shard holds an inverted index with BM25 weights. A seed document asks it for
 its closest unused neighbours, which fill the seed's window one after another;
 the last one is cut to fit, and what is left of it seeds the next window.
 """
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -30,6 +30,11 @@ SHARD_TOKENS = 2_000_000
 SATURATION, LENGTH_SHARE = 1.2, 0.75
 # Terms in more than one of this many documents of a shard are kept as full rows of scores.
 COMMON_SHARE = 8
+# Numbers that sketch a document's terms when it is dealt to a shard, and documents sampled for each shard's bounds.
+SKETCH_SIZE = 64
+SAMPLED_DOCS = 32
+# How often a cut between shards is turned towards the line between the middles of its two sides.
+CUT_STEPS = 10
 # Encoded words a task remembers before it starts afresh.
 CACHED_WORDS = 1_000_000
 
@@ -170,6 +175,117 @@ def document_frequencies(tokens: DataFrame) -> tuple[np.ndarray, int, int]:
     return out, docs, (size or 0) // 2
 
 
+def term_scores(counts: np.ndarray, weights: np.ndarray, lengths: np.ndarray | int,
+                mean_length: float) -> np.ndarray:
+    """BM25 scores of terms that occur ``counts`` times in documents of these lengths."""
+    held = SATURATION * (1 - LENGTH_SHARE + LENGTH_SHARE * lengths / mean_length)
+    return weights * counts * (SATURATION + 1) / (counts + held)
+
+
+def sketches(docs: Sequence[bytes], weights: np.ndarray, mean_length: float) -> np.ndarray:
+    """A short vector for each document; documents that score alike by the same terms lie close together."""
+    out = np.empty((len(docs), SKETCH_SIZE), np.float32)
+    for i, data in enumerate(docs):
+        ids = np.frombuffer(data, "<u2")
+        terms, counts = np.unique(ids, return_counts=True)
+        out[i] = term_scores(counts, weights[terms], len(ids), mean_length).astype(np.float32) @ _directions()[terms]
+    return out
+
+
+@lru_cache(maxsize=1)
+def _directions() -> np.ndarray:
+    return np.random.default_rng(7).standard_normal((1 << 16, SKETCH_SIZE), np.float32)
+
+
+class Shards:
+    """Cuts the space of sketches into parts that hold about equally many tokens.
+
+    Each cut starts across the direction in which the sampled documents of a
+    part differ most and then turns to keep groups of similar ones whole. ``spread``, a number from 0 to 1 for each document,
+    decides between documents with the same content, so that a large group of
+    copies is cut too.
+    """
+
+    def __init__(self, sample: np.ndarray, lengths: np.ndarray, spread: np.ndarray, shards: int):
+        self._cuts: list[tuple[np.ndarray, float, int, int]] = []  # direction, bound, and what lies below and above
+        self._root = self._cut(sample, lengths, spread, shards, 0)
+
+    def _cut(self, sample: np.ndarray, lengths: np.ndarray, spread: np.ndarray, shards: int, first: int) -> int:
+        """The number of a cut, or ``-1 - shard`` for a part that is one shard."""
+        if shards == 1:
+            return -1 - first
+        below = shards // 2
+        direction, bound = np.zeros(SKETCH_SIZE), 0.0
+        if len(sample):
+            apart = (sample - sample.mean(axis=0)).astype(float)
+            direction = np.linalg.eigh(apart.T @ apart)[1][:, -1]
+            for step in range(CUT_STEPS + 1):
+                at = self._places(sample, spread, direction)
+                order = np.argsort(at, kind="stable")
+                tokens = np.cumsum(lengths[order])
+                cut = int(np.searchsorted(tokens, tokens[-1] * below / shards))
+                bound = float(at[order[cut]])
+                between = apart[order[cut:]].mean(axis=0) - apart[order[:cut]].mean(axis=0) if cut else direction
+                size = np.linalg.norm(between)
+                if step == CUT_STEPS or size < 1e-3:
+                    break
+                direction = between / size
+        low, number = at < bound if len(sample) else np.zeros(0, bool), len(self._cuts)
+        self._cuts.append((direction, bound, 0, 0))
+        self._cuts[number] = (direction, bound,
+                              self._cut(sample[low], lengths[low], spread[low], below, first),
+                              self._cut(sample[~low], lengths[~low], spread[~low], shards - below, first + below))
+        return number
+
+    @staticmethod
+    def _places(sketch: np.ndarray, spread: np.ndarray, direction: np.ndarray) -> np.ndarray:
+        # Far more than rounding errors, far less than what tells documents apart.
+        return sketch.astype(float) @ direction + 1e-3 * spread
+
+    def of(self, sketch: np.ndarray, spread: np.ndarray) -> np.ndarray:
+        """The shard of each document."""
+        out = np.zeros(len(sketch), np.int64)
+        open_parts = [(self._root, np.arange(len(sketch)))]
+        while open_parts:
+            number, docs = open_parts.pop()
+            if number < 0:
+                out[docs] = -1 - number
+            elif len(docs):
+                direction, bound, below, above = self._cuts[number]
+                low = self._places(sketch[docs], spread[docs], direction) < bound
+                open_parts += [(below, docs[low]), (above, docs[~low])]
+        return out
+
+
+def deal(tokens: DataFrame, weights: np.ndarray, mean_length: float, shards: int, count: int) -> DataFrame:
+    """``tokens`` with the ``shard`` of each of its ``count`` documents; similar ones mostly share one."""
+    if shards == 1:
+        return tokens.withColumn("shard", F.lit(0).cast("long"))
+    context = tokens.sparkSession.sparkContext
+    terms = context.broadcast(weights)
+    spread = (F.pmod(F.xxhash64("doc", "ids"), F.lit(1 << 20)) / (1 << 20)).alias("spread")
+
+    def sketch(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            yield pd.DataFrame({"sketch": [v.tobytes() for v in sketches(part["ids"], terms.value, mean_length)],
+                                "length": part["ids"].str.len() // 2, "spread": part["spread"]})
+
+    wanted = max(10_000, SAMPLED_DOCS * shards)
+    sample = tokens.select("ids", spread)
+    if wanted < count:
+        sample = sample.sample(wanted / count, seed=3)
+    sample = sample.mapInPandas(sketch, "sketch binary, length long, spread double").toPandas()
+    plan = context.broadcast(Shards(
+        np.frombuffer(b"".join(sample["sketch"]), np.float32).reshape(-1, SKETCH_SIZE),
+        sample["length"].to_numpy(), sample["spread"].to_numpy(), shards))
+
+    @F.pandas_udf("long")
+    def shard(ids: pd.Series, spread: pd.Series) -> pd.Series:
+        return pd.Series(plan.value.of(sketches(ids, terms.value, mean_length), spread.to_numpy()))
+
+    return tokens.withColumn("shard", shard("ids", spread))
+
+
 class Index:
     """BM25 postings of one shard."""
 
@@ -177,10 +293,8 @@ class Index:
         terms, counts = zip(*(np.unique(d, return_counts=True) for d in docs))
         sizes = np.array([len(t) for t in terms])
         owner, term = np.repeat(np.arange(len(docs)), sizes), np.concatenate(terms)
-        times = np.concatenate(counts).astype(float)
         lengths = np.array([len(d) for d in docs])[owner]
-        held = SATURATION * (1 - LENGTH_SHARE + LENGTH_SHARE * lengths / mean_length)
-        score = weights[term] * times * (SATURATION + 1) / (times + held)
+        score = term_scores(np.concatenate(counts), weights[term], lengths, mean_length)
         order = np.argsort(term, kind="stable")
         self._docs, self._scores = owner[order], score[order]
         self._starts = np.searchsorted(term[order], np.arange((1 << 16) + 1))
@@ -259,9 +373,9 @@ def pack(docs: DataFrame, definition: str, window: int = WINDOW, end_id: int = E
     repeated rows are packed each; other columns are left out. Only the last
     sequence of a shard may be short.
 
-    Term weights come from all documents. Shards are dealt by a hash, so a
-    large source spreads over all of them and no task gets more than about
-    ``shard_tokens``.
+    Term weights come from all documents. Shards are dealt by content, so most
+    close neighbours meet in one, and cut so that each gets about
+    ``shard_tokens``, however large a group of copies is.
     """
     tokens = saved(tokenize(docs, definition, end_id, key, text))
     seen, n, total = document_frequencies(tokens)
@@ -286,7 +400,7 @@ def pack(docs: DataFrame, definition: str, window: int = WINDOW, end_id: int = E
     kind = tokens.schema["doc"].dataType.simpleString()
     out = (f"doc {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, "
            "offset long")
-    return (tokens.withColumn("shard", F.pmod(F.xxhash64("doc", "ids"), F.lit(shards)))
+    return (deal(tokens, weights, mean_length, shards, n)
             .groupBy("shard").applyInPandas(lay_out, out).withColumnRenamed("doc", key))
 
 
