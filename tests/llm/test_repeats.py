@@ -82,3 +82,12 @@ def test_odd_rows(spark):
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
     with pytest.raises(ValueError):
         repeats.remove_repeats(docs, 50)
+
+
+def test_only_edge_rows_of_a_common_string_are_grouped(spark):
+    shared = [(5, 5, doc, 0, 10, 10, True) for doc in range(1000)]
+    edges = [(5, 5, 0, 0, 10, 10, False), (5, 5, 600, 0, 10, 10, False),  # goes on in the next task
+             (6, 6, 7, 0, 20, 20, False), (6, 6, 7, 3, 20, 20, False)]  # one place, listed from two seeds
+    judged = spark.createDataFrame(shared + edges, repeats._RUNS + ", repeated boolean")
+    found = repeats._repeated_over_edges(judged).collect()
+    assert sorted((r.doc, r.low) for r in found) == [(0, 10), (600, 10)]

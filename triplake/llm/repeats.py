@@ -137,6 +137,18 @@ def _with_open_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
     return docs.join(F.broadcast(lists) if size <= BROADCAST_BYTES else lists, "doc")
 
 
+def _repeated_over_edges(judged: DataFrame) -> DataFrame:
+    """Strings at the edges of tasks that go on in another task, from the last round's rows.
+
+    Every task lists one row of its first and of its last string as not
+    repeated, so a group has at most two rows for each task, however common
+    its string is.
+    """
+    edges = judged.filter("NOT repeated")
+    return (edges.groupBy("name", "span").agg(F.collect_set(F.struct("doc", "low", "high")).alias("all"))
+            .filter(F.size("all") > 1).select("name", "span", F.inline("all")))
+
+
 def remove_repeats(docs: DataFrame, length: int = LENGTH, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Every text without the bytes that repeated strings of ``length`` bytes cover.
 
@@ -175,11 +187,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, key: str = "doc_id", t
         texts = _with_open_runs(docs.select("doc", "text"), judged.filter("NOT repeated"))
         judged = saved(_sorted_by_ranks(texts.mapInPandas(splitter(width), _RUNS), False, width == 1))
         repeated = repeated.union(judged.filter("repeated"))
-    # What is left over are strings at the edges of tasks, a few for each task.
-    edges = (judged.groupBy("name", "span").agg(F.collect_set(F.struct("doc", "at", "low", "high")).alias("all"))
-             .filter(F.size(F.array_distinct(F.transform("all", lambda r: F.struct(r["doc"], r["low"])))) > 1)
-             .select("name", "span", F.inline("all")))
-    starts = (repeated.select("doc", "low", "high").union(edges.select("doc", "low", "high"))
+    starts = (repeated.select("doc", "low", "high").union(_repeated_over_edges(judged).select("doc", "low", "high"))
               .groupBy("doc").agg(F.collect_set(F.struct("low", "high")).alias("runs")))
 
     def cut(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
