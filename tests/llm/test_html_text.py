@@ -37,3 +37,16 @@ def test_odd_pages(spark):
     assert [t for _, t in got[:6]] == ["", "", text("<"), "Cut off in the mid", "Cut off in the mid", ""]
     assert got[6][1] == "\n\n".join(["word"] * 20000) and got[8][1] == "kept"
     assert html_text.extract(rows.limit(0)).count() == 0
+
+
+def test_short_blocks_between_paragraphs():
+    longer = f"{LONG} {LONG}"
+    for tag in ("article", "div"):
+        for paragraph in (LONG, longer):
+            for short in ("Results", "What we found there", "Nobody had expected it to end so soon."):
+                page = f"<{tag}><p>{paragraph}</p><h2>{short}</h2><p>{paragraph}</p></{tag}>"
+                assert text(page) == "\n\n".join([paragraph, short, paragraph])
+            for name in ("ad", "notice", "comment"):
+                for short in ("Buy now", "Buy two and get one free", "Sign up today and never miss our offers"):
+                    page = f"<{tag}><p>{paragraph}</p><div class={name}>{short}</div><p>{paragraph}</p></{tag}>"
+                    assert text(page) == f"{paragraph}\n\n{paragraph}"

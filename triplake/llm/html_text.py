@@ -75,6 +75,14 @@ LABELLED = (
     (18, 0.0, 35, 0.0, 22, 0.0, 0, 1), (40, 0.2, 30, 0.1, 4, 1.0, 0, 1), (10, 0.0, 45, 0.0, 16, 0.0, 0, 1),
     (33, 0.0, 33, 0.0, 1, 1.0, 0, 1), (30, 0.0, 1, 1.0, 35, 0.0, 0, 1), (28, 0.0, 30, 0.0, 2, 1.0, 0, 1),
     (22, 0.05, 40, 0.0, 3, 0.5, 0, 1), (17, 0.0, 1, 1.0, 20, 0.0, 0, 1),
+    # short adverts, notices and links before and between long paragraphs
+    (5, 0.0, 60, 0.0, 60, 0.0, -1, 0), (7, 0.0, 40, 0.0, 80, 0.0, -1, 0), (9, 0.0, 25, 0.0, 70, 0.0, -1, 0),
+    (6, 0.0, 0, 0.0, 90, 0.0, -1, 0), (3, 0.0, 35, 0.0, 30, 0.0, -1, 0), (8, 0.0, 1, 1.0, 55, 0.0, -1, 0),
+    (5, 1.0, 40, 0.0, 60, 0.0, 0, 0), (8, 1.0, 60, 0.0, 80, 0.0, 0, 0), (3, 1.0, 30, 0.0, 25, 0.0, 0, 0),
+    # headings and short paragraphs between ordinary ones where no tag says so
+    (2, 0.0, 40, 0.0, 50, 0.0, 0, 1), (4, 0.0, 30, 0.0, 25, 0.0, 0, 1), (7, 0.0, 45, 0.0, 20, 0.0, 0, 1),
+    (5, 0.0, 20, 0.0, 30, 0.0, 0, 1), (1, 0.0, 35, 0.0, 40, 0.0, 0, 1), (8, 0.0, 60, 0.0, 15, 0.0, 0, 1),
+    (3, 0.0, 15, 0.0, 40, 0.0, 0, 1), (3, 0.0, 1, 1.0, 35, 0.0, 0, 1), (6, 0.0, 2, 1.0, 25, 0.0, 0, 1),
 )
 
 
