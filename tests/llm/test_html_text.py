@@ -39,6 +39,19 @@ def test_odd_pages(spark):
     assert html_text.extract(rows.limit(0)).count() == 0
 
 
+def test_elements_around_the_whole_article_are_no_furniture():
+    body = f"<h1>The Headline</h1><p>{LONG}</p><p>{LONG}</p>"
+    want = "\n\n".join(["The Headline", LONG, LONG])
+    for before, after in [("<form action=/>", "</form>"), ("<div class='content-sidebar-wrap'>", "</div>"),
+                          ("<div class=has-sidebar><form>", "</form></div>"), ("<div class=ad>", "")]:
+        assert text(f"{before}<article>{body}</article>{after}") == want
+        assert text(f"{before}<main>{body}</main>{after}") == want
+        assert text(f"{before}<div>{body}</div>{after}") == want
+    for around in ("aside", "section id=comments"):
+        page = f"<article>{body}</article><{around}><article><p>{LONG}</p></article></{around.split()[0]}>"
+        assert text(page) == want
+
+
 def test_short_blocks_between_paragraphs():
     longer = f"{LONG} {LONG}"
     for tag in ("article", "div"):

@@ -29,6 +29,9 @@ BLOCK_TAGS = frozenset(
 LOOSE_TAGS = frozenset("dd dt h1 h2 h3 h4 h5 h6 hr li option p td th tr html body".split())
 FURNITURE_TAGS = frozenset("aside button dialog footer form head menu nav search select textarea".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
+#: Furniture that stays furniture even around an article tag: other pages' teasers and readers' comments.
+FIRM_TAGS = frozenset("aside footer nav".split())
+FIRM_WORDS = frozenset("comment comments discussion related replies reply respond".split())
 #: Words in class, id or role that name furniture.
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
@@ -91,15 +94,18 @@ def blocks(page: str) -> list[Block]:
     found: list[Block] = []
     raw: list[str] = []
     linked: list[str] = []
-    around: list[tuple[str, int]] = []
-    in_link, at = False, 0
+    around: list[tuple[str, int, tuple[int, ...]]] = []  # tag, place, and the elements around that look like furniture
+    inside: list[tuple[int, ...]] = []
+    in_link, at, elements = False, 0, 0
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(raw)).split())
         if text:
             words = text.count(" ") + 1
             of_links = len(html.unescape(" ".join(linked)).split())
-            found.append(Block(text, words, min(of_links / words, 1.0), around[-1][1] if around else 0))
+            _, place, looks = around[-1] if around else ("", 0, ())
+            found.append(Block(text, words, min(of_links / words, 1.0), place))
+            inside.append(looks)
         raw.clear()
         linked.clear()
 
@@ -125,22 +131,54 @@ def blocks(page: str) -> list[Block]:
                 continue
             if not closing:
                 if not attributes.endswith("/"):
-                    around.append((tag, _place(tag, attributes, around[-1][1] if around else 0)))
-            elif any(tag == t for t, _ in around):
+                    _, place, looks = around[-1] if around else ("", 0, ())
+                    place, furniture = _place(tag, attributes, place)
+                    if furniture:
+                        elements += 1
+                        looks = (*looks, elements)
+                    elif tag in ARTICLE_TAGS:
+                        looks = ()
+                    around.append((tag, place, looks))
+            elif any(tag == t for t, *_ in around):
                 while around.pop()[0] != tag:
                     pass
     add(page[at:])
     flush()
-    return found
+    return _without_wrappers(found, inside)
 
 
-def _place(tag: str, attributes: str, outside: int) -> int:
-    if outside < 0 or tag in FURNITURE_TAGS or (tag == "header" and outside == 0):
-        return -1
+def _without_wrappers(found: list[Block], inside: list[tuple[int, ...]]) -> list[Block]:
+    """Blocks in elements that look like furniture get place -1, unless the element encloses the main content.
+
+    That is so if it holds several blocks and more than half of the words of
+    the articles, or of the whole page if no tag names an article. Words in
+    links and in firm furniture don't count. A form around a whole page is
+    such an element; a long advert beside a short article is none.
+    """
+    named = max((b.place for b in found), default=0)
+    plain = [b.words * (1 - b.links) if b.place == named >= 0 else 0.0 for b in found]
+    held: dict[int, list[float]] = {}
+    for words, looks in zip(plain, inside):
+        for element in looks:
+            held.setdefault(element, []).append(words)
+    half = sum(plain) / 2
+    around = {e for e, words in held.items() if sum(words) > half and sum(w > 0 for w in words) > 1}
+    return [b if around.issuperset(looks) else b._replace(place=-1) for b, looks in zip(found, inside)]
+
+
+def _place(tag: str, attributes: str, outside: int) -> tuple[int, bool]:
+    """An element's place, and whether it looks like furniture but may also enclose an article."""
+    if outside < 0 or tag in FIRM_TAGS:
+        return -1, False
     names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower() if "=" in attributes else ""
-    if FURNITURE_WORDS.intersection(re.split(r"[^a-z]+", names)) and tag not in ARTICLE_TAGS:
-        return -1
-    return 1 if tag in ARTICLE_TAGS or "main" in names.split() else outside
+    if tag in ARTICLE_TAGS:
+        return 1, False
+    words = FURNITURE_WORDS.intersection(re.split(r"[^a-z]+", names))
+    if words & FIRM_WORDS:
+        return -1, False
+    if words or tag in FURNITURE_TAGS or (tag == "header" and outside == 0):
+        return outside, True
+    return 1 if "main" in names.split() else outside, False
 
 
 def describe(page: Sequence[Block]) -> list[tuple]:
