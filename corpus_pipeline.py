@@ -44,7 +44,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, with their secrets masked and their lengths brought up to date."""
+    """All documents, with their secrets masked and their lengths brought up to date.
+
+    Every find is masked, bare hex strings and long numbers included; none stays.
+    """
     masked = secrets.mask_secrets(docs)
     if "n_chars" in docs.columns:
         masked = masked.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))

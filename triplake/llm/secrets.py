@@ -24,8 +24,6 @@ from triplake.llm.common import read
 #: In the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex", "key", "token")
 PLAIN_KINDS = KINDS[:3]
-#: What is masked: a hex string alone may as well be a checksum or a number.
-MASKED_KINDS = ("assign", "access", "key", "token")
 
 _ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
@@ -164,7 +162,7 @@ def _masked(texts: pd.Series, mask: pd.Series) -> pd.Series:
             return None
         parts, at = [], 0
         for s in find(text):
-            if s.kind in MASKED_KINDS and s.end > at:
+            if s.end > at:
                 if s.start >= at:
                     parts += [text[at:s.start], mask]
                 at = s.end
@@ -182,7 +180,11 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
 
 
 def mask_secrets(docs: DataFrame, text: str = "text", mask: str = "[secret]") -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by ``mask``; a null text stays null."""
+    """``docs`` with every span that ``find`` reports in ``text`` replaced by ``mask``; a null text stays null.
+
+    Long hex strings go too, even if some are checksums or plain numbers: a
+    bare key looks the same, and long numbers may be those of cards.
+    """
     return docs.withColumn(text, _masked(F.col(text).cast("string"), F.lit(mask)))
 
 
