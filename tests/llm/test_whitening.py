@@ -70,15 +70,18 @@ def test_odd_vectors(spark):
     vectors = spark.createDataFrame(rows, "vector array<long>")
     model = whitening.fit(vectors)
     assert model.n == 4 and model.sums.tolist() == [6, 6, 3] and len(model.variances) == 3
-    got = vectors.filter("vector IS NOT NULL").select(model.deviation(), model.whitened()).collect()
+    got = vectors.filter("vector IS NOT NULL").select(model.placed()).collect()
     assert got[1] == got[2]
     for equal in (vectors.limit(1), vectors.limit(0), spark.createDataFrame([([],)], "vector array<long>")):
         model = whitening.fit(equal)
         assert not len(model.variances)
-        assert [len(r[0]) for r in equal.select(model.whitened()).collect()] == [0] * equal.count()
+        assert [len(r[0].whitened) for r in equal.select(model.placed()).collect()] == [0] * equal.count()
 
 
 def test_deviations_too_large_for_a_long_are_null(spark):
     vectors = spark.createDataFrame([([0],), ([1 << 40],)], "vector array<long>")
     model = whitening.fit(vectors)
-    assert [r[0] for r in vectors.select(model.deviation()).collect()] == [None, None]
+    assert [r[0].deviation for r in vectors.select(model.placed()).collect()] == [None, None]
+    vectors = spark.createDataFrame([([0],), ([3_000_000_000],)], "vector array<long>")
+    model = whitening.fit(vectors)
+    assert [r[0].deviation for r in vectors.select(model.placed()).collect()] == [9 * 10 ** 18] * 2

@@ -14,11 +14,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from triplake.llm.common import saved
+from triplake.llm.common import read, saved
 from triplake.llm.components import components
 
 SHINGLE_WORDS = 5
@@ -230,3 +230,8 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY, size: int = SHIN
     groups = named.join(names, "component").select("node", "group_id")
     return rows.select(key, "print", "node").join(groups, "node").select(
         key, F.lower(F.hex("print")).alias("fingerprint"), "group_id")
+
+
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints and near-duplicate groups of all documents: five-word shingles, a similarity of 0.8."""
+    return near_duplicates(read(spark, data_dir, "documents"))

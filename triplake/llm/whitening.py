@@ -19,6 +19,8 @@ from triplake.llm.common import read, saved
 from triplake.llm.eigen import leading
 
 COMPONENTS = 16
+# Tasks that add up what all others found.
+SUM_TASKS = 16
 
 
 def _rows(vectors: pa.Array, size: int) -> np.ndarray:
@@ -26,20 +28,29 @@ def _rows(vectors: pa.Array, size: int) -> np.ndarray:
 
 
 def _total(vectors: DataFrame, size: int, each: Callable[[np.ndarray], np.ndarray], length: int,
-           kind: str = "double") -> np.ndarray:
-    """The sum of ``each`` over all blocks of vectors; only sums of ``length`` numbers leave the tasks."""
+           kind: type = float) -> np.ndarray:
+    """The sum of ``each`` over all blocks of vectors.
+
+    A task passes on its own sum as one row. These are summed again in a fixed
+    number of tasks, so the driver gets no more of them on larger data.
+    """
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(length, np.int64 if kind == "long" else float)
+        total = np.zeros(length, kind)
         for batch in batches:
             if len(batch):
                 total += each(_rows(batch.column(0), size)).ravel()
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(length, dtype=np.int32)), pa.array(total)], ["at", "x"])
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["total"])
 
-    out = np.zeros(length, np.int64 if kind == "long" else float)
-    for at, x in vectors.select("vector").mapInArrow(partial, f"at int, x {kind}").groupBy("at").agg(
-            F.sum("x")).collect():
-        out[at] = x
-    return out
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(length, kind)
+        for batch in batches:
+            for part in batch.column(0):
+                total += np.frombuffer(part.as_py(), kind)
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["total"])
+
+    sums = (vectors.select("vector").mapInArrow(partial, "total binary").repartition(SUM_TASKS)
+            .mapInArrow(add, "total binary").collect())
+    return sum((np.frombuffer(row.total, kind) for row in sums), np.zeros(length, kind))
 
 
 @dataclass(frozen=True)
@@ -64,20 +75,25 @@ class Whitening:
         return F.slice(F.concat(vector, F.array_repeat(F.lit(self.padding).cast("long"), missing)), 1,
                        max(len(self.sums), 1))
 
-    def whitened(self, vector: str | Column = "vector") -> Column:
-        """An array with one value for each component."""
-        @F.pandas_udf("array<double>")
-        def each(vectors: pd.Series) -> pd.Series:
-            return pd.Series(list(self.apply(np.stack(vectors.to_list()))), index=vectors.index, dtype=object)
+    def deviations(self, vectors: np.ndarray) -> list[int | None]:
+        """Squared distances from the mean, times n squared, exactly; None beyond 63 bits."""
+        rough = ((self.n * vectors.astype(float) - self.sums) ** 2).sum(axis=1)
+        large = (rough > 2.0 ** 62) | (np.abs(vectors).max(axis=1, initial=0) * float(self.n) > 2.0 ** 62)
+        out: list[int | None] = ((self.n * vectors - self.sums) ** 2).sum(axis=1).tolist()
+        for i in np.flatnonzero(large).tolist():
+            exact = sum((self.n * x - s) ** 2 for x, s in zip(vectors[i].tolist(), self.sums.tolist()))
+            out[i] = exact if exact < 1 << 63 else None
+        return out
+
+    def placed(self, vector: str | Column = "vector") -> Column:
+        """``deviation`` (see ``deviations``) and ``whitened``, an array with one value for each component."""
+        @F.pandas_udf("deviation long, whitened array<double>")
+        def each(vectors: pd.Series) -> pd.DataFrame:
+            x = np.stack(vectors.to_list()) if len(vectors) else np.zeros((0, len(self.sums)), int)
+            return pd.DataFrame({"deviation": pd.array(self.deviations(x), "Int64"), "whitened": list(self.apply(x))})
 
         return each(self.padded(vector))
 
-    def deviation(self, vector: str | Column = "vector") -> Column:
-        """The squared distance from the mean times n squared, exactly; null if it needs more than 63 bits."""
-        apart = F.zip_with(self.padded(vector), F.lit(self.sums.tolist()).cast("array<long>"),
-                           lambda x, s: F.try_subtract(F.try_multiply(F.lit(self.n).cast("long"), x), s))
-        return F.aggregate(apart, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
-
 
 def fit(vectors: DataFrame, components: int = COMPONENTS, padding: int = 0) -> Whitening:
     """The whitening of the distinct vectors in ``vector`` (arrays of longs without nulls).
@@ -94,7 +110,7 @@ def fit(vectors: DataFrame, components: int = COMPONENTS, padding: int = 0) -> W
         return empty
     distinct = saved(vectors.select(empty.padded().alias("vector")).distinct())
     n = distinct.count()
-    sums = _total(distinct, size, lambda x: x.sum(axis=0), size, "long")
+    sums = _total(distinct, size, lambda x: x.sum(axis=0), size, int)
 
     def squares(x: np.ndarray) -> np.ndarray:
         centred = (n * x - sums) / n
@@ -127,8 +143,8 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = read(spark, data_dir, "embeddings").filter("embedding IS NOT NULL").filter(finite).select(
         "vec_id", F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + offset).alias("vector"))
     model = fit(vectors, padding=offset)
-    rows = vectors.select("vec_id", model.deviation().alias("deviation"),
-                          F.posexplode(model.whitened()).alias("at", "whitened"))
+    rows = vectors.select("vec_id", model.placed().alias("placed")).select(
+        "vec_id", "placed.deviation", F.posexplode("placed.whitened").alias("at", "whitened"))
     return rows.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
                        "deviation", "whitened",
                        F.get(F.lit(model.explained.tolist()).cast("array<double>"), F.col("at")).alias("explained"),
