@@ -159,35 +159,39 @@ def _compare(members: pd.DataFrame, least: float) -> list[tuple[bytes, bytes]]:
     return found
 
 
-def links(texts: DataFrame, least: float = SIMILARITY, block: int = BLOCK) -> DataFrame:
+def links(texts: DataFrame, rows: DataFrame, least: float = SIMILARITY, block: int = BLOCK) -> DataFrame:
     """Links ``a``, ``b`` that connect all texts that share a band and are similar enough.
 
-    ``texts`` has one row for each ``node``, with ``print`` and ``shingles``.
+    ``texts`` has one row for each ``node``, with its ``print``; ``rows`` has
+    at least one for each, with ``print`` and ``shingles``. Only texts that
+    share a band have their shingles read.
     Each text is first compared with the smallest one of its bands, which
     joins up large groups of near copies with one link a text. Only bands that
     still hold several components are then compared throughout, in blocks of a
     bounded size and without listing pairs.
     """
-    bands = saved(texts.select("node", F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.lit(BANDS - 1)),
-        lambda i: F.substring(F.col("print"), i * (2 * BAND_PLACES) + 1, F.lit(2 * BAND_PLACES)))).alias("band", "value")))
-    heads = saved(bands.groupBy("band", "value").agg(F.min("node").alias("head"), F.count(F.lit(1)).alias("size"))
+    bands = texts.select("node", F.explode(F.array(*[
+        F.xxhash64(F.lit(i), F.substring("print", i * 2 * BAND_PLACES + 1, 2 * BAND_PLACES))
+        for i in range(BANDS)])).alias("band"))
+    heads = saved(bands.groupBy("band").agg(F.min("node").alias("head"), F.count(F.lit(1)).alias("size"))
                   .filter("size > 1"))
-    pairs = bands.join(heads, ["band", "value"]).filter("node <> head").select("node", "head").distinct()
-    sets = texts.select("node", "shingles")
+    pairs = saved(bands.join(heads, "band").filter("node <> head").select("node", "head").distinct())
+    close = pairs.select("node").union(pairs.select("head")).distinct()
+    sets = saved(rows.join(close, "node", "left_semi").dropDuplicates(["node"]).select("node", "print", "shingles"))
+    shingles = sets.select("node", "shingles")
     starred = saved(
-        pairs.join(sets, "node").join(sets.toDF("head", "other"), "head")
+        pairs.join(shingles, "node").join(shingles.toDF("head", "other"), "head")
         .filter(_similarities("shingles", "other") >= least).select(F.col("node").alias("a"), F.col("head").alias("b")))
 
     named = components(starred)
-    members = (bands.join(heads.filter("size > 2"), ["band", "value"]).join(named, "node", "left")
+    members = (bands.join(heads.filter("size > 2"), "band").join(named, "node", "left")
                .withColumn("component", F.coalesce("component", "node")))
-    mixed = (members.groupBy("band", "value").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .filter("low <> high").select("band", "value"))
+    mixed = (members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .filter("low <> high").select("band"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    groups = (members.join(mixed, ["band", "value"]).withColumn("blocks", F.ceil(F.col("size") / block))
+    groups = (members.join(mixed, "band").withColumn("blocks", F.ceil(F.col("size") / block))
               .withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-              .select("node", "component", F.xxhash64("band", "value", F.least("own", "other"),
+              .select("node", "component", F.xxhash64("band", F.least("own", "other"),
                                                       F.greatest("own", "other")).alias("group")))
 
     def each(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -205,7 +209,7 @@ def links(texts: DataFrame, least: float = SIMILARITY, block: int = BLOCK) -> Da
         if rest is not None:
             yield linked(rest)
 
-    compared = (groups.join(texts.select("node", "print", "shingles"), "node")
+    compared = (groups.join(sets, "node")
                 .repartition("group").sortWithinPartitions("group")
                 .mapInPandas(each, "a binary, b binary"))
     return starred.union(compared)
@@ -222,9 +226,8 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY, size: int = SHIN
     null; repeated rows are kept; other columns are left out.
     """
     rows = saved(prints(docs, size, key, text))
-    texts = saved(rows.groupBy("node").agg(F.min(key).alias("first"), F.min("print").alias("print"),
-                                           F.min("shingles").alias("shingles")))
-    named = texts.select("node", "first").join(components(links(texts, least, block)), "node", "left")
+    texts = saved(rows.groupBy("node").agg(F.min(key).alias("first"), F.min("print").alias("print")))
+    named = texts.select("node", "first").join(components(links(texts, rows, least, block)), "node", "left")
     named = named.withColumn("component", F.coalesce("component", "node"))
     names = named.groupBy("component").agg(F.min("first").alias("group_id"))
     groups = named.join(names, "component").select("node", "group_id")
