@@ -1,3 +1,10 @@
+import html
+import re
+import time
+
+import pytest
+
+from conftest import data_dir
 from triplake.llm import html_text
 
 TREE = html_text.train_tree(html_text.LABELLED)
@@ -63,3 +70,44 @@ def test_short_blocks_between_paragraphs():
                 for short in ("Buy now", "Buy two and get one free", "Sign up today and never miss our offers"):
                     page = f"<{tag}><p>{paragraph}</p><div class={name}>{short}</div><p>{paragraph}</p></{tag}>"
                     assert text(page) == f"{paragraph}\n\n{paragraph}"
+
+
+def test_quotes_outside_values_are_text():
+    page = "<article><p title=it's>First words</p><p>don't stop</p><p title = 'a>b'>third</p><p x=\">\">last</article>"
+    assert text(page) == "First words\n\ndon't stop\n\nthird\n\nlast"
+
+
+@pytest.mark.parametrize("page", ["<a" * 500_000, "<!" * 500_000, "<a=\"" * 200_000, "<div>" * 100_000 + "x",
+                                  "<div class=ad>x" * 30_000, "<div>" * 50_000 + "</div></p></form>" * 50_000,
+                                  "<a" * 200_000 + "<script"])
+def test_broken_markup_takes_no_longer_than_its_length(page):
+    started = time.monotonic()
+    text(page)
+    assert time.monotonic() - started < 10
+
+
+def plain_article(page):
+    """The blocks between the article tags of a generated page, whose other parts all lie outside."""
+    inside = re.search(r"<article>(.*)</article>", page or "", re.S)
+    blocks = re.split(r"</?(?:p|h1|h2|div|ul|li)\b[^>]*>", inside[1]) if inside else []
+    blocks = [" ".join(html.unescape(re.sub(r"<[^>]*>", " " if "<br" in b else "", b)).split()) for b in blocks]
+    return "\n\n".join(b for b in blocks if b)
+
+
+def test_whole_pages(spark):
+    pages = {r.page_id: r.html for r in spark.read.parquet(data_dir("sf0.01") + "/pages.parquet").collect()}
+    got = html_text.page_texts(spark, data_dir("sf0.01")).collect()
+    assert len(got) == len(pages)
+    for r in got:
+        assert r.text == plain_article(pages[r.page_id]) and r.n_chars == len(r.text)
+
+
+def test_word_counts_and_links_decide_where_no_tag_tells(spark):
+    """Pages with every telling tag and name taken away; none of them was used to label blocks."""
+    pages = [r.html or "" for r in spark.read.parquet(data_dir("sf0.01") + "/pages.parquet").collect()]
+    right = 0
+    for page in pages:
+        bare = re.sub(r"<(/?)(article|nav|footer|aside|form|header|main|section)\b[^>]*>", r"<\1div>", page)
+        bare = re.sub(r'<(\w+) (?:class|id|role)="[^"]*"', r"<\1", bare)
+        right += text(bare) == text(page)
+    assert right > 0.85 * len(pages)

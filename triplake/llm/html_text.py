@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -39,9 +40,11 @@ FURNITURE_WORDS = frozenset(
     "newsletter notice pagination popup promo promoted promotion related reply replies respond search share sharing "
     "sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split())
 
+# In a tag, quotes hold back a ">" only after "="; an apostrophe elsewhere is a character like others.
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|svg|iframe)\b.*?(?:</\1\s*>|\Z)"""
-    r"""|<[!?][^>]*>|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.I | re.S)
+    r"""<!--.*?(?:-->|(\Z))|<(script|style|noscript|template|title|svg|iframe)\b.*?(?:</\2\s*+>|(\Z))"""
+    r"""|<[!?][^>]*+>|<(/?)([a-z][a-z0-9:-]*+)((?:[^>=]|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+|[^>]*+)>""", re.I | re.S)
+_UNCLOSED = re.compile(r"<(?:!--|script|style|noscript|template|title|svg|iframe)", re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 
 
@@ -86,6 +89,23 @@ LABELLED = (
     (2, 0.0, 40, 0.0, 50, 0.0, 0, 1), (4, 0.0, 30, 0.0, 25, 0.0, 0, 1), (7, 0.0, 45, 0.0, 20, 0.0, 0, 1),
     (5, 0.0, 20, 0.0, 30, 0.0, 0, 1), (1, 0.0, 35, 0.0, 40, 0.0, 0, 1), (8, 0.0, 60, 0.0, 15, 0.0, 0, 1),
     (3, 0.0, 15, 0.0, 40, 0.0, 0, 1), (3, 0.0, 1, 1.0, 35, 0.0, 0, 1), (6, 0.0, 2, 1.0, 25, 0.0, 0, 1),
+    # untold adverts between a menu and a heading, and closing lines at the end of a page
+    (7, 0.0, 1, 1.0, 10, 0.0, 0, 0), (9, 0.0, 1, 1.0, 8, 0.0, 0, 0), (12, 0.0, 1, 1.0, 12, 0.0, 0, 0),
+    (6, 0.0, 1, 1.0, 7, 0.0, 0, 0), (14, 0.0, 2, 1.0, 9, 0.0, 0, 0), (10, 0.0, 1, 1.0, 16, 0.0, 0, 0),
+    (3, 0.0, 1, 1.0, 9, 0.0, 0, 0), (17, 0.0, 1, 1.0, 11, 0.0, 0, 0), (8, 0.0, 1, 1.0, 2, 0.0, 0, 0),
+    (9, 0.0, 50, 0.0, 0, 0.0, 0, 0), (12, 0.1, 30, 0.0, 0, 0.0, 0, 0), (20, 0.0, 70, 0.0, 0, 0.0, 0, 0),
+    (7, 0.0, 4, 0.0, 0, 0.0, 0, 0), (26, 0.0, 20, 0.0, 0, 0.0, 0, 0), (15, 0.0, 120, 0.0, 0, 0.0, 0, 0),
+    # headings after such an advert, short lines after headings, and last paragraphs before a closing line
+    (10, 0.0, 8, 0.0, 9, 0.0, 0, 1), (8, 0.0, 9, 0.0, 12, 0.0, 0, 1), (10, 0.0, 7, 0.0, 55, 0.0, 0, 1),
+    (12, 0.0, 12, 0.0, 1, 0.0, 0, 1), (2, 0.0, 10, 0.0, 60, 0.0, 0, 1), (14, 0.0, 10, 0.0, 45, 0.0, 0, 1),
+    (9, 0.0, 60, 0.0, 30, 0.0, 0, 1), (1, 0.0, 10, 0.0, 2, 0.0, 0, 1), (5, 0.0, 4, 0.0, 40, 0.0, 0, 1),
+    (40, 0.0, 30, 0.0, 9, 0.0, 0, 1), (5, 0.0, 40, 0.0, 12, 0.0, 0, 1), (12, 0.0, 50, 0.0, 20, 0.0, 0, 1),
+    (1, 0.0, 1, 0.0, 70, 0.0, 0, 1), (3, 0.0, 90, 0.0, 8, 0.0, 0, 1), (2, 0.0, 3, 0.0, 10, 0.0, 0, 1),
+    # long paragraphs at the start and the end of a page
+    (33, 0.0, 33, 0.0, 0, 0.0, 0, 1), (30, 0.0, 1, 0.0, 0, 0.0, 0, 1), (60, 0.0, 40, 0.0, 0, 0.0, 0, 1),
+    (33, 0.0, 0, 0.0, 1, 0.0, 0, 1), (35, 0.0, 0, 0.0, 8, 0.0, 0, 1), (30, 0.0, 2, 1.0, 9, 0.0, 0, 1),
+    (40, 0.0, 0, 0.0, 0, 0.0, 0, 1), (45, 0.0, 1, 1.0, 15, 0.0, 0, 1), (31, 0.0, 7, 0.0, 0, 0.0, 0, 1),
+    (90, 0.0, 1, 1.0, 5, 0.0, 0, 1), (120, 0.0, 15, 0.0, 0, 0.0, 0, 1), (70, 0.0, 0, 0.0, 12, 0.0, 0, 1),
 )
 
 
@@ -94,18 +114,20 @@ def blocks(page: str) -> list[Block]:
     found: list[Block] = []
     raw: list[str] = []
     linked: list[str] = []
-    around: list[tuple[str, int, tuple[int, ...]]] = []  # tag, place, and the elements around that look like furniture
-    inside: list[tuple[int, ...]] = []
-    in_link, at, elements = False, 0, 0
+    around: list[tuple[str, int, int]] = []  # tag, place, and the innermost element that looks like furniture
+    opened: Counter[str] = Counter()
+    parents = [0]  # of each element that looks like furniture, the next one around it; 0 stands for none
+    inside: list[int] = []
+    in_link, at = False, 0
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(raw)).split())
         if text:
             words = text.count(" ") + 1
             of_links = len(html.unescape(" ".join(linked)).split())
-            _, place, looks = around[-1] if around else ("", 0, ())
+            _, place, element = around[-1] if around else ("", 0, 0)
             found.append(Block(text, words, min(of_links / words, 1.0), place))
-            inside.append(looks)
+            inside.append(element)
         raw.clear()
         linked.clear()
 
@@ -115,12 +137,14 @@ def blocks(page: str) -> list[Block]:
             if in_link:
                 linked.append(text)
 
-    for m in _MARKUP.finditer(page):
+    # No tag can end behind the last ">". That part is text, up to a comment or script that is never closed.
+    tags_end = page.rfind(">") + 1
+    for m in _MARKUP.finditer(page, 0, tags_end):
         add(page[at:m.start()])
-        at = m.end()
-        if not m[3]:
+        at = m.end() if m[1] is None and m[3] is None else len(page)
+        if not m[5]:
             continue
-        closing, tag, attributes = bool(m[2]), m[3].lower(), m[4]
+        closing, tag, attributes = bool(m[4]), m[5].lower(), m[6]
         if tag == "a":
             in_link = not closing
         elif tag == "br":
@@ -131,23 +155,26 @@ def blocks(page: str) -> list[Block]:
                 continue
             if not closing:
                 if not attributes.endswith("/"):
-                    _, place, looks = around[-1] if around else ("", 0, ())
+                    _, place, element = around[-1] if around else ("", 0, 0)
                     place, furniture = _place(tag, attributes, place)
                     if furniture:
-                        elements += 1
-                        looks = (*looks, elements)
+                        parents.append(element)
+                        element = len(parents) - 1
                     elif tag in ARTICLE_TAGS:
-                        looks = ()
-                    around.append((tag, place, looks))
-            elif any(tag == t for t, *_ in around):
-                while around.pop()[0] != tag:
-                    pass
-    add(page[at:])
+                        element = 0
+                    around.append((tag, place, element))
+                    opened[tag] += 1
+            elif opened[tag]:
+                last = None
+                while last != tag:
+                    last = around.pop()[0]
+                    opened[last] -= 1
+    add(_UNCLOSED.split(page[at:], maxsplit=1)[0])
     flush()
-    return _without_wrappers(found, inside)
+    return _without_wrappers(found, inside, parents)
 
 
-def _without_wrappers(found: list[Block], inside: list[tuple[int, ...]]) -> list[Block]:
+def _without_wrappers(found: list[Block], inside: list[int], parents: list[int]) -> list[Block]:
     """Blocks in elements that look like furniture get place -1, unless the element encloses the main content.
 
     That is so if it holds several blocks and more than half of the words of
@@ -157,13 +184,17 @@ def _without_wrappers(found: list[Block], inside: list[tuple[int, ...]]) -> list
     """
     named = max((b.place for b in found), default=0)
     plain = [b.words * (1 - b.links) if b.place == named >= 0 else 0.0 for b in found]
-    held: dict[int, list[float]] = {}
-    for words, looks in zip(plain, inside):
-        for element in looks:
-            held.setdefault(element, []).append(words)
-    half = sum(plain) / 2
-    around = {e for e, words in held.items() if sum(words) > half and sum(w > 0 for w in words) > 1}
-    return [b if around.issuperset(looks) else b._replace(place=-1) for b, looks in zip(found, inside)]
+    held, blocks_held = [0.0] * len(parents), [0] * len(parents)
+    for words, element in zip(plain, inside):
+        held[element] += words
+        blocks_held[element] += words > 0
+    for element in range(len(parents) - 1, 0, -1):  # inner elements come after those around them
+        held[parents[element]] += held[element]
+        blocks_held[parents[element]] += blocks_held[element]
+    half, open_ = sum(plain) / 2, [True] * len(parents)
+    for element in range(1, len(parents)):
+        open_[element] = open_[parents[element]] and held[element] > half and blocks_held[element] > 1
+    return [b if open_[element] else b._replace(place=-1) for b, element in zip(found, inside)]
 
 
 def _place(tag: str, attributes: str, outside: int) -> tuple[int, bool]:
@@ -189,7 +220,7 @@ def describe(page: Sequence[Block]) -> list[tuple]:
             for a, b, c in zip(padded, page, padded[2:])]
 
 
-def train_tree(rows: Sequence[tuple], depth: int = 6) -> tuple | int:
+def train_tree(rows: Sequence[tuple], depth: int = 8) -> tuple | int:
     """A decision tree over rows that end in their label: a label, or (column, bound, up to it, above it)."""
     labels = [r[-1] for r in rows]
     common = max(sorted(set(labels)), key=labels.count)
