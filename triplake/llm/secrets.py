@@ -33,7 +33,9 @@ _HEX = re.compile(r"[0-9a-f]{16,}")  # a run is matched whole, so shorter ones n
 _DER_BASE64 = re.compile(r"M[A-P][A-Za-z0-9+/_-]{30,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
 _DER_HEX = re.compile(r"30[0-9a-fA-F]{60,}")
 _OPENSSH = re.compile(r"b3BlbnNzaC1rZXktdjE[A-Za-z0-9+/]+(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
-_TOKEN = re.compile(r"ey[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+# A run of token characters before a dot, and what follows it in a signed token.
+_TOKEN_HEAD = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{10,}+(?=\.)")
+_TOKEN_REST = re.compile(r"\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]*+")
 _WORD = re.compile(r"[A-Za-z0-9+/_-]")
 
 
@@ -53,17 +55,17 @@ def _decode(text: str) -> bytes:
         return b""
 
 
-def _element(data: bytes, at: int) -> tuple[int, int, int] | None:
-    """Tag, start and end of the DER element at ``at``; None if it doesn't fit into ``data``."""
-    if at + 2 > len(data):
+def _element(data: bytes, at: int, limit: int) -> tuple[int, int, int] | None:
+    """Tag, start and end of the DER element at ``at``; None if it ends after ``limit``."""
+    if at + 2 > limit:
         return None
     tag, length, start = data[at], data[at + 1], at + 2
     if length & 0x80:
         size = length & 0x7F
-        if not 1 <= size <= 4 or start + size > len(data):
+        if not 1 <= size <= 4 or start + size > limit:
             return None
         length, start = int.from_bytes(data[start:start + size], "big"), start + size
-    return (tag, start, start + length) if start + length <= len(data) else None
+    return (tag, start, start + length) if start + length <= limit else None
 
 
 def key_length(data: bytes) -> int:
@@ -73,18 +75,18 @@ def key_length(data: bytes) -> int:
     key, by an elliptic-curve secret, or by an algorithm and a wrapped key.
     The inner lengths must fill the outer one exactly.
     """
-    outer = _element(data, 0)
+    outer = _element(data, 0, len(data))
     if outer is None or outer[0] != 0x30:
         return 0
     tags, at = [], outer[1]
     while at < outer[2]:
-        inner = _element(data[:outer[2]], at)
+        inner = _element(data, at, outer[2])
         if inner is None:
             return 0
         if not tags and data[inner[1]:inner[2]] not in (b"\x00", b"\x01"):
             return 0
         if inner[0] == 0x30 and len(tags) == 1:
-            name = _element(data[:inner[2]], inner[1])
+            name = _element(data, inner[1], inner[2])
             if name is None or name[0] != 0x06:
                 return 0
         tags.append(inner[0])
@@ -127,6 +129,18 @@ def _encoded_end(text: str, start: int, symbols: int) -> int:
     return at
 
 
+def _tokens(text: str) -> list[Span]:
+    """What has the shape of a signed token: a head that starts like encoded JSON, and two more parts."""
+    found, end = [], 0
+    for head in _TOKEN_HEAD.finditer(text):
+        start = text.find("ey", max(head.start(), end), head.end() - 8)
+        rest = _TOKEN_REST.match(text, head.end()) if start >= 0 else None
+        if rest:
+            end = rest.end()
+            found.append(Span(start, end, "token"))
+    return found
+
+
 def _structures(text: str) -> list[Span]:
     found = []
     for m in _DER_BASE64.finditer(text):
@@ -136,8 +150,7 @@ def _structures(text: str) -> list[Span]:
         if n := key_length(bytes.fromhex(m[0][:len(m[0]) // 2 * 2])):
             found.append(Span(m.start(), m.start() + 2 * n, "key"))
     found += [Span(*m.span(), "key") for m in _OPENSSH.finditer(text) if _is_openssh_key(_decode(m[0]))]
-    found += [Span(*m.span(), "token") for m in _TOKEN.finditer(text) if _is_token(m[0])]
-    return found
+    return found + [s for s in _tokens(text) if _is_token(text[s.start:s.end])]
 
 
 def find(text: str) -> list[Span]:
