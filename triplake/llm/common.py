@@ -9,8 +9,15 @@ from triplake.session import shared_dir
 from triplake.sources.tables import table_path
 
 
+# Texts passed to Python at a time; long ones would otherwise fill a worker's memory.
+BATCH_ROWS = 2_000
+
+
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table of a staging folder."""
+    """One input table of a staging folder; the session passes its rows to Python in small batches."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, str(BATCH_ROWS))
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Callable, Iterator, Sequence
+import unicodedata
+from array import array
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -19,7 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, normalizers, pre_tokenizers
+from tokenizers import Tokenizer, pre_tokenizers
 
 from triplake.llm.common import read, saved
 
@@ -36,11 +38,7 @@ SAMPLED_DOCS = 32
 # How often a cut between shards is turned towards the line between the middles of its two sides.
 CUT_STEPS = 10
 # Encoded words a task remembers before it starts afresh.
-CACHED_WORDS = 1_000_000
-
-# Stands between words that are encoded in one go.
-_MARK = "\x01"
-
+CACHED_WORDS = 200_000
 
 class _Words:
     """A tokenizer and the ids of the words it has met, as bytes of 32-bit ids."""
@@ -48,57 +46,40 @@ class _Words:
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
-        # Lower-case ASCII letters need no normalising and no finding of word bounds.
-        self.letters = Tokenizer.from_str(definition)
-        self.letters.normalizer = normalizers.Sequence([])
-        self.letters.pre_tokenizer = pre_tokenizers.Sequence(
-            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-        self.known = {"": b""}
-        self.mark = self.ids(_MARK)
-        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
-        self.ends_word[[i for t, i in self.tokenizer.get_vocab().items() if t.endswith("</w>")]] = True
-
-    def ids(self, text: str, tokenizer: Tokenizer | None = None) -> np.ndarray:
-        found = (tokenizer or self.tokenizer).encode_batch_fast([text], add_special_tokens=False)
-        return np.array(found[0].ids, "<u4")
-
-    def _learn(self, words: list[str], between: str, ends: Callable[[np.ndarray], np.ndarray], skip: int,
-               tokenizer: Tokenizer | None = None) -> bool:
-        """Encode many words as one line and cut its ids where ``ends`` says; false if the cuts don't add up."""
-        ids = self.ids(between.join([*words, ""]), tokenizer)
-        cuts = (np.flatnonzero(ends(ids)) + 1).tolist()
-        if len(cuts) != len(words):
-            return False
-        data, at = ids.tobytes(), 0
-        for word, cut in zip(words, cuts):
-            self.known[word] = data[4 * at:4 * (cut - skip)]
-            at = cut
-        return True
+        self._normal, self._cut = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self._model, self._bytes = self.tokenizer.model, pre_tokenizers.ByteLevel(False, use_regex=False)
+        self._letters: dict[str, str] = {}
+        self._known: dict[str, bytes] = {}
+
+    def ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _encode(self, word: str) -> bytes:
+        """One word, step by step as the tokenizer takes whole texts; that is quicker for short ones."""
+        if word.isalpha() and word.islower() and unicodedata.is_normalized("NFC", word):
+            # There is nothing to normalise or cut.
+            parts = [word if word.isascii() else "".join([self._letters.get(c) or self._letter(c) for c in word])]
+        else:
+            parts = [part for part, _ in self._cut.pre_tokenize_str(self._normal.normalize_str(word))]
+        return array("I", [token.id for part in parts for token in self._model.tokenize(part)]).tobytes()
+
+    def _letter(self, letter: str) -> str:
+        """How the vocabulary writes a letter's bytes."""
+        self._letters[letter] = self._bytes.pre_tokenize_str(letter)[0][0]
+        return self._letters[letter]
 
     def ids_of(self, words: list[str]) -> list[bytes]:
-        """The ids of each word. Letters are one word to the tokenizer too; others are told apart by a mark.
-
-        ASCII words must be in lower case.
-        """
-        if len(self.known) > CACHED_WORDS:
-            self.known = {"": b""}
-        new = [w for w in words if w not in self.known]
-        letters = [w for w in new if w.isalpha()]
-        others = [w for w in new if not w.isalpha()]
-        for ascii_only in (True, False):
-            some = [w for w in letters if w.isascii() == ascii_only]
-            for at in range(0, len(some), 1000):
-                part = some[at:at + 1000]
-                if not self._learn(part, " ", lambda ids: self.ends_word[ids], 0, self.letters if ascii_only else None):
-                    others += part
-        for at in range(0, len(others), 1000):
-            part = others[at:at + 1000]
-            if len(self.mark) != 1 or not self._learn(part, f" {_MARK} ", lambda ids: ids == self.mark[0], 1):
-                self.known.update({w: self.ids(w).tobytes() for w in part})
-        return [self.known[w] for w in words]
-
-
-_words = lru_cache(maxsize=2)(_Words)
+        """The ids of each word. ASCII words must be in lower case."""
+        if len(self._known) > CACHED_WORDS:
+            self._known = {}
+        known = self._known
+        for word in words:
+            if word not in known:
+                known[word] = self._encode(word)
+        return [known[word] for word in words]
+
+
+_words = lru_cache(maxsize=1)(_Words)
 
 
 def encode(texts: pa.Array, definition: str) -> list[np.ndarray]:
@@ -110,7 +91,7 @@ def encode(texts: pa.Array, definition: str) -> list[np.ndarray]:
     """
     words = _words(definition)
     texts = pc.fill_null(texts, "")
-    whole = pc.or_(pc.match_substring(texts, "<|"), pc.match_substring(texts, _MARK))
+    whole = pc.match_substring(texts, "<|")
     plain = pc.ascii_lower(pc.replace_substring(pc.if_else(whole, "", texts), "\n", " "))
     apart = pc.split_pattern(pc.replace_substring_regex(plain, r"([a-z0-9])([.,;:!?%$&*#|])", r"\1 \2"), " ")
     used = apart.flatten().dictionary_encode()
