@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from conftest import trips_frame, ts
+from conftest import data_dir, trips_frame, ts
 from oracle_compare import multiset
 
 from triplake import jobs
@@ -68,3 +68,60 @@ def test_multiset_comparison_counts_missing_and_extra_rows(spark):
         return trips_frame(spark, [{"fare_amount": f} for f in fares]).withColumnRenamed("source_month", "month")
     got = jobs.compare_multisets(rows(1.0, 1.0, 2.0, 3.0), rows(1.0, 2.0, 2.0, 2.0, 4.0)).first()
     assert tuple(got) == ("2025-08", 4, 5, 2, 3)
+
+
+def close(rows):
+    """Rows in order, sums of doubles rounded."""
+    return sorted((tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in rows), key=str)
+
+
+def named(spark, data):
+    """Every clean trip, and the lookup rows of each zone id."""
+    by_id = {}
+    for z in jobs.normalize_zones(spark, data).collect():
+        by_id.setdefault(z.location_id, []).append(z)
+    return jobs.clean_trips(spark, data).collect(), by_id
+
+
+def total(values):
+    values = [v for v in values if v is not None]
+    return sum(values) if values else None
+
+
+def test_dropoff_zone_hours_against_a_loop(spark):
+    data, groups = data_dir("sf0.001"), {}
+    rows, by_id = named(spark, data)
+    for t in rows:
+        for z in by_id.get(t.DOLocationID, []):
+            groups.setdefault((t.dropoff_ts.replace(minute=0, second=0, microsecond=0), z.borough, z.zone), []).append(t)
+    want = [(*k, len(g), total(t.passenger_count for t in g), total(t.trip_distance for t in g),
+             total(t.trip_distance for t in g) / len(g), total(t.gross_revenue for t in g), total(t.tip_amount for t in g))
+            for k, g in groups.items()]
+    assert close(jobs.dropoff_zone_hourly_metrics(spark, data).collect()) == close(want)
+
+
+def test_airport_trips_against_a_loop(spark):
+    data, days = data_dir("sf0.01"), {}
+    rows, by_id = named(spark, data)
+    airports = {i for i, zs in by_id.items() if any(z.service_zone == "Airports" for z in zs)}
+    for t in rows:
+        if {t.PULocationID, t.DOLocationID} & airports:
+            days.setdefault(t.pickup_ts.replace(hour=0, minute=0, second=0, microsecond=0), []).append(t)
+    want = [(d, len(g), sum(t.PULocationID in airports for t in g), sum(t.DOLocationID in airports for t in g),
+             sum(t.RatecodeID == 2 for t in g), total(t.gross_revenue for t in g)) for d, g in days.items()]
+    assert airports and close(jobs.airport_trip_profile(spark, data).collect()) == close(want)
+
+
+def test_top_zones_are_the_first_ten_of_each_day(spark):
+    data, days = data_dir("sf0.01"), {}
+    rows, by_id = named(spark, data)
+    for t in rows:
+        day = days.setdefault(t.pickup_ts.replace(hour=0, minute=0, second=0, microsecond=0), {})
+        for z in by_id.get(t.PULocationID, []):
+            day.setdefault((z.borough, z.zone), []).append(t)
+    want = []
+    for day, names in days.items():
+        sums = [(total(t.gross_revenue for t in g), len(g), b, z) for (b, z), g in names.items()]
+        sums.sort(key=lambda s: (s[0] is None, -round(s[0] or 0, 6), -s[1], s[2] or "", s[3] or ""))
+        want += [(day, i + 1, b, z, n, r) for i, (r, n, b, z) in enumerate(sums[:10])]
+    assert close(jobs.top_revenue_zones_daily(spark, data).collect()) == close(want)

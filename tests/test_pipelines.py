@@ -86,15 +86,12 @@ def test_merge_deletes_groups_left_without_trips(spark):
     zones = spark.createDataFrame([(10, "B", "Z", "S")],
                                   "location_id int, borough string, zone string, service_zone string")
     root = _root(spark)
-    merge.write_silver(trips, f"{root}/silver")
-    built = spark.read.parquet(f"{root}/silver")
-    merge.write_gold(gold.zone_hourly_metrics(built, zones), f"{root}/zh", "pickup_hour")
-    merge.write_gold(gold.payment_type_metrics(built), f"{root}/pd", "service_day")
+    merge.refresh_months(spark, trips, zones, ["2025-07", "2025-08"], f"{root}/silver", f"{root}/zh", f"{root}/pd")
+    assert spark.sql(merge.ZONE_HOURLY_SQL.format(path=f"{root}/zh")).count() == 2
     remaining = trips.filter(F.col("source_month") != "2025-07")
-    merge.refresh_months(spark, remaining, zones, ["2025-07"], f"{root}/silver",
-                         f"{root}/zh", f"{root}/pd")
-    hours = [r["pickup_hour"] for r in merge.read_gold(spark, f"{root}/zh").collect()]
-    days = [r["service_day"] for r in merge.read_gold(spark, f"{root}/pd").collect()]
+    merge.refresh_months(spark, remaining, zones, ["2025-07"], f"{root}/silver", f"{root}/zh", f"{root}/pd")
+    hours = [r["pickup_hour"] for r in spark.sql(merge.ZONE_HOURLY_SQL.format(path=f"{root}/zh")).collect()]
+    days = [r["service_day"] for r in spark.sql(merge.PAYMENT_DAILY_SQL.format(path=f"{root}/pd")).collect()]
     assert hours == [dt.datetime(2025, 8, 10, 10, 0)]
     assert days == [dt.datetime(2025, 8, 10, 0, 0)]
 
@@ -144,22 +141,23 @@ def test_refresh_interrupted_before_gold_is_completed_by_the_next(spark, monkeyp
     zones = silver.normalize_zones(tables.read_zone_lookup(spark, d))
     root = _root(spark)
     merge.write_silver(trips, f"{root}/silver")
-    built = spark.read.parquet(f"{root}/silver")
-    merge.write_gold(gold.zone_hourly_metrics(built, zones), f"{root}/zh", "pickup_hour")
+    merge.update_sums(spark, f"{root}/silver", f"{root}/zh", lambda rows: merge.zone_hour_sums(rows, zones))
     # The refresh removes August's trips, then dies before its gold step (a made-up failure).
     without_august = trips.filter(F.col("source_month") != "2025-08")
 
     def fail(*args, **kwargs):
         raise RuntimeError("injected failure")
 
-    original = merge.merge_zone_hourly
-    monkeypatch.setattr(merge, "merge_zone_hourly", fail)
+    original = merge.zone_hour_sums
+    monkeypatch.setattr(merge, "zone_hour_sums", fail)
     with pytest.raises(RuntimeError):
         merge.refresh_months(spark, without_august, zones, ["2025-08"], f"{root}/silver", f"{root}/zh")
-    monkeypatch.setattr(merge, "merge_zone_hourly", original)
-    merge.refresh_months(spark, without_august, zones, ["2025-08"], f"{root}/silver", f"{root}/zh")
+    monkeypatch.setattr(merge, "zone_hour_sums", original)
+    # The next refresh is of another month and mends August too.
+    merge.refresh_months(spark, trips, zones, ["2025-03"], f"{root}/silver", f"{root}/zh")
+    assert merge.months_out_of_date(spark, f"{root}/silver", f"{root}/zh") == []
     expected = gold.zone_hourly_metrics(spark.read.parquet(f"{root}/silver"), zones)
-    assert multiset(merge.read_gold(spark, f"{root}/zh").collect()) == multiset(expected.collect())
+    assert multiset(spark.sql(merge.ZONE_HOURLY_SQL.format(path=f"{root}/zh")).collect()) == multiset(expected.collect())
 
 
 def test_landed_report_equals_typed_report(spark):

@@ -71,14 +71,17 @@ def test_landed_months_are_read_alone(spark, tmp_path):
     assert files and all("month=2025-08" in f for f in files)
 
 
-def test_gold_merges_read_the_affected_months_of_silver(spark, tmp_path):
+def test_only_changed_months_are_summed_again(spark, tmp_path):
     from triplake.operators import merge
-    jobs.clean_trips(spark, data_dir("sf0.001")).write.parquet(f"{tmp_path}/silver")
-    silver = spark.read.parquet(f"{tmp_path}/silver")
-    assert "GreaterThanOrEqual(pickup_ts,2025-08-01" in plan(merge.in_periods(silver, ["2025-08"]))
-    kept = merge.in_periods(silver, ["2025-08", "2026-12"])
-    months = {r[0].strftime("%Y-%m") for r in kept.select("pickup_ts").collect()}
-    assert months == {"2025-08"}
+    from triplake.sources import tables
+    trips = tables.read_trip_records(spark, data_dir("sf0.001"))
+    out_of_date = lambda: merge.months_out_of_date(spark, f"{tmp_path}/silver", f"{tmp_path}/sums")
+    merge.write_silver(trips, f"{tmp_path}/silver")
+    assert len(out_of_date()) == 8
+    merge.update_sums(spark, f"{tmp_path}/silver", f"{tmp_path}/sums", merge.payment_day_sums)
+    assert out_of_date() == []
+    merge.write_silver(trips, f"{tmp_path}/silver", ["2025-08"])
+    assert out_of_date() == ["2025-08"]
 
 
 def test_intermediates_are_deleted(spark, tmp_path):

@@ -6,7 +6,7 @@ import math
 import tempfile
 
 import pytest
-from conftest import trips_frame
+from conftest import data_dir, trips_frame
 from pyspark.sql import functions as F
 
 from triplake import schemas
@@ -396,18 +396,31 @@ def test_kafka_source_seeks_to_the_start_offset():
 
 
 def test_landing_check_fails_on_missing_or_short_batches(spark):
-    processed = spark.createDataFrame(
-        [(10, "yellow", "2025-08", 1, 3, 0), (11, "yellow", "2025-08", 2, 2, 0)],
-        "msg_offset long, dataset string, month string, batch_id long, n_records int, epoch long")
+    landed = spark.createDataFrame([("yellow", "2025-08", 1, 3), ("yellow", "2025-08", 2, 2)],
+                                   "dataset string, month string, batch_id long, lines long")
     ts_ = dt.datetime(2025, 9, 1, tzinfo=dt.timezone.utc)
     acks = spark.createDataFrame([(10, "R", "yellow", "2025-08", 1, 3, ts_),
                                   (11, "R", "yellow", "2025-08", 2, 2, ts_)],
                                  schemas.PUBLISH_LOG_SCHEMA)
-    stream_ingest._require_landed(processed, acks)
+    stream_ingest.require_landed(landed, acks)
     short = acks.unionByName(spark.createDataFrame(
         [(12, "R", "yellow", "2025-08", 3, 1, ts_)], schemas.PUBLISH_LOG_SCHEMA))
     with pytest.raises(RuntimeError):
-        stream_ingest._require_landed(processed, short)
+        stream_ingest.require_landed(landed, short)
     with pytest.raises(RuntimeError):
-        stream_ingest._require_landed(processed.filter("batch_id = 1").unionByName(
-            spark.createDataFrame([(11, "yellow", "2025-08", 2, 1, 0)], processed.schema)), acks)
+        stream_ingest.require_landed(landed.withColumn("lines", F.lit(2)), acks)
+    with pytest.raises(RuntimeError):  # a file that another run left behind
+        stream_ingest.require_landed(landed, acks.filter("batch_id = 1"))
+
+
+@pytest.mark.parametrize("job", ["consume_queue_to_bronze", "stream_clean_trips", "stream_zone_hourly_metrics",
+                                 "stream_quality_counts", "stream_bounded_drain", "drain_in_rounds",
+                                 "resume_bronze_landing"])
+def test_an_empty_topic_gives_no_rows(spark, tmp_path, job):
+    from triplake import jobs
+    for table in ("queue_messages", "publish_log", "zone_lookup"):
+        rows = spark.read.parquet(f"{data_dir('sf0.001')}/{table}.parquet")
+        (rows if table == "zone_lookup" else rows.limit(0)).write.parquet(f"{tmp_path}/{table}.parquet")
+    result = getattr(jobs, job)(spark, str(tmp_path))
+    assert result.count() == 0
+    assert result.columns == getattr(jobs, job)(spark, data_dir("sf0.001")).columns

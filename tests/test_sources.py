@@ -1,5 +1,6 @@
 """File readers: glob scans across months with drifting schemas, scans by month, the zone CSV."""
 
+import json
 import os
 import tempfile
 
@@ -8,8 +9,11 @@ from conftest import trips_frame
 from pyspark.sql import functions as F
 
 from triplake import schemas
+from triplake.operators.batching import assign_batches
 from triplake.operators.silver import normalize_zones
-from triplake.sources.trips import scan_monthly_files, scan_parquet_glob
+from triplake.plans.stream_ingest import ingest_files, landed_lines, require_landed
+from triplake.sources.bronze import landed_counts
+from triplake.sources.trips import page_rows, read_source_months, scan_monthly_files, scan_parquet_glob
 from triplake.sources.zones import read_zone_csv
 
 
@@ -69,3 +73,44 @@ def test_zone_csv_padding_and_trim(spark):
 def test_zone_csv_missing_fails(spark):
     with pytest.raises(Exception):
         read_zone_csv(spark, os.path.join(_scratch(spark), "absent.csv")).collect()
+
+
+def test_a_page_of_a_monthly_file_equals_the_same_page_of_the_table(spark):
+    root = _scratch(spark)
+    trips = trips_frame(spark, [{"fare_amount": float(i)} for i in range(200)], "2025-07")
+    rows = trips.orderBy("source_row").select(*schemas.TRIP_COLUMNS)
+    rows.coalesce(1).write.parquet(f"{root}/one/yellow_tripdata_2025-07.parquet")
+    # A month as a folder of part files, in order by name.
+    rows.repartitionByRange(4, "fare_amount").sortWithinPartitions("fare_amount").write.parquet(
+        f"{root}/parts/yellow_tripdata_2025-07.parquet")
+    want = sorted(tuple(r) for r in page_rows(trips, "2025-07", 60, 30).collect())
+    for source in ("one", "parts"):
+        read = read_source_months(spark, f"{root}/{source}", "yellow", ["2025-07"])
+        assert sorted(tuple(r) for r in page_rows(read, "2025-07", 60, 30).collect()) == want
+        batches = assign_batches(read, ["2025-07"], chunk=50, size=20)
+        assert [tuple(r) for r in batches.orderBy("row_index").select("fare_amount", "batch_id", "position").collect()] == \
+            [(float(i), i // 50 * 3 + i % 50 // 20 + 1, i % 50 % 20) for i in range(200)]
+
+
+def test_files_go_through_the_queue_to_bronze_and_their_lines_are_counted(spark):
+    root = _scratch(spark)
+    trips = trips_frame(spark, [{"fare_amount": float(i)} for i in range(50)], "2025-07")
+    trips.orderBy("source_row").select(*schemas.TRIP_COLUMNS).coalesce(1).write.parquet(
+        f"{root}/raw/yellow_tripdata_2025-07.parquet")
+    result = ingest_files(spark, f"{root}/raw", ["2025-07"], f"{root}/lake", chunk=20, size=10)
+    assert (result.published, result.consumed) == (5, 5)
+    lines = landed_lines(spark, result.bronze_root, "yellow", ["2025-07"]).orderBy("file_path", "line_no").collect()
+    assert [json.loads(r.line)["fare_amount"] for r in lines] == [float(i) for i in range(50)]
+
+    acks = spark.read.parquet(f"{root}/lake/publish_log")
+    counts = lambda: landed_counts(spark, result.bronze_root, "yellow", ["2025-07"])
+    require_landed(counts(), acks)
+    # Cut one landed file short, as a lost write would.
+    file = spark.read.text(f"{result.bronze_root}/dataset=yellow/month=2025-07/batch=00003").inputFiles()[0]
+    with open(file.replace("file://", ""), "w", encoding="utf-8") as f:
+        f.write("{}\n")
+    crc = os.path.join(os.path.dirname(file.replace("file://", "")), "." + os.path.basename(file) + ".crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    with pytest.raises(RuntimeError, match="batch_id=3"):
+        require_landed(counts(), acks)

@@ -179,19 +179,6 @@ def page_rows(spark: SparkSession, data_dir: str, month: str = MONTH, limit: int
 
 # -- month refresh and merges -------------------------------------------------------
 
-def _silver_with_gold(spark: SparkSession, data_dir: str, root: str, table: str) -> tuple[str, str]:
-    """Silver and one gold table built earlier from the same input."""
-    silver_path, gold_path = f"{root}/silver", f"{root}/{table}"
-    merge.write_silver(_trips(spark, data_dir), silver_path)
-    built = spark.read.parquet(silver_path)
-    if table == "gold_zone_hourly":
-        merge.write_gold(gold.zone_hourly_metrics(built, _zones(spark, data_dir)), gold_path,
-                         "pickup_hour")
-    else:
-        merge.write_gold(gold.payment_type_metrics(built), gold_path, "service_day")
-    return silver_path, gold_path
-
-
 def silver_month_upsert(spark: SparkSession, data_dir: str,
                         months: Sequence[str] = REFRESH_MONTHS) -> DataFrame:
     """Silver built earlier, then the listed months replaced; all of silver after the run."""
@@ -205,28 +192,30 @@ def silver_month_upsert(spark: SparkSession, data_dir: str,
 
 def gold_zone_hourly_merge(spark: SparkSession, data_dir: str,
                            months: Sequence[str] = REFRESH_MONTHS) -> DataFrame:
-    """Zone-hour gold after merging the refreshed months' groups."""
+    """Silver and zone-hour gold built earlier, then the listed months refreshed; gold after the run."""
     root = new_run_dir(spark, "gold_zone_hourly_merge")
-    silver_path, zone_path = _silver_with_gold(spark, data_dir, root, "gold_zone_hourly")
-    merge.refresh_months(spark, _trips(spark, data_dir), _zones(spark, data_dir), months,
-                         silver_path, zone_gold_path=zone_path)
-    # The trailing view reads the table's folder on every use, so it follows the merge.
-    columns = ", ".join(gold.ZONE_HOURLY_COLUMNS)
-    table = f"(SELECT {columns} FROM parquet.`{zone_path}`) AS g"
+    trips, zones = _trips(spark, data_dir), _zones(spark, data_dir)
+    silver_path, sums_path = f"{root}/silver", f"{root}/gold_zone_hourly"
+    merge.write_silver(trips, silver_path)
+    merge.update_sums(spark, silver_path, sums_path, lambda rows: merge.zone_hour_sums(rows, zones))
+    merge.refresh_months(spark, trips, zones, months, silver_path, zone_sums_path=sums_path)
+    table = merge.ZONE_HOURLY_SQL.format(path=sums_path)
+    # The trailing view reads the table's folder on every use, so it follows later refreshes.
     spark.sql(gold.LATEST_HOURLY_VIEW_SQL.format(
-        kind="TEMPORARY VIEW", view="latest_hourly_view", table=table, days=7))
-    return merge.read_gold(spark, zone_path)
-
+        kind="TEMPORARY VIEW", view="latest_hourly_view", table=f"({table}) AS g", days=7))
+    return spark.sql(table)
 
 
 def gold_payment_type_merge(spark: SparkSession, data_dir: str,
                             months: Sequence[str] = REFRESH_MONTHS) -> DataFrame:
-    """Payment-day gold after merging the refreshed months' days."""
+    """Silver and payment-day gold built earlier, then the listed months refreshed; gold after the run."""
     root = new_run_dir(spark, "gold_payment_type_merge")
-    silver_path, pay_path = _silver_with_gold(spark, data_dir, root, "gold_payment_daily")
-    merge.refresh_months(spark, _trips(spark, data_dir), _zones(spark, data_dir), months,
-                         silver_path, payment_gold_path=pay_path)
-    return merge.read_gold(spark, pay_path)
+    trips = _trips(spark, data_dir)
+    silver_path, sums_path = f"{root}/silver", f"{root}/gold_payment_daily"
+    merge.write_silver(trips, silver_path)
+    merge.update_sums(spark, silver_path, sums_path, merge.payment_day_sums)
+    merge.refresh_months(spark, trips, _zones(spark, data_dir), months, silver_path, payment_sums_path=sums_path)
+    return spark.sql(merge.PAYMENT_DAILY_SQL.format(path=sums_path))
 
 
 # -- quality of landed bronze -------------------------------------------------------

@@ -1,54 +1,48 @@
-"""Refreshing silver months and merging the refreshed groups into gold.
+"""Refreshing silver months, and gold tables that follow from partial sums per month.
 
 Silver is stored partitioned by ``source_month``; a refresh rewrites only the
 listed month partitions (dynamic partition overwrite) and leaves the others
-untouched. Gold tables are stored partitioned by pickup month: a merge
-recomputes only the affected groups from silver, keeps every other group's
-stored row as it is, and rewrites only the month partitions holding
-affected groups.
+untouched. Each gold table is kept as partial sums of its groups per source
+month, partitioned alike. A refresh replaces the sums of its months, and
+reading the table adds up those of all months, so groups that share trips of
+several months stay right without being looked up.
+
+A month's sums are out of date if its silver files are newer. Every refresh
+replaces all that are, so the next one completes one that died halfway.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.operators import gold
+from triplake.operators.dimensions import payment_dimension
 from triplake.operators.silver import clean_trips
 from triplake.session import cut_lineage, path_exists
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
+def write_months(rows: DataFrame, path: str, months: Sequence[str] | None = None) -> None:
+    """Write a table partitioned by ``source_month``.
 
-def write_silver(trips: DataFrame, path: str, months: Sequence[str] | None = None) -> None:
-    """Write silver partitioned by source month.
-
-    ``months=None`` rebuilds every month. Otherwise only the listed months
-    are replaced; a listed month that yields no silver rows is emptied.
+    ``months=None`` replaces the whole table. Otherwise ``rows`` holds the
+    listed months, and only these are replaced; one without rows is emptied.
     """
-    spark = trips.sparkSession
-    src = trips if months is None else trips.filter(F.col("source_month").isin(list(months)))
-    silver = clean_trips(src, keep=["source_month"])
     if months is None:
-        (silver.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy("source_month").parquet(path))
         return
-    written = Observation("silver_months")
-    (silver.observe(written, F.collect_set("source_month").alias("months"))
+    written = Observation("written")
+    (rows.observe(written, F.collect_set("source_month").alias("months"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("source_month").parquet(path))
-    present = _observed_months(written)
-    empty_schema = silver.drop("source_month").schema
-    for month in sorted(set(months) - present):
-        (spark.createDataFrame([], empty_schema).write.mode("overwrite")
-         .parquet(f"{path.rstrip('/')}/source_month={month}"))
+    spark = rows.sparkSession
+    nothing = spark.createDataFrame([], rows.drop("source_month").schema)
+    for month in sorted(set(months) - _observed_months(written)):
+        nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/source_month={month}")
 
 
 def _observed_months(written: Observation) -> set[str]:
@@ -62,186 +56,76 @@ def _observed_months(written: Observation) -> set[str]:
         return set()
 
 
-def zone_hour_keys(silver: DataFrame, zones: DataFrame) -> DataFrame:
-    """The zone-hour gold keys the given silver rows contribute to."""
-    return (gold.with_pickup_zone(silver, zones)
-            .select(gold.pickup_hour().alias("pickup_hour"), "pickup_borough", "pickup_zone")
-            .distinct())
-
-
-def payment_days(silver: DataFrame) -> DataFrame:
-    return silver.select(gold.service_day().alias("service_day")).distinct()
-
-
-PERIOD_COLUMN = "pickup_month"
-
-
-def _period(time_col: str):
-    return F.date_format(F.col(time_col), "yyyy-MM")
-
-
-def write_gold(df: DataFrame, path: str, time_col: str) -> None:
-    """Write a gold table partitioned by the month of ``time_col``.
-
-    Refreshes replace whole source months, whose trips span every day of the
-    month, so a month is the natural unit of rewriting. A month holds at most
-    one row per hour (or day) and zone or payment name, so it is written by
-    one task as one file.
-    """
-    (df.withColumn(PERIOD_COLUMN, _period(time_col)).repartition(PERIOD_COLUMN)
-     .write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy(PERIOD_COLUMN).parquet(path))
-
-
-def read_gold(spark: SparkSession, path: str) -> DataFrame:
-    """A gold table written by ``write_gold``, without its partition column."""
-    return spark.read.parquet(path).drop(PERIOD_COLUMN)
-
-
-def affected_periods(keys: DataFrame, time_col: str) -> list[str]:
-    """Months of the affected groups: the refreshed months plus any month their
-    out-of-month pickups fall in."""
-    return [r[0] for r in keys.select(_period(time_col)).distinct().collect()]
-
-
-def in_periods(silver: DataFrame, periods: Sequence[str]) -> DataFrame:
-    """Silver trips picked up in the given months.
-
-    The months become ranges of ``pickup_ts``, which Parquet statistics test
-    before any row group is read.
-    """
-    picked = F.lit(False)
-    for year, month in sorted((int(p[:4]), int(p[5:7])) for p in periods if p):
-        low, high = dt.datetime(year, month, 1), dt.datetime(year + month // 12, month % 12 + 1, 1)
-        at = F.col("pickup_ts")
-        picked = picked | ((at >= F.lit(low).cast("timestamp_ntz")) & (at < F.lit(high).cast("timestamp_ntz")))
-    return silver.filter(picked)
-
-
-def _null_safe_on(keys: list[str], left: DataFrame, right: DataFrame):
-    """Join condition equating the key columns, a null equal to a null."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
-def merge_zone_hourly(old_gold: DataFrame, silver: DataFrame, zones: DataFrame,
-                      affected: DataFrame) -> DataFrame:
-    """Old gold with the ``affected`` groups recomputed from all of silver.
-
-    A group left without trips disappears; every other group keeps its
-    stored row.
-    """
-    keys = gold.ZONE_HOURLY_KEYS
-    hours = affected.select("pickup_hour").distinct()
-    candidates = silver.join(hours, gold.pickup_hour() == hours["pickup_hour"], "left_semi")
-    fresh = gold.zone_hourly_metrics(candidates, zones)
-    recomputed = fresh.join(affected, _null_safe_on(keys, fresh, affected), "left_semi")
-    kept = old_gold.join(affected, _null_safe_on(keys, old_gold, affected), "left_anti")
-    return kept.unionByName(recomputed)
-
+def write_silver(trips: DataFrame, path: str, months: Sequence[str] | None = None) -> None:
+    """Write the clean trips of all months, or replace those of the listed ones."""
+    source = trips if months is None else trips.filter(F.col("source_month").isin(list(months)))
+    write_months(clean_trips(source, keep=["source_month"]), path, months)
+
+
+def zone_hour_sums(silver: DataFrame, zones: DataFrame) -> DataFrame:
+    """Sums of each source month's trips per zone-hour group."""
+    return gold.with_pickup_zone(silver, zones).groupBy(
+        "source_month", gold.pickup_hour().alias("pickup_hour"), "pickup_borough", "pickup_zone").agg(
+        *gold.zone_hourly_aggregates()).drop("avg_miles")
+
+
+def payment_day_sums(silver: DataFrame) -> DataFrame:
+    """Sums of each source month's trips per pickup day and payment name."""
+    names = F.broadcast(payment_dimension(silver.sparkSession))
+    return silver.join(names, "payment_type", "left").groupBy(
+        "source_month", gold.service_day().alias("service_day"), "description").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("gross_revenue").alias("revenue"),
+        F.sum("fare_per_mile").alias("fares_per_mile"), F.count("fare_per_mile").alias("fares"))
+
+
+#: The zone-hour gold table over the folder ``path`` of its sums.
+ZONE_HOURLY_SQL = """
+SELECT pickup_hour, pickup_borough, pickup_zone, sum(trips) AS trips, sum(passengers) AS passengers,
+       sum(total_miles) AS total_miles, sum(total_miles) / sum(trips) AS avg_miles,
+       sum(gross_revenue) AS gross_revenue, sum(congestion_fees) AS congestion_fees, sum(tips) AS tips,
+       sum(jfk_trips) AS jfk_trips
+FROM parquet.`{path}`
+GROUP BY pickup_hour, pickup_borough, pickup_zone
+"""
 
-def merge_payment_daily(old_gold: DataFrame, silver: DataFrame, days: DataFrame) -> DataFrame:
-    """Old payment gold with every group of the ``days`` recomputed from silver."""
-    candidates = silver.join(days, gold.service_day() == days["service_day"], "left_semi")
-    recomputed = gold.payment_type_metrics(candidates)
-    kept = old_gold.join(days, "service_day", "left_anti")
-    return kept.unionByName(recomputed)
+#: The payment-day gold table over the folder ``path`` of its sums.
+PAYMENT_DAILY_SQL = """
+SELECT service_day, description, sum(trips) AS trips, sum(revenue) AS revenue,
+       sum(fares_per_mile) / nullif(sum(fares), 0) AS fare_per_mile
+FROM parquet.`{path}`
+GROUP BY service_day, description
+"""
 
 
-def replace_periods(spark: SparkSession, rows: DataFrame, path: str, time_col: str,
-                    periods: list[str]) -> None:
-    """Rewrite the listed month partitions of a gold table with ``rows``.
+def months_out_of_date(spark: SparkSession, silver_path: str, sums_path: str) -> list[str]:
+    """Months whose silver files were written after their sums, or that only one of the tables has."""
+    def written(path: str) -> dict[str, object]:
+        if not path_exists(spark, path):
+            return {}
+        files = spark.read.parquet(path).select("source_month", F.col("_metadata.file_modification_time").alias("at"))
+        return {r[0]: r[1] for r in files.groupBy("source_month").agg(F.max("at")).collect()}
 
-    ``rows`` may read the same table, so it is materialised first. A listed
-    month that ends without rows gets an empty partition.
-    """
-    dated = cut_lineage(rows.withColumn(PERIOD_COLUMN, _period(time_col)))
-    (dated.repartition(PERIOD_COLUMN)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PERIOD_COLUMN).parquet(path))
-    # The rows are materialised already; their months are at most the listed ones.
-    present = {r[0] for r in dated.select(PERIOD_COLUMN).distinct().collect()}
-    empty_schema = dated.drop(PERIOD_COLUMN).schema
-    for period in sorted(set(periods) - present):
-        (spark.createDataFrame([], empty_schema).write.mode("overwrite")
-         .parquet(f"{path.rstrip('/')}/{PERIOD_COLUMN}={period}"))
-
-
-class RefreshJournal:
-    """Gold keys captured before silver is rewritten, kept until a merge has used them.
-
-    A refresh first saves the gold keys of the rows it is about to replace
-    as a pending entry, then rewrites silver, then merges. The merge uses
-    every pending entry not yet marked done, including entries left by a
-    refresh that died between its silver and gold steps, and then marks
-    them done. Nothing is deleted: done entries are skipped, and
-    recomputing a group that did not change gives the same row.
-    """
-
-    def __init__(self, spark: SparkSession, gold_path: str):
-        self.spark = spark
-        self.root = f"{gold_path.rstrip('/')}__refresh_journal"
+    silver, sums = written(silver_path), written(sums_path)
+    return sorted(m for m in silver.keys() | sums.keys()
+                  if m not in silver or m not in sums or silver[m] >= sums[m])
 
-    def add(self, keys: DataFrame) -> str:
-        entry = uuid.uuid4().hex
-        keys.write.parquet(f"{self.root}/pending/entry={entry}")
-        return entry
 
-    def open_keys(self) -> tuple[DataFrame, list[str]]:
-        """Keys of every entry not marked done, and those entries' ids."""
-        pending = self.spark.read.parquet(f"{self.root}/pending")
-        if path_exists(self.spark, f"{self.root}/done"):
-            done = self.spark.read.parquet(f"{self.root}/done")
-            pending = pending.join(done, "entry", "left_anti")
-        pending = cut_lineage(pending)
-        entries = [r[0] for r in pending.select("entry").distinct().collect()]
-        return pending.drop("entry"), entries
-
-    def close(self, entries: list[str]) -> None:
-        if entries:
-            (self.spark.createDataFrame([(e,) for e in entries], "entry string")
-             .write.mode("append").parquet(f"{self.root}/done"))
+def update_sums(spark: SparkSession, silver_path: str, sums_path: str,
+                summed: Callable[[DataFrame], DataFrame]) -> None:
+    """Bring a gold table's sums up to date; months that silver didn't change are not read."""
+    months = months_out_of_date(spark, silver_path, sums_path)
+    if months:
+        changed = spark.read.parquet(silver_path).filter(F.col("source_month").isin(months))
+        # A month holds at most one row per hour (or day) and name, so one task writes it as one file.
+        write_months(cut_lineage(summed(changed).repartition("source_month")), sums_path, months)
 
 
 def refresh_months(spark: SparkSession, trips: DataFrame, zones: DataFrame, months: Sequence[str],
-                   silver_path: str, zone_gold_path: str | None = None,
-                   payment_gold_path: str | None = None) -> None:
-    """Refresh the listed silver months and merge the changes into gold.
-
-    Affected gold groups are those of the listed months' trips before and
-    after the refresh; the "before" groups are journalled before silver is
-    rewritten (see ``RefreshJournal``), so a refresh that dies part-way is
-    completed by the next one. Gold tables are partitioned by month (see
-    ``write_gold``) and only the months of affected groups are read and
-    rewritten.
-    """
-    months = list(months)
-    before = read_table(spark, silver_path).filter(F.col("source_month").isin(months))
-    zone_journal = RefreshJournal(spark, zone_gold_path) if zone_gold_path else None
-    pay_journal = RefreshJournal(spark, payment_gold_path) if payment_gold_path else None
-    if zone_journal:
-        zone_journal.add(zone_hour_keys(before, zones))
-    if pay_journal:
-        pay_journal.add(payment_days(before))
-    write_silver(trips, silver_path, months)
-    silver = read_table(spark, silver_path)
-    after = silver.filter(F.col("source_month").isin(months))
-    if zone_journal:
-        pending, entries = zone_journal.open_keys()
-        affected = cut_lineage(pending.unionByName(zone_hour_keys(after, zones)).distinct())
-        periods = affected_periods(affected, "pickup_hour")
-        old = spark.read.parquet(zone_gold_path).filter(F.col(PERIOD_COLUMN).isin(periods))
-        merged = merge_zone_hourly(old.drop(PERIOD_COLUMN), in_periods(silver, periods), zones, affected)
-        replace_periods(spark, merged, zone_gold_path, "pickup_hour", periods)
-        zone_journal.close(entries)
-    if pay_journal:
-        pending, entries = pay_journal.open_keys()
-        days = cut_lineage(pending.unionByName(payment_days(after)).distinct())
-        periods = affected_periods(days, "service_day")
-        old = spark.read.parquet(payment_gold_path).filter(F.col(PERIOD_COLUMN).isin(periods))
-        merged = merge_payment_daily(old.drop(PERIOD_COLUMN), in_periods(silver, periods), days)
-        replace_periods(spark, merged, payment_gold_path, "service_day", periods)
-        pay_journal.close(entries)
+                   silver_path: str, zone_sums_path: str | None = None,
+                   payment_sums_path: str | None = None) -> None:
+    """Refresh the listed silver months, and the sums of the gold tables that are given."""
+    write_silver(trips, silver_path, list(months))
+    if zone_sums_path:
+        update_sums(spark, silver_path, zone_sums_path, lambda silver: zone_hour_sums(silver, zones))
+    if payment_sums_path:
+        update_sums(spark, silver_path, payment_sums_path, payment_day_sums)

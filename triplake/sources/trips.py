@@ -13,6 +13,9 @@ from triplake.functions.ranking import with_position
 # A monthly source file (or a folder of part files) named <dataset>_tripdata_<yyyy-MM>.parquet.
 FILE_NAME_PATTERN = r"/([a-z]+)_tripdata_(\d{4}-\d{2})\.parquet(?:/[^/]*)?$"
 
+# Positions in one part file; the bits above number the parts of a month.
+PART_BITS = 36
+
 
 def scan_parquet_glob(spark: SparkSession, pattern: str) -> DataFrame:
     """Every monthly file matching ``pattern`` as one table, duplicates kept.
@@ -47,6 +50,27 @@ def scan_monthly_files(spark: SparkSession, root: str, dataset: str,
     )
 
 
+def read_source_months(spark: SparkSession, root: str, dataset: str, months: Sequence[str]) -> DataFrame:
+    """Monthly files as the staged trip tables hold them: with ``source_month`` and ``source_row``.
+
+    ``source_row`` is the row's position in its file, which Parquet readers
+    know without counting. If a month is a folder of part files, these follow
+    one another by name, each in a range of its own. Pages can be read and
+    messages cut straight from the result.
+    """
+    rows = scan_monthly_files(spark, root, dataset, months)
+    parts: dict[str, list[str]] = {}
+    for path in sorted(rows.inputFiles()):
+        folder, _, name = path.rpartition("/")
+        parts.setdefault(folder, []).append(name)
+    later = {name: i for names in parts.values() for i, name in enumerate(names) if i}
+    row = F.col("_metadata.row_index")
+    if later:
+        numbers = F.create_map(*[F.lit(x) for item in later.items() for x in item])
+        row += F.shiftleft(F.coalesce(numbers[F.col("_metadata.file_name")], F.lit(0)).cast("long"), PART_BITS)
+    return rows.withColumn("source_row", row).withColumnRenamed("month", "source_month").drop("dataset")
+
+
 def scan_dataset_months(trips: DataFrame, dataset: str, months: Sequence[str]) -> DataFrame:
     """Rows of the listed months of a staged trip table, labelled.
 

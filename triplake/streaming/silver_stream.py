@@ -27,6 +27,7 @@ from triplake.operators import envelopes as E
 from triplake.operators import gold, quality
 from triplake.operators.dimensions import small_side
 from triplake.operators.silver import clean_trips
+from triplake.session import path_exists
 from triplake.sources.queue import KafkaTopic, TopicFolder
 
 #: What names a delivery: its key and offset, and the micro-batch that read it.
@@ -101,6 +102,8 @@ class StreamingSilver:
                  .trigger(availableNow=True)
                  .start())
         query.awaitTermination()
+        if not path_exists(self.spark, f"{self.root}/deliveries"):  # nothing has arrived yet
+            self._process(self.topic.read(self.start).limit(0), "none", 0)
 
     def deliveries(self) -> DataFrame:
         """The delivery that holds for each batch key, with its quality counts."""
