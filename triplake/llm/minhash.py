@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from triplake.llm.common import read, saved
 from triplake.llm.components import components
+from triplake.operators.dimensions import small_side
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -175,7 +176,7 @@ def links(texts: DataFrame, rows: DataFrame, least: float = SIMILARITY, block: i
         for i in range(BANDS)])).alias("band"))
     heads = saved(bands.groupBy("band").agg(F.min("node").alias("head"), F.count(F.lit(1)).alias("size"))
                   .filter("size > 1"))
-    pairs = saved(bands.join(heads, "band").filter("node <> head").select("node", "head").distinct())
+    pairs = saved(bands.join(small_side(heads), "band").filter("node <> head").select("node", "head").distinct())
     close = pairs.select("node").union(pairs.select("head")).distinct()
     sets = saved(rows.join(close, "node", "left_semi").dropDuplicates(["node"]).select("node", "print", "shingles"))
     shingles = sets.select("node", "shingles")
@@ -184,7 +185,7 @@ def links(texts: DataFrame, rows: DataFrame, least: float = SIMILARITY, block: i
         .filter(_similarities("shingles", "other") >= least).select(F.col("node").alias("a"), F.col("head").alias("b")))
 
     named = components(starred)
-    members = (bands.join(heads.filter("size > 2"), "band").join(named, "node", "left")
+    members = (bands.join(small_side(heads.filter("size > 2")), "band").join(named, "node", "left")
                .withColumn("component", F.coalesce("component", "node")))
     mixed = (members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .filter("low <> high").select("band"))
