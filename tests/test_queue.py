@@ -288,7 +288,7 @@ def test_streamed_tables_follow_offsets(spark, case):
 def test_landed_files_follow_offsets(spark, case):
     rounds, held = FAULTS[case]
     topic, root = _topic(spark, [])
-    topic.read_stream = lambda start: TopicFolder.read_stream(topic, start, max_files_per_trigger=1)
+    topic.each_batch = lambda *args: TopicFolder.each_batch(topic, *args, step=1)
     landing = BronzeLanding(spark, topic, f"{root}/bronze", f"{root}/ck", "R", None)
     for sent in rounds:
         _send(spark, topic, *[_message(o, _trip_envelope(b, r)) for o, b, r in sent])
@@ -332,11 +332,12 @@ def test_streamed_silver_survives_a_crash_mid_batch(spark, monkeypatch, table):
 
 def test_a_drain_resumes_after_the_last_landed_message(spark, monkeypatch):
     from triplake.streaming import drain as drain_module
+    from triplake.streaming import landing as landing_module
     msgs = spark.createDataFrame([_message(10 + i, _envelope("R", i + 1, [float(i)])) for i in range(7)]
                                  + [_message(30, "no envelope")], schemas.QUEUE_MESSAGE_SCHEMA)
     root = tempfile.mkdtemp(dir=_scratch(spark))
     monkeypatch.setattr(drain_module, "SLICE", 3)
-    landed, land = [], drain_module.land
+    landed, land = [], landing_module.land
 
     def crashing(message, bronze_root):
         offset = message.first()["msg_offset"]
@@ -346,14 +347,14 @@ def test_a_drain_resumes_after_the_last_landed_message(spark, monkeypatch):
         landed.append(offset)
         land(message, bronze_root)
 
-    monkeypatch.setattr(drain_module, "land", crashing)
+    monkeypatch.setattr(landing_module, "land", crashing)
     drain = BoundedDrain(spark, msgs, f"{root}/state", f"{root}/bronze", "R", 10)
-    with pytest.raises(RuntimeError):
+    with pytest.raises(Exception, match="injected failure"):
         drain.drain(None, 1)
     assert drain.committed() == 13
     assert BoundedDrain(spark, msgs, f"{root}/state", f"{root}/bronze", "R", 10).drain(3, 2) == 3
     assert landed == [10, 11, 12, 13, 14, 14, 15, 16] and len(_landed(spark, root)) == 7
-    with pytest.raises(ValueError, match="not valid envelopes"):
+    with pytest.raises(Exception, match="not valid envelopes"):
         drain.drain(None, 3)
 
 
