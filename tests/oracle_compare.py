@@ -9,7 +9,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["trip_records", "zone_lookup", "queue_messages", "bronze_lines", "publish_log"]
+TABLES = ["trip_records", "zone_lookup", "queue_messages", "bronze_lines", "publish_log", "green_trip_records",
+          "fhv_trip_records", "fhvhv_trip_records"]
 
 
 def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from triplake import schemas
 from triplake.functions import json_kinds as J
 from triplake.functions.records import typed_trip_fields
-from triplake.operators import (batching, datasets, envelopes, gold, landed, merge, profiling, quality,
-                                silver)
+from triplake.operators import (batching, datasets, drift, envelopes, gold, high_volume, landed, merge, occupancy,
+                                profiling, quality, silver)
 from triplake.plans import batch_refine as refine_plan
 from triplake.plans import stream_ingest as ingest_plan
 from triplake.session import new_run_dir, prepare
@@ -531,6 +531,29 @@ def dataset_zone_daily_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return datasets.zone_daily_share(_unified(spark, data_dir), tables.read_zone_lookup(spark, data_dir))
 
 
+def trips_under_way_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many vehicles each dataset's trips needed at once in every hour."""
+    return occupancy.trips_under_way_hourly(_unified(spark, data_dir))
+
+
+def refine_high_volume_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver and gold tables of the high-volume for-hire trips; the gold rows."""
+    prepare(spark)
+    return high_volume.refine(tables.read_dataset(spark, data_dir, "fhvhv"), _zones(spark, data_dir),
+                              new_run_dir(spark, "refine_high_volume_trips"))
+
+
+def shared_ride_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often riders who asked for a shared ride were matched, per month and pickup zone."""
+    prepare(spark)
+    return high_volume.shared_ride_profile(tables.read_dataset(spark, data_dir, "fhvhv"), _zones(spark, data_dir))
+
+
+def month_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each field's values moved from one source month to the next."""
+    return drift.month_drift_report(_trips(spark, data_dir))
+
+
 def refine_landed_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver, gold and a quarantine of unreadable lines from all landed files; the silver rows."""
     root = new_run_dir(spark, "refine_landed_bronze")
