@@ -101,3 +101,49 @@ def test_forecast_is_close_to_the_plain_mean_and_blind_to_the_week_itself(spark)
     keys = ["pickup_borough", "pickup_zone", "pickup_hour"]
     assert changed.toPandas().sort_values(keys)["predicted_trips"].tolist() == pytest.approx(
         got.sort_values(keys)["predicted_trips"].tolist())
+
+
+def _stale_by_hand(lines):
+    """Files of which every line stands in a newer file of their partition, compared file by file."""
+    texts, age = {}, {}
+    for r in lines:
+        age[r["file_path"]] = max(age.get(r["file_path"], r["modified_at"]), r["modified_at"])
+        texts.setdefault(r["file_path"], set()).update([r["line"]] if r["line"].strip() else [])
+    newer = {f: [g for g in texts if g.split("/")[:2] == f.split("/")[:2] and (age[g], g) > (age[f], f)] for f in texts}
+    return {f for f in texts if all(any(t in texts[g] for g in newer[f]) for t in texts[f])}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_compaction_leaves_out_stale_files_only(spark, tmp_path, scale):
+    lines = tables.read_bronze_lines(spark, data_dir(scale))
+    rows = landed.compact(lines, str(tmp_path))
+    source = lines.collect()
+    stale = _stale_by_hand(source)
+    assert {r[0] for r in spark.read.parquet(f"{tmp_path}/stale_files").collect()} == stale
+    bad = [(r["file_path"], r["line_no"]) for r in spark.read.parquet(f"{tmp_path}/quarantine").collect()]
+    got = [(r["file_path"], r["line_no"]) for r in rows.select("file_path", "line_no").collect()]
+    assert multiset(got + bad) == multiset((r["file_path"], r["line_no"]) for r in source
+                                           if r["file_path"] not in stale and r["line"].strip())
+    # Typed as a scan of the partition types them.
+    scanned = landed._with_partition(lines.filter(~F.col("file_path").isin(*stale, ""))).filter("obj IS NOT NULL")
+    typed = scanned.select("file_path", "line_no", "dataset", "month", *landed.typed_trip_fields(F.col("obj")))
+    assert multiset(rows.collect()) == multiset(typed.collect())
+
+
+def test_a_file_is_stale_only_if_newer_ones_hold_all_its_lines(spark, tmp_path):
+    def file(name, hour, *texts):
+        return [(name, i, dt.datetime(2025, 9, 1, hour, tzinfo=dt.timezone.utc), t) for i, t in enumerate(texts, 1)]
+
+    lines = spark.createDataFrame(
+        file("yellow/2025-08/batch_00001.jsonl", 1, '{"a": 1}', '{"a": 2}', " ")    # its lines lie in two newer files
+        + file("yellow/2025-08/batch_00002.jsonl", 2, '{"a": 1}', '{"a": 3}')
+        + file("yellow/2025-08/batch_00003.jsonl", 2, '{"a": 2}', '{"a": 2}', "no object")
+        + file("yellow/2025-08/batch_00004.jsonl", 1, '{"a": 3}', '{"a": 4}')       # one line is nowhere else
+        + file("yellow/2025-07/batch_00001.jsonl", 3, '{"a": 4}'),
+        schemas.BRONZE_LINE_SCHEMA)
+    for _ in range(2):  # a rerun replaces everything
+        rows = landed.compact(lines, str(tmp_path))
+        assert [r[0] for r in spark.read.parquet(f"{tmp_path}/stale_files").collect()] == [
+            "yellow/2025-08/batch_00001.jsonl"]
+        assert rows.count() == 7 and spark.read.parquet(f"{tmp_path}/quarantine").count() == 1
+    assert landed.compact(lines.limit(0), f"{tmp_path}/none").count() == 0

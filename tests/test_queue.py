@@ -425,3 +425,26 @@ def test_an_empty_topic_gives_no_rows(spark, tmp_path, job):
     result = getattr(jobs, job)(spark, str(tmp_path))
     assert result.count() == 0
     assert result.columns == getattr(jobs, job)(spark, data_dir("sf0.001")).columns
+
+
+def test_repair_sends_only_what_was_lost(spark):
+    class Lossy(TopicFolder):
+        """Acknowledges everything but loses every third message: a made-up fault."""
+
+        def publish(self, messages, sequence):
+            return super().publish(messages.filter(F.col(sequence) % 3 != 2), sequence)
+
+    root = tempfile.mkdtemp(dir=_scratch(spark))
+    trips, months = numbered(spark, 700), ["2025-08"]
+    options = {"chunk": 300, "size": 100}
+    with pytest.raises(RuntimeError, match="does not reconcile"):
+        stream_ingest.ingest(spark, trips, months, root, run_id="R", topic=Lossy(spark, f"{root}/topic"), **options)
+    before = {r["file_path"]: r["modified_at"] for r in read_batch_files(spark, f"{root}/bronze").collect()}
+    assert len(before) == 5
+    count, first = stream_ingest.repair(spark, trips, months, root, "R", **options)
+    assert (count, first) == (2, 7)
+    lines = read_batch_files(spark, f"{root}/bronze").collect()
+    assert [json.loads(r["line"])["fare_amount"] for r in sorted(lines, key=lambda r: (r["file_path"], r["line_no"]))] \
+        == [float(i) for i in range(700)]
+    assert before.items() <= {r["file_path"]: r["modified_at"] for r in lines}.items()
+    assert stream_ingest.repair(spark, trips, months, root, "R", **options) == (0, None)

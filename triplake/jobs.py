@@ -566,6 +566,11 @@ def refine_landed_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
+def compact_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One typed table of all landed lines, without the files that earlier runs left behind."""
+    return landed.compact(_lines(spark, data_dir), new_run_dir(spark, "compact_bronze"))
+
+
 def contract_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, null, wrongly typed and undeclared fields of every landed partition."""
     return landed.schema_report(_lines(spark, data_dir))
