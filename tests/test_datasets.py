@@ -147,3 +147,27 @@ def test_a_file_is_stale_only_if_newer_ones_hold_all_its_lines(spark, tmp_path):
             "yellow/2025-08/batch_00001.jsonl"]
         assert rows.count() == 7 and spark.read.parquet(f"{tmp_path}/quarantine").count() == 1
     assert landed.compact(lines.limit(0), f"{tmp_path}/none").count() == 0
+
+
+def test_estimated_fares_are_close_and_always_there(spark):
+    d = data_dir("sf0.01")
+    got = jobs.fare_estimate(spark, d).cache()
+    clean = jobs.clean_trips(spark, d)
+    assert got.count() == jobs.silver.clean_trips(tables.read_trip_records(spark, d).filter("source_month = '2025-08'")).count()
+    assert got.filter("estimated_fare IS NULL OR isnan(estimated_fare) OR estimated_fare <= 0").isEmpty()
+    rate = clean.agg(F.median("fare_per_mile")).first()[0]
+    rows = got.join(tables.read_trip_records(spark, d).select("source_month", "source_row", "trip_distance"),
+                    ["source_month", "source_row"])
+    ours, plain = rows.agg(F.median(F.abs(F.col("estimated_fare") - F.col("fare_amount"))),
+                           F.median(F.abs(F.col("trip_distance") * rate - F.col("fare_amount")))).first()
+    assert ours <= 0.7 * plain
+
+
+def test_fares_of_odd_distances(spark):
+    from triplake.operators import fares
+    trained = spark.createDataFrame([(1.0, 8.0)] * 20 + [(5.0, 20.0)] * 3 + [(float("nan"), 900.0), (1.0, float("inf"))],
+                                    "trip_distance double, fare_amount double")
+    trips = spark.createDataFrame([(1.1,), (5.0,), (2000.0,), (float("nan"),), (float("inf"),), (1e308,)],
+                                  "trip_distance double")
+    got = dict(zip("abcdef", (r["estimated_fare"] for r in fares.estimate_fares(trained, trips).collect())))
+    assert got == {"a": 8.0, "b": 40.0, "c": 16000.0, "d": 8.0, "e": 8.0, "f": 8.0}

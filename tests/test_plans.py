@@ -1,6 +1,6 @@
 """Physical plans: broadcast lookups, pushed filters, pruned scans, no Python evaluation."""
 
-from conftest import data_dir
+from conftest import data_dir, trips_frame
 
 from triplake import jobs
 
@@ -107,3 +107,27 @@ def test_intermediates_are_deleted(spark, tmp_path):
         if not made & held():
             return
     raise AssertionError("the checkpoint is still there")
+
+
+def test_scheduled_runs_land_changed_files_only(spark, tmp_path):
+    from triplake import schemas
+    from triplake.plans.scheduled_ingest import ingest_changed, ingested_months
+
+    def write(month, fares):
+        (trips_frame(spark, [{"fare_amount": f} for f in fares], month).select(*schemas.TRIP_COLUMNS).coalesce(1)
+         .write.mode("overwrite").parquet(f"{tmp_path}/raw/yellow_tripdata_{month}.parquet"))
+
+    def run():
+        return ingest_changed(spark, f"{tmp_path}/raw", f"{tmp_path}/lake")
+
+    write("2025-01", [1.0, 2.0])
+    write("2025-02", [3.0])
+    assert run() == ["2025-01", "2025-02"]
+    write("2025-01", [1.0, 2.0])  # the same rows in a newer file
+    assert run() == []
+    write("2025-02", [3.0, None])
+    write("2025-03", [4.0])
+    assert run() == ["2025-02", "2025-03"]
+    assert run() == []
+    assert dict(ingested_months(spark, f"{tmp_path}/lake").select("month", "run").collect()) == {
+        "2025-01": 1, "2025-02": 2, "2025-03": 2}

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from triplake import schemas
 from triplake.functions import json_kinds as J
 from triplake.functions.records import typed_trip_fields
-from triplake.operators import (batching, datasets, drift, envelopes, gold, high_volume, landed, merge, occupancy,
-                                profiling, quality, silver)
+from triplake.operators import (batching, datasets, drift, envelopes, fares, gold, high_volume, landed, merge,
+                                occupancy, profiling, quality, silver)
 from triplake.plans import batch_refine as refine_plan
 from triplake.plans import stream_ingest as ingest_plan
 from triplake.session import new_run_dir, prepare
@@ -549,6 +549,14 @@ def shared_ride_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return high_volume.shared_ride_profile(tables.read_dataset(spark, data_dir, "fhvhv"), _zones(spark, data_dir))
 
 
+def fare_estimate(spark: SparkSession, data_dir: str, month: str = MONTH) -> DataFrame:
+    """Estimated and charged fares of a month's clean trips, learnt from the months before it."""
+    trips = _trips(spark, data_dir)
+    rows = silver.clean_trips(trips.filter(F.col("source_month") == month), keep=["source_month", "source_row"])
+    trained = silver.clean_trips(trips.filter(F.col("source_month") < month))
+    return fares.estimate_fares(trained, rows).select("source_month", "source_row", "fare_amount", "estimated_fare")
+
+
 def month_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each field's values moved from one source month to the next."""
     return drift.month_drift_report(_trips(spark, data_dir))
