@@ -56,3 +56,18 @@ def test_embeddings(spark):
             for r in read(spark, data, "embeddings").collect()]
     got = vector_search.nearest_embeddings(spark, data).withColumnRenamed("vec_id", "id")
     assert found(got) == plain([r for r in rows if r[0] % 50 == 0], rows, 5)
+
+
+def test_short_vectors_are_left_out_by_their_length():
+    longest = np.array([1.0, 10.0, 100.0])
+    floors, lengths = np.array([-np.inf, 5.0, 20.0, 1000.0, 0.0]), np.array([1.0, 5.0, 1.0, 10.0, 0.0])
+    assert vector_search.first_blocks(floors, lengths, longest).tolist() == [0, 0, 2, 2, 0]
+
+
+def test_large_components(spark):
+    rows = [(i, [x, 1]) for i, x in enumerate([2_900_000, 2_899_999, -2_900_000, 5])]
+    frame = spark.createDataFrame(rows, "id long, vector array<long>")
+    assert found(vector_search.top_k(frame, frame, 2)) == plain(rows, rows, 2)
+    too_long = spark.createDataFrame([(9, [3_000_000, 0])], "id long, vector array<long>")
+    with pytest.raises(Exception, match="too long for exact scores"):
+        vector_search.top_k(frame, frame.union(too_long), 2)

@@ -2,7 +2,8 @@
 
 Vectors are cut into blocks by length and compared with blocks of queries, the
 longest first. A vector can't score more than the product of both lengths
-(Cauchy-Schwarz), so a query stops where that falls below its k-th best score.
+(Cauchy-Schwarz), so a query stops where that falls below its k-th best score,
+and blocks of vectors too short for a block of queries are never sent to it.
 Vectors in between are tested on a few leading coordinates of a rotated space
 that holds most of the data's spread, plus the product of the remaining lengths;
 only those that can still win are multiplied in full.
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.llm.common import read, saved
@@ -26,6 +27,10 @@ HEAD_VECTORS = 2_048
 LEADING = 16
 STEP = 1_024
 _ID_BITS = (BLOCK_VECTORS * 4).bit_length()
+# Bits of a hash by which equal values are told apart when rows are cut into blocks.
+_HASH_BITS = 20
+# Greatest squared length that can be sorted and scored in 64 bits.
+MAX_SQUARED_LENGTH = (1 << 63 - _HASH_BITS) - 1
 _NONE = -(1 << 62)
 
 
@@ -101,6 +106,39 @@ def search_block(queries: np.ndarray, own: np.ndarray, floors: np.ndarray, vecto
     return list(zip(at.tolist(), by_id[last - (keys & last)].tolist(), (keys >> _ID_BITS).tolist()))
 
 
+def _spreading(value: Column) -> Column:
+    """A key that sorts by ``value`` and, among equal ones, by a hash of the id."""
+    return F.shiftleft(value.cast("long"), _HASH_BITS) + F.shiftrightunsigned(F.xxhash64("id"), 64 - _HASH_BITS)
+
+
+def _cuts(rows: DataFrame, key: str, parts: int) -> list[int]:
+    """Keys at which the rows fall into about equal parts; a part ends with its cut."""
+    if parts == 1:
+        return []
+    return rows.agg(F.percentile_approx(
+        key, F.array(*[F.lit(i / parts) for i in range(1, parts)]), 100 * parts)).first()[0]
+
+
+def _part_of(cuts: list[int]):
+    @F.pandas_udf("int")
+    def part(key: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(cuts, key).astype(np.int32))
+
+    return part
+
+
+def first_blocks(floors: np.ndarray, lengths: np.ndarray, longest: np.ndarray) -> np.ndarray:
+    """The first block with vectors long enough to reach each query's floor.
+
+    ``lengths`` are the queries' own, ``longest`` bounds the vectors of each
+    block and rises with it.
+    """
+    needed = np.full(len(floors), -np.inf)
+    some = lengths > 0
+    needed[some] = (floors[some] - 1e-6) / (lengths[some] * (1 + 1e-9))
+    return np.minimum(np.searchsorted(longest, needed), len(longest) - 1)
+
+
 def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` vectors with the highest inner product for each query.
 
@@ -112,15 +150,17 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
 
     A task holds one block of vectors and one of queries. Blocks are cut by
     length and a hash of the id, so equally long or equal vectors spread over
-    blocks too.
+    blocks too; queries are grouped by the blocks they need. Vectors whose
+    squared length exceeds ``MAX_SQUARED_LENGTH`` are an error.
     """
     whole = "id IS NOT NULL AND vector IS NOT NULL AND NOT exists(vector, x -> x IS NULL)"
     length = F.aggregate("vector", F.lit(0).cast("long"), lambda a, x: a + x.cast("long") * x.cast("long"))
-    vectors = saved(vectors.filter(whole).select("id", "vector").withColumn(
-        "at", length * 1024 + F.shiftrightunsigned(F.xxhash64("id"), 54)))
-    queries = saved(queries.filter(whole).select("id", "vector").dropDuplicates(["id"]))
+    length = F.when(length <= MAX_SQUARED_LENGTH, length).otherwise(
+        F.raise_error(F.lit("a vector is too long for exact scores")).cast("long"))
+    vectors = saved(vectors.filter(whole).select("id", "vector").withColumn("at", _spreading(length)))
+    queries = saved(queries.filter(whole).select("id", "vector", length.alias("squared")).dropDuplicates(["id"]))
     out = "query_id long, id long, score long"
-    n, size = vectors.agg(F.count(F.lit(1)), F.max(F.size("vector"))).first()
+    n, size, last = vectors.agg(F.count(F.lit(1)), F.max(F.size("vector")), F.max("at")).first()
     asked, longest = queries.agg(F.count(F.lit(1)), F.max(F.size("vector"))).first()
     if not n or not asked:
         return queries.sparkSession.createDataFrame([], "query_id long, rank int, id long, score long")
@@ -130,27 +170,28 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
     head = vectors.orderBy(F.desc("at"), "id").limit(HEAD_VECTORS).toPandas()
     head_ids, head_vectors = head["id"].to_numpy(), _matrix(head["vector"], size)
 
+    blocks, groups = -(-n // BLOCK_VECTORS), -(-asked // BLOCK_QUERIES)
+    cuts = _cuts(vectors, "at", blocks)
+    longest_in = np.sqrt([(at >> _HASH_BITS) for at in [*cuts, last]])
+
     def first_bounds(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             scores = _matrix(part["vector"], size) @ head_vectors.T
             scores[part["id"].to_numpy()[:, None] == head_ids[None, :]] = -np.inf
             floor = np.full(len(part), -np.inf) if len(head_ids) < k else _best(scores, k).min(axis=1)
-            yield part.assign(floor=floor)
-
-    blocks, groups = -(-n // BLOCK_VECTORS), -(-asked // BLOCK_QUERIES)
-    cuts = vectors.agg(F.percentile_approx(
-        "at", F.array(*[F.lit(i / blocks) for i in range(1, blocks)]), 100 * blocks)).first()[0] \
-        if blocks > 1 else []
-
-    @F.pandas_udf("int")
-    def block_of(at: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(cuts, at).astype(np.int32))
-
-    left = (queries.mapInPandas(first_bounds, "id long, vector array<long>, floor double")
-            .withColumn("group", F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int"))
-            .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
-    right = (vectors.select("id", "vector", block_of("at").alias("block"))
-             .withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))))
+            first = first_blocks(floor, np.sqrt(part["squared"].to_numpy()), longest_in)
+            yield part[["id", "vector"]].assign(floor=floor, first=first)
+
+    bounded = saved(queries.mapInPandas(first_bounds, "id long, vector array<long>, floor double, first int")
+                    .withColumn("turn", _spreading(F.col("first"))))
+    turns = _cuts(bounded, "turn", groups)
+    # A group needs no block before the one that its first query starts with.
+    starts = F.array(F.lit(0), *[F.lit(turn >> _HASH_BITS) for turn in turns])
+    left = (bounded.withColumn("group", _part_of(turns)("turn"))
+            .select("id", "vector", "floor", "group", F.explode(F.sequence("first", F.lit(blocks - 1))).alias("block")))
+    right = (vectors.select("id", "vector", _part_of(cuts)("at").alias("block"))
+             .withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+             .filter(F.col("block") >= F.get(starts, F.col("group"))))
 
     def compare(q: pd.DataFrame, v: pd.DataFrame) -> pd.DataFrame:
         if not len(q) or not len(v):
