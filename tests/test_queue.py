@@ -448,3 +448,8 @@ def test_repair_sends_only_what_was_lost(spark):
         == [float(i) for i in range(700)]
     assert before.items() <= {r["file_path"]: r["modified_at"] for r in lines}.items()
     assert stream_ingest.repair(spark, trips, months, root, "R", **options) == (0, None)
+
+
+def test_a_topic_is_kept_in_files_that_readers_can_share_out(spark):
+    topic, _ = _topic(spark, [_message(i, _envelope("R", i, [1.0])) for i in range(60)])
+    assert len(topic.read().inputFiles()) >= 3
