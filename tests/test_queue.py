@@ -453,3 +453,13 @@ def test_repair_sends_only_what_was_lost(spark):
 def test_a_topic_is_kept_in_files_that_readers_can_share_out(spark):
     topic, _ = _topic(spark, [_message(i, _envelope("R", i, [1.0])) for i in range(60)])
     assert len(topic.read().inputFiles()) >= 3
+
+
+def test_rows_of_a_month_are_numbered_by_several_tasks(spark, request):
+    from triplake.functions.ranking import with_position
+    request.addfinalizer(lambda: spark.conf.set("spark.sql.adaptive.enabled", "true"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(500_000).select(F.lit("2025-08").alias("month"), "id")
+    got = with_position(rows, "month", "id")
+    assert got.filter("row_index != id").count() == 0
+    assert got.select(F.spark_partition_id()).distinct().count() > 1
