@@ -463,3 +463,14 @@ def test_rows_of_a_month_are_numbered_by_several_tasks(spark, request):
     got = with_position(rows, "month", "id")
     assert got.filter("row_index != id").count() == 0
     assert got.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_a_repair_numbers_batches_without_their_payloads(spark, monkeypatch):
+    ranked, rank = [], stream_ingest.with_position
+    monkeypatch.setattr(stream_ingest, "with_position", lambda df, *args: ranked.append(df.columns) or rank(df, *args))
+    topic, _ = _topic(spark, [])
+    only = spark.createDataFrame([(2,), (4,)], "batch_id long")
+    assert stream_ingest.publish(spark, numbered(spark, 50), topic, ["2025-08"], "R", chunk=50, size=10, only=only) == (2, 0)
+    assert ranked == [["dataset", "batch_id"]]
+    sent = topic.read().orderBy("msg_offset").collect()
+    assert [json.loads(r["value"])["batch_id"] for r in sent] == [2, 4]
