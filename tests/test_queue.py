@@ -474,3 +474,15 @@ def test_a_repair_numbers_batches_without_their_payloads(spark, monkeypatch):
     assert ranked == [["dataset", "batch_id"]]
     sent = topic.read().orderBy("msg_offset").collect()
     assert [json.loads(r["value"])["batch_id"] for r in sent] == [2, 4]
+
+
+def test_repeated_trips_are_found_among_rows_with_equal_hashes_only(spark, monkeypatch):
+    from triplake.operators import profiling
+    hashes, cut = [], profiling.cut_lineage
+    monkeypatch.setattr(profiling, "cut_lineage", lambda df: hashes.append(df.count()) or cut(df))
+    rows = [{"VendorID": None, "fare_amount": 1.0}, {"VendorID": None, "fare_amount": 1.0}, {"VendorID": 1, "fare_amount": None},
+            {"fare_amount": 3.0}, {"fare_amount": 3.0}, {"fare_amount": 3.0}]
+    trips = trips_frame(spark, rows).unionByName(trips_frame(spark, [{"fare_amount": 3.0}], "2025-07"))
+    got = sorted(tuple(r) for r in profiling.duplicate_trip_profile(trips).collect())
+    assert got == [("2025-07", 0, 0), ("2025-08", 2, 3)]
+    assert hashes == [2]

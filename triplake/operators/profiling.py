@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplake import schemas
+from triplake.operators.dimensions import small_side
 from triplake.operators.silver import clean_trips
+from triplake.session import cut_lineage
 
 QUANTILES = [0.5, 0.9, 0.99]
 
@@ -15,17 +17,21 @@ def duplicate_trip_profile(trips: DataFrame) -> DataFrame:
     """Per source month: value combinations sent two or more times, and the
     rows beyond the first of each.
 
-    Grouping treats nulls as equal and ignores ``source_row``. The first
-    aggregation combines map-side, so a repeated combination never moves as
-    more than one partial count per task.
+    Grouping treats nulls as equal and ignores ``source_row``. Nearly all rows
+    are unique, so their hashes are counted first, which takes a fraction of
+    the memory. Only rows that share a hash are compared by value.
     """
-    combos = trips.groupBy("source_month", *schemas.TRIP_COLUMNS).agg(
-        F.count(F.lit(1)).alias("_n"))
-    return combos.groupBy(F.col("source_month").alias("month")).agg(
-        F.count_if(F.col("_n") >= 2).alias("repeated_groups"),
-        F.coalesce(F.sum(F.when(F.col("_n") >= 2, F.col("_n") - 1)), F.lit(0)).cast("long")
-        .alias("surplus_rows"),
-    )
+    keys = ["source_month", *schemas.TRIP_COLUMNS]
+    # A hash skips nulls, so it is told where they are.
+    hashed = trips.select(*keys, F.xxhash64(*keys, *[F.isnull(c) for c in keys]).alias("_hash"))
+    shared = cut_lineage(hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).filter("_n >= 2").select("_hash"))
+    repeated = (hashed.join(small_side(shared), "_hash", "left_semi")
+                .groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter("_n >= 2")
+                .select("source_month", F.lit(1).alias("_group"), (F.col("_n") - 1).alias("_surplus")))
+    months = trips.select("source_month").distinct().select(
+        "source_month", F.lit(0).alias("_group"), F.lit(0).cast("long").alias("_surplus"))
+    return repeated.unionByName(months).groupBy(F.col("source_month").alias("month")).agg(
+        F.sum("_group").alias("repeated_groups"), F.sum("_surplus").alias("surplus_rows"))
 
 
 def fare_distance_quantiles(trips: DataFrame, quantiles: list[float] | None = None,
