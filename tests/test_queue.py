@@ -486,3 +486,16 @@ def test_repeated_trips_are_found_among_rows_with_equal_hashes_only(spark, monke
     got = sorted(tuple(r) for r in profiling.duplicate_trip_profile(trips).collect())
     assert got == [("2025-07", 0, 0), ("2025-08", 2, 3)]
     assert hashes == [2]
+
+
+def test_rounds_go_on_in_one_stream(spark, monkeypatch):
+    from triplake.streaming import drain as drain_module
+    streams, follow = [], drain_module.follow
+    monkeypatch.setattr(drain_module, "follow", lambda *args, **kw: streams.append(1) or follow(*args, **kw))
+    msgs = spark.createDataFrame([_message(10 + i, _envelope("R", i + 1, [float(i)])) for i in range(5)],
+                                 schemas.QUEUE_MESSAGE_SCHEMA)
+    root = tempfile.mkdtemp(dir=_scratch(spark))
+    drain = BoundedDrain(spark, msgs, f"{root}/state", f"{root}/bronze", "R", 10)
+    assert drain.drain_rounds(2) == 3 and len(streams) == 1
+    got = sorted((r["msg_offset"], r["label"], r["epoch"]) for r in drain.processed().collect())
+    assert got == [(10, 1, 0), (11, 1, 1), (12, 2, 2), (13, 2, 3), (14, 3, 4)]
