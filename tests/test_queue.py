@@ -499,3 +499,15 @@ def test_rounds_go_on_in_one_stream(spark, monkeypatch):
     assert drain.drain_rounds(2) == 3 and len(streams) == 1
     got = sorted((r["msg_offset"], r["label"], r["epoch"]) for r in drain.processed().collect())
     assert got == [(10, 1, 0), (11, 1, 1), (12, 2, 2), (13, 2, 3), (14, 3, 4)]
+
+
+def test_catching_up_commits_many_messages_at_once(spark):
+    msgs = spark.createDataFrame([_message(10 + i, _envelope("R", i + 1, [float(i)])) for i in range(6)],
+                                 schemas.QUEUE_MESSAGE_SCHEMA)
+    root = tempfile.mkdtemp(dir=_scratch(spark))
+    drain = BoundedDrain(spark, msgs, f"{root}/state", f"{root}/bronze", "R", 10)
+    assert drain.drain(2, 1) == 2
+    drain.catch_up(2)
+    got = sorted((r["msg_offset"], r["label"], r["epoch"]) for r in drain.processed().collect())
+    assert got == [(10, 1, 0), (11, 1, 1), (12, 2, 2), (13, 2, 2), (14, 2, 2), (15, 2, 2)]
+    assert len(_landed(spark, root)) == 6
