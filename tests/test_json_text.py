@@ -2,12 +2,16 @@
 
 import json
 import math
+from datetime import datetime
 
 import duckdb
 import pytest
 from conftest import data_dir
+from pyspark.sql import functions as F
 
 from triplake import jobs, schemas
+from triplake.functions import json_kinds as J
+from triplake.functions.records import typed_trip_fields, typed_trips
 
 RUN = jobs.RUN_ID
 
@@ -116,3 +120,21 @@ def test_ingest_lands_rows_in_file_order(spark):
     expected = [canon(json.loads(r["record"])) for r in sorted(encoded, key=lambda r: r["source_row"])]
     assert ordered == expected
     assert {r["file_path"].split("/")[1] for r in landed} == {"2025-08"}
+
+
+def test_trips_typed_in_one_go_equal_those_typed_by_value(spark):
+    # Records made up for the test: one as sent, the others with a value, key or text that is out of order.
+    lines = [
+        '{"VendorID": 2, "tpep_pickup_datetime": "2025-08-01T00:00:01.000005", "trip_distance": 1.5, '
+        '"store_and_fwd_flag": "N", "extra": NaN, "tip_amount": -0.0, "payment_type": null}',
+        '{"VendorID": "2", "extra": 3}', '{"VendorID": 5.0, "extra": "1.5"}', '{"VendorID": true, "extra": [1]}',
+        '{"VendorID": 1, "VendorID": "x"}', '{"VendorID": "x", "VendorID": 1}', '{"vendorid": 1, "extra": 1e3}',
+        '{"extra": "NaN", "VendorID": 1}', '{"extra": "-INF"}', '{"extra": "\\u004eaN"}', '{"extra": -Infinity}',
+        '{"store_and_fwd_flag": 5}', '{"store_and_fwd_flag": "\\u0059"}', '{"VendorID": 9223372036854775808}',
+        '{"tpep_pickup_datetime": "2025-08-01 00:00:01"}', '{"tpep_pickup_datetime": "2025-13-01T00:00:01"}',
+        '{"VendorID": 1} x', '{"VendorID": 1}, {"VendorID": 2}', '{"VendorID": 1', '[{"VendorID": 1}]', "5", "", None]
+    df = spark.createDataFrame(list(enumerate(lines)), "n int, line string")
+    by_value = df.withColumn("obj", J.parse_object("line")).select("n", *typed_trip_fields(F.col("obj")))
+    got = [tuple(r) for r in typed_trips(df, "line", "n").orderBy("n").collect()]
+    assert list(map(repr, got)) == [repr(tuple(r)) for r in by_value.orderBy("n").collect()]
+    assert got[0][1:3] == (2, datetime(2025, 8, 1, 0, 0, 1, 5)) and got[0][5] == 1.5 and got[0][7] == "N"

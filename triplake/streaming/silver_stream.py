@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.functions import json_kinds as J
-from triplake.functions.records import typed_trip_fields
+from triplake.functions.records import typed_trips
 from triplake.operators import envelopes as E
 from triplake.operators import gold, quality
 from triplake.operators.dimensions import small_side
@@ -80,8 +80,8 @@ class StreamingSilver:
                 F.count_if(quality.valid_amounts(obj)).alias("amount_valid_rows"),
                 F.count_if(quality.valid_zones(obj)).alias("zone_valid_rows"),
                 F.count_if(quality.pickup_in_month(obj, F.col("month"))).alias("in_month_rows"))
-            typed = records.filter("record_index IS NOT NULL").select(
-                *DELIVERY, F.col("record_index").cast("int").alias("record_index"), *typed_trip_fields(obj))
+            typed = typed_trips(records.filter("record_index IS NOT NULL"), "record",
+                                *DELIVERY, F.col("record_index").cast("int").alias("record_index"))
             trips = clean_trips(typed, keep=[*DELIVERY, "record_index"])
             self._write(trips, "silver", stream, epoch_id)
             self._write(zone_hour_parts(trips, self.zones), "zone_hours", stream, epoch_id)
